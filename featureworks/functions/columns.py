@@ -31,6 +31,11 @@ def all_finite(numbers: Column) -> Column:
     return F.coalesce(clean & (F.array_min(numbers) > -math.inf) & (F.array_max(numbers) < math.inf), F.lit(False))
 
 
+def exact_mean(score: str) -> Column:
+    """The mean of small numbers, summed as decimals so that equal scores give equal means in any row order."""
+    return F.try_divide(F.sum(F.col(score).cast("decimal(28,20)")).cast("double"), F.count(score))
+
+
 def shuffle_hash(key: Column, seed: int = DEFAULT_SEED) -> Column:
     """A repeatable 32-bit draw per key: the first eight hex digits of ``md5('<seed>:<key>')``.
 

@@ -16,7 +16,7 @@ from featureworks.functions.columns import DEFAULT_SEED
 from featureworks.models.classifier import Candidates, Classifier, Family, Grid, Settings, expand_grid
 from featureworks.models.store import has_classifier, load_classifier, save_classifier
 from featureworks.models.training import TrainingSet
-from featureworks.operators.samples import usable
+from featureworks.operators.samples import commonest_width, usable
 from featureworks.operators.splits import N_FOLDS, TEST, TRAIN, holdout_split, side
 from featureworks.operators.tuning import mean_scores, rank_candidates, score_folds
 from featureworks.sources.tables import small_table
@@ -27,11 +27,20 @@ _CONCURRENT_BATCHES = 2
 
 
 class Experiment:
-    """The usable samples of a feature table, split once for all the models that are compared on it."""
+    """The usable samples of a feature table, split once for all the models that are compared on it.
+
+    Without a ``width``, the length that most feature lists have is taken to be the right one.
+    """
 
     def __init__(
-        self, samples: DataFrame, width: int, test_share: float = 0.3, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
+        self,
+        samples: DataFrame,
+        width: int | None = None,
+        test_share: float = 0.3,
+        n_folds: int = N_FOLDS,
+        seed: int = DEFAULT_SEED,
     ) -> None:
+        width = width or commonest_width(samples)
         fit_for_use = usable(samples, width).select("sample_id", "label", "features")
         self.split = holdout_split(fit_for_use, "sample_id", test_share, seed)
         self.test = side(self.split, TEST)

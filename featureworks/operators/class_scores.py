@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint
+from featureworks.functions.columns import exact_mean
 from featureworks.operators.joins import null_safe_join
 
 SCORES = ("accuracy", "macro_f1", "kappa")
@@ -68,7 +69,7 @@ def all_scores(answers: DataFrame, by: Sequence[str] = (), weight: str | None =
     return class_totals(answers, by, weight).groupBy(*by).agg(
         n.alias("n"),
         F.try_divide(correct, n).alias("accuracy"),
-        F.avg("f1").alias("macro_f1"),
+        exact_mean("f1").alias("macro_f1"),
         F.try_divide(beyond_chance.cast("double"), possible.cast("double")).alias("kappa"),
         F.try_divide(chance.cast("double"), _product(n, n).cast("double")).alias("expected"),
     )

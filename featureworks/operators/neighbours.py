@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureworks.cluster import checkpoint, ship_library, task_slots
 from featureworks.functions.matrices import slices, squared_distances, squared_norms, to_lists, to_matrix
@@ -152,20 +153,20 @@ def _search(
         return F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def search_tile(asked: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("sample_id")
+        known = known.sort_by("neighbour_id")
         query, neighbour, squared = (np.zeros(0, kind) for kind in (int, int, float))
         if len(asked) and len(known):
-            folds = [side["fold"].to_numpy() for side in (asked, known)] if other_folds_only else None
-            steps = _nearest(to_matrix(asked["features"]), to_matrix(known["features"]), k, folds)
+            folds = [asked["fold"].to_numpy(), known["_fold"].to_numpy()] if other_folds_only else None
+            steps = _nearest(to_matrix(asked["features"]), to_matrix(known["_features"]), k, folds)
             query, neighbour, squared = map(np.concatenate, zip(*steps))
-        columns = [*asked.select(carried).take(query), *known.select(["sample_id", "label"]).take(neighbour), squared]
-        return pa.table(columns, names=names)
+        matches = known.select(["neighbour_id", "neighbour_label"]).take(neighbour)
+        return pa.table([*asked.select(carried).take(query), *matches, squared], names=names)
 
-    schema = queries.select(*carried).schema
-    schema.add("neighbour_id", training.schema["sample_id"].dataType)
-    schema.add("neighbour_label", training.schema["label"].dataType).add("_squared", "double")
+    # New names keep Spark from confusing the two sides when both come from one table.
+    renamed = ["sample_id neighbour_id", "label neighbour_label", "features _features"]
+    training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if other_folds_only else []))
+    schema = StructType([*(queries.schema[name] for name in carried), *training.schema[:2]]).add("_squared", "double")
     names, tile = schema.names, ["_cell", "_query_block", "_training_block"]
-    training = training.select("sample_id", "label", "features", "_cell", *(["fold"] if other_folds_only else []))
     asking = queries.withColumn(tile[1], own(query_blocks)).withColumn(tile[2], every(training_blocks))
     knowing = training.withColumn(tile[1], every(query_blocks)).withColumn(tile[2], own(training_blocks))
     found = asking.groupBy(*tile).cogroup(knowing.groupBy(*tile)).applyInArrow(search_tile, schema)

@@ -22,6 +22,11 @@ def car_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     return csv.infer_columns(csv.read_lines(spark, source))
 
 
+def car_csv_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Every data line under those inferred types, for exploring files whose schema is not known yet."""
+    return csv.parse_inferred(csv.read_lines(spark, source))
+
+
 def car_price_report(spark: SparkSession, source: str) -> DataFrame:
     """The price model's training and test errors, and the line of actual on predicted price."""
     return price_report(spark, source, scratch_folder(spark, "price-report"))["errors"]

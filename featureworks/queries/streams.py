@@ -36,7 +36,7 @@ def stream_leaf_features(spark: SparkSession, tables: str) -> DataFrame:
 def stream_sample_classify(spark: SparkSession, tables: str) -> DataFrame:
     """The nearest training sample, and so the class, of every unlabelled descriptor."""
     arriving, labelled = _feed(spark, tables, "leaf_samples"), read_table(spark, tables, "leaf_samples")
-    return leaves.sample_classifier(arriving, labelled, WIDTH, scratch_folder(spark, "sample-diagnoses")).catch_up()
+    return leaves.sample_classifier(arriving, labelled, scratch_folder(spark, "sample-diagnoses"), WIDTH).catch_up()
 
 
 def stream_search_progress(spark: SparkSession, tables: str) -> DataFrame:

@@ -119,6 +119,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_inferred(lines: DataFrame) -> DataFrame:
+    """Every data line under the names and types of :func:`infer_columns`. Missing fields are null; none is rejected."""
+    columns = sorted(infer_columns(lines).collect())
+    split = lines.where(~F.col("is_header")).withColumn("fields", _split_fields(F.col("line"), len(columns) or 1))
+    typed = [F.col(f"fields.f{place}").cast(data_type).alias(name) for place, name, data_type, _ in columns]
+    return split.select("file_name", *typed)
+
+
 def _split_fields(line: Column, count: int) -> Column:
     return F.from_csv(line, ", ".join(f"f{place} string" for place in range(count)), _DIALECT)
 

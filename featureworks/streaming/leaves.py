@@ -29,14 +29,15 @@ def upload_describer(uploads: DataFrame, output: str, settings: DescriptorSettin
     return StreamJob(describe_files(once, settings), table)
 
 
-def sample_classifier(arriving: DataFrame, labelled: DataFrame, width: int, output: str) -> StreamJob:
+def sample_classifier(arriving: DataFrame, labelled: DataFrame, output: str, width: int | None = None) -> StreamJob:
     """Give each arriving unlabelled sample the label of its nearest training sample, or reject it.
 
     The training side of ``labelled`` is stored at the first start and stays fixed from then on.
     """
     spark, model_location = arriving.sparkSession, f"{output}/model"
     if not has_classifier(spark, model_location):
-        save_classifier(spark, KNN.fit(Experiment(labelled, width).training, n_neighbors=1), model_location)
+        training = Experiment(labelled, width).training
+        save_classifier(spark, KNN.fit(training, n_neighbors=1), model_location)
     model = load_classifier(spark, model_location)
 
     def diagnose(batch: DataFrame) -> DataFrame:
