@@ -146,8 +146,8 @@ def _search(
     carried = [name for name in queries.columns if name not in ("features", "_cell")]
     query_blocks, training_blocks = _block_counts(sizes, width, task_slots(queries.sparkSession))
 
-    def own(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("sample_id"), blocks).cast("int")
+    def own(key: str, blocks: Column) -> Column:
+        return F.pmod(F.xxhash64(key), blocks).cast("int")
 
     def every(blocks: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -167,8 +167,8 @@ def _search(
     training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if other_folds_only else []))
     schema = StructType([*(queries.schema[name] for name in carried), *training.schema[:2]]).add("_squared", "double")
     names, tile = schema.names, ["_cell", "_query_block", "_training_block"]
-    asking = queries.withColumn(tile[1], own(query_blocks)).withColumn(tile[2], every(training_blocks))
-    knowing = training.withColumn(tile[1], every(query_blocks)).withColumn(tile[2], own(training_blocks))
+    asking = queries.withColumn(tile[1], own("sample_id", query_blocks)).withColumn(tile[2], every(training_blocks))
+    knowing = training.withColumn(tile[1], every(query_blocks)).withColumn(tile[2], own("neighbour_id", training_blocks))
     found = asking.groupBy(*tile).cogroup(knowing.groupBy(*tile)).applyInArrow(search_tile, schema)
 
     place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
