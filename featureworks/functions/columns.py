@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,12 @@ def exact_mean(score: str) -> Column:
     return F.try_divide(F.sum(F.col(score).cast("decimal(28,20)")).cast("double"), F.count(score))
 
 
+def place_in(values: Sequence[str], text: Column) -> Column:
+    """Where a text stands in a short list, counted from 0; null if it is not in the list."""
+    place = F.array_position(F.lit(list(values)).cast("array<string>"), text)
+    return (F.nullifzero(place) - 1).cast("int")
+
+
 def shuffle_hash(key: Column, seed: int = DEFAULT_SEED) -> Column:
     """A repeatable 32-bit draw per key: the first eight hex digits of ``md5('<seed>:<key>')``.
 

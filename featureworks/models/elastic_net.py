@@ -11,6 +11,7 @@ that holds most of the table costs no more than its share of the scan.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -126,23 +127,35 @@ def fit_per_group(
     return summary.mapInArrow(solve_groups, StructType([*(summary.schema[name] for name in by), *results]))
 
 
+class Validation(NamedTuple):
+    """The errors of every ``candidate_no`` on every ``fold``, and each candidate fitted on all folds."""
+
+    errors: DataFrame
+    models: list[LinearModel | None]
+
+
 def cross_validate(
     folded: DataFrame, features: Sequence[str], label: str, candidates: Sequence[ElasticNet]
-) -> DataFrame:
-    """The errors of every ``candidate_no`` on every ``fold`` when fitted on the other folds, in two passes."""
+) -> Validation:
+    """Score every candidate on every fold after fitting it on the other folds, in two passes for all of them."""
     summary = moments(folded, features, label, ["fold"]).toArrow()
-    folds, fitted = summary["fold"].to_numpy(), []
-    for fold in folds.tolist():
-        others = Moments.from_arrow(summary).pooled(folds != fold) if len(folds) > 1 else None
-        for number, net in enumerate(candidates):
-            model = others and _model(others, features, net)
-            fitted.append((number, fold, model and list(model.weights.values()), model and model.intercept))
+    folds = summary["fold"].to_numpy()
+
+    def fit_without(fold: int | None, net: ElasticNet) -> LinearModel | None:
+        others = folds != fold
+        return _model(Moments.from_arrow(summary).pooled(others), features, net) if others.any() else None
+
+    fitted = []
+    for (number, net), fold in itertools.product(enumerate(candidates), folds.tolist()):
+        model = fit_without(fold, net)
+        fitted.append((number, fold, model and list(model.weights.values()), model and model.intercept))
 
     schema = "candidate_no int, fold int, _weights array<double>, _intercept double"
     terms = (F.col(name) * F.col("_weights")[place] for place, name in enumerate(features))
     scored = folded.join(F.broadcast(small_table(folded.sparkSession, fitted, schema)), "fold")
     scored = scored.withColumn("prediction", sum(terms, F.col("_intercept")))
-    return regression_errors(scored, label, "prediction", ["candidate_no", "fold"])
+    errors = regression_errors(scored, label, "prediction", ["candidate_no", "fold"])
+    return Validation(errors, [fit_without(None, net) for net in candidates])
 
 
 def _model(statistics: Moments, features: Sequence[str], net: ElasticNet) -> LinearModel:

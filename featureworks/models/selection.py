@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featureworks.cluster import concurrently
+from featureworks.cluster import checkpoint, concurrently, spread
 from featureworks.functions.columns import DEFAULT_SEED
 from featureworks.models.classifier import Candidates, Classifier, Family, Grid, Settings, expand_grid
 from featureworks.models.store import has_classifier, load_classifier, save_classifier
@@ -41,8 +41,9 @@ class Experiment:
         seed: int = DEFAULT_SEED,
     ) -> None:
         width = width or commonest_width(samples)
-        fit_for_use = usable(samples, width).select("sample_id", "label", "features")
-        self.split = holdout_split(fit_for_use, "sample_id", test_share, seed)
+        # Many passes follow, so the features are decoded and checked only once.
+        checked = checkpoint(spread(usable(samples, width).select("sample_id", "label", "features"), "sample_id"))
+        self.split = holdout_split(checked, "sample_id", test_share, seed)
         self.test = side(self.split, TEST)
         self.training = TrainingSet.of(side(self.split, TRAIN), width, seed)
         self.n_folds = n_folds

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureworks.cluster import checkpoint, ship_library, task_slots
-from featureworks.functions.columns import DEFAULT_SEED
+from featureworks.functions.columns import DEFAULT_SEED, place_in
 from featureworks.functions.matrices import from_blobs, to_blobs, to_matrix
 from featureworks.operators.splits import N_FOLDS, assign_folds, hash_sample
 
@@ -81,7 +81,7 @@ class TrainingSet:
 
     def code(self) -> Column:
         """The place of a row's label in ``classes``; -1 for any other label."""
-        return (F.array_position(F.lit(list(self.classes)).cast("array<string>"), F.col("label")) - 1).cast("int")
+        return F.coalesce(place_in(self.classes, F.col("label")), F.lit(-1))
 
     def sample(self, size: int) -> np.ndarray:
         """The features of up to ``size`` samples, drawn repeatably and never more than ``SAMPLE_BYTES`` of them."""

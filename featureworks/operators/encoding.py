@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.functions.columns import place_in
 from featureworks.operators.joins import Measured, lookup, measure
 from featureworks.operators.ranking import with_rank
 
@@ -26,12 +27,19 @@ def learn_category_index(rows: DataFrame, columns: Sequence[str]) -> Measured:
 
 def apply_category_index(rows: DataFrame, index: Measured, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_index`` for each column. It is null for nulls and for values that the index lacks."""
+    if (entries := index.rows_if_tiny) is not None:
+        entries = sorted(entries, key=lambda entry: entry.category_index)
+        known = {name: [entry.category for entry in entries if entry.column_name == name] for name in columns}
+        return rows.withColumns({f"{name}_index": place_in(known[name], F.col(name)).cast("double") for name in columns})
+
+    # A salted join reads its facts twice. Counting on the plain rows keeps that from doubling with every column.
+    indexed = rows
     for name in columns:
         numbers = index.frame.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("category_index").cast("double").alias(f"{name}_index")
         )
-        rows = lookup(rows, index.reshaped(numbers), [name])
-    return rows
+        indexed = lookup(indexed, index.reshaped(numbers), [name], keys_like=rows)
+    return indexed
 
 
 def encode_labels(rows: DataFrame, label: str = "label") -> DataFrame:

@@ -20,7 +20,7 @@ from featureworks.cluster import ship_library
 from featureworks.functions import gradients, pixels
 from featureworks.functions.gradients import DescriptorSettings
 from featureworks.functions.matrices import slices
-from featureworks.operators.joins import salted_join
+from featureworks.operators.joins import hot_keys, salted_join
 
 IMAGE_COLUMNS = ("pixels", "height", "width", "channels")
 MASKS_PER_SALT = 2000
@@ -133,7 +133,7 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
     """
     masks = masks.select("mask_id", "image_id", F.struct("height", "width", "pixels").alias("mask"))
     images = images.select("image_id", *IMAGE_COLUMNS, is_sound().alias("is_sound"))
-    paired = salted_join(masks, images, ["image_id"], F.col("mask_id"), MASKS_PER_SALT)
+    paired = salted_join(masks, images, hot_keys(masks, ["image_id"], MASKS_PER_SALT), F.col("mask_id"))
 
     fits = (
         (F.col("mask.height") == F.col("height"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint
 from featureworks.functions.columns import all_of
 
+TINY_TABLE_BYTES = 16 << 10
 SMALL_TABLE_BYTES = 16 << 20
+ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
@@ -28,6 +31,11 @@ class Measured:
         """Whether the table may be broadcast or sorted by one task."""
         return self.n_bytes <= SMALL_TABLE_BYTES
 
+    @functools.cached_property
+    def rows_if_tiny(self) -> list[Row] | None:
+        """The rows of a table that is small enough to be written into a plan as literals."""
+        return self.frame.collect() if self.is_small and self.n_bytes <= TINY_TABLE_BYTES else None
+
     def reshaped(self, frame: DataFrame) -> Measured:
         """Carry the size over to a projection or subset of the table."""
         return Measured(frame, self.n_bytes)
@@ -48,26 +56,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(facts: DataFrame, table: Measured, on: Sequence[str]) -> DataFrame:
-    """Left-join ``table`` to ``facts``: by broadcast while it is small, and by a salted shuffle beyond that."""
+def lookup(facts: DataFrame, table: Measured, on: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+    """Left-join ``table`` to ``facts``: by broadcast while it is small, and by a salted shuffle beyond that.
+
+    ``keys_like`` is a cheaper DataFrame with the same keys as ``facts``, in which to look for the hot ones.
+    """
     if table.is_small:
         return null_safe_join(facts, F.broadcast(table.frame), on, "left")
-    return salted_join(facts, table.frame, on, spread_by=F.struct(*facts.columns))
+    hot = hot_keys(facts if keys_like is None else keys_like, on, ROWS_PER_SALT)
+    return salted_join(facts, table.frame, hot, spread_by=F.struct(*facts.columns))
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column, rows_per_salt: int = 1_000_000
-) -> DataFrame:
-    """Left-join two large tables, cutting the facts of each hot key into pieces of about ``rows_per_salt``.
+def hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys with more than ``rows_per_salt`` rows, and into how many pieces each should be cut.
 
-    Only the rows of ``table`` that have a hot key are replicated. Keys beyond the ``MAX_HOT_KEYS`` commonest
-    are joined as they are; none of them can hold more than that fraction of the facts.
+    There are at most ``MAX_HOT_KEYS`` of them, so they can be broadcast. No key beyond these can hold more than
+    that fraction of the rows, and it is joined whole.
     """
     sizes = facts.groupBy(*on).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_salt)
     salts = F.least(F.ceil(F.col("_n") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
-    hot = F.broadcast(sizes.orderBy(F.desc("_n"), *on).limit(MAX_HOT_KEYS).select(*on, salts))
+    return checkpoint(sizes.orderBy(F.desc("_n"), *on).limit(MAX_HOT_KEYS).select(*on, salts))
+
 
-    pieces = F.coalesce("_salts", F.lit(1))
+def salted_join(facts: DataFrame, table: DataFrame, hot: DataFrame, spread_by: Column) -> DataFrame:
+    """Left-join two large tables on the key columns of :func:`hot_keys`, replicating only the rows of hot keys."""
+    on, hot, pieces = hot.columns[:-1], F.broadcast(hot), F.coalesce("_salts", F.lit(1))
     facts = null_safe_join(facts, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
     table = null_safe_join(table, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return null_safe_join(facts.drop("_salts"), table.drop("_salts").hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    # Spark would judge a broadcast by the compressed size of the files, which says little about pixels.
+    table = table.drop("_salts").hint("merge")
+    return null_safe_join(facts.drop("_salts"), table, [*on, "_salt"], "left").drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import all_of, is_finite
 from featureworks.models import elastic_net
-from featureworks.models.elastic_net import ElasticNet, LinearModel, weights_table
+from featureworks.models.elastic_net import ElasticNet, LinearModel, Validation, weights_table
 from featureworks.operators import profile
 from featureworks.operators.encoding import apply_category_index, learn_category_index
 from featureworks.operators.joins import Measured, measure
@@ -138,9 +138,9 @@ def price_arrivals(arrivals: DataFrame, model_location: str, output: str) -> Scr
     return Screened.of(stored, "priced", [*once.columns, "prediction"], [*once.columns, "status"])
 
 
-def fold_errors(training: DataFrame, candidates: Sequence[ElasticNet] = (ElasticNet(),)) -> DataFrame:
-    """The errors of each candidate on each of ten folds of the training examples."""
-    folded = assign_folds(training.select("listing_id", *FEATURES, PRICE), "listing_id")
+def cross_validate(adverts: DataFrame, candidates: Sequence[ElasticNet] = (ElasticNet(),)) -> Validation:
+    """Score each candidate on ten folds of the training examples."""
+    folded = assign_folds(side(examples(adverts), TRAIN).select("listing_id", *FEATURES, PRICE), "listing_id")
     return elastic_net.cross_validate(folded, FEATURES, PRICE, candidates)
 
 
@@ -148,9 +148,10 @@ def search_penalties(
     adverts: DataFrame, output: str, penalties: Sequence[float] = PENALTIES, mixes: Sequence[float] = MIXES
 ) -> dict[str, DataFrame]:
     """Choose penalty and mix by the lowest cross-validated RMSE; write the ``summary`` and the winner's ``weights``."""
-    spark, training = adverts.sparkSession, side(examples(adverts), TRAIN)
+    spark = adverts.sparkSession
     candidates = [ElasticNet(penalty, mix) for penalty, mix in itertools.product(penalties, mixes)]
-    means = fold_errors(training, candidates).groupBy("candidate_no")
+    validation = cross_validate(adverts, candidates)
+    means = validation.errors.groupBy("candidate_no")
     means = means.agg(F.avg("mae").alias("mean_mae"), F.avg("rmse").alias("mean_rmse"))
 
     settings = [(number, net.penalty, net.mix) for number, net in enumerate(candidates)]
@@ -158,5 +159,5 @@ def search_penalties(
     is_best = F.row_number().over(Window.orderBy(F.asc_nulls_last("mean_rmse"), "candidate_no")) == 1
     summary = publish(listed.join(means, "candidate_no", "left").withColumn("is_best", is_best), f"{output}/summary")
 
-    winner = elastic_net.fit(training, FEATURES, PRICE, candidates[summary.where("is_best").first().candidate_no])
+    winner = validation.models[summary.where("is_best").first().candidate_no]
     return {"summary": summary, "weights": publish(weights_table(spark, winner).coalesce(1), f"{output}/weights")}

@@ -34,8 +34,7 @@ def price_errors_by_category(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     """The errors on each of ten folds of the training adverts."""
-    training = side(pricing.examples(read_table(spark, tables, "car_listings")), TRAIN)
-    return pricing.fold_errors(training).drop("candidate_no")
+    return pricing.cross_validate(read_table(spark, tables, "car_listings")).errors.drop("candidate_no")
 
 
 def price_penalty_search(spark: SparkSession, tables: str) -> DataFrame:

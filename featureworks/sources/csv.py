@@ -8,6 +8,7 @@ A location is a folder of CSV files, or a Parquet table of small files packed as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.cluster import ship_library
+from featureworks.cluster import ship_library, task_slots
 from featureworks.functions.columns import all_of, is_finite
+from featureworks.sources import filesystem
 from featureworks.sources.tables import file_stream_options, is_table, stream_table
 
 # Patterns of one well-formed field, and of the plain decimal numbers that each type accepts, narrowest first.
@@ -28,13 +30,16 @@ _NUMBERS = {
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
 }
 _DIALECT = {"escape": '"'}
+_MIN_BYTES_PER_TASK = 32 << 20
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The non-empty lines of all files, as ``(file_name, line, is_header)``. Large files are split among tasks."""
     if is_table(location):
         return _packed_lines(spark.read.parquet(location))
-    return _folder_lines(spark.read.text(location, lineSep="\n"))
+    # Spark would start a task, and later write a file, for every few dozen exports, however small they are.
+    tasks = max(task_slots(spark), math.ceil(filesystem.total_bytes(spark, location) / _MIN_BYTES_PER_TASK))
+    return _folder_lines(spark.read.text(location, lineSep="\n"), tasks)
 
 
 def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,7 +56,7 @@ def _packed_lines(files: DataFrame) -> DataFrame:
     return numbered.select("file_name", "line", (F.col("line_no") == 0).alias("is_header"))
 
 
-def _folder_lines(text: DataFrame) -> DataFrame:
+def _folder_lines(text: DataFrame, tasks: int | None = None) -> DataFrame:
     ship_library(text.sparkSession)
     value = F.col("value")
     lines = text.where(~value.isin("", "\r")).select(
@@ -59,6 +64,7 @@ def _folder_lines(text: DataFrame) -> DataFrame:
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
     )
+    lines = lines.coalesce(tasks) if tasks else lines
     return lines.mapInArrow(_mark_headers, "file_name string, line string, is_header boolean")
 
 

@@ -24,7 +24,8 @@ from featureworks.operators.versions import newest
 from featureworks.sources import filesystem
 from featureworks.sources.tables import small_table
 
-_ROW_GROUP_BYTES = 16 << 20
+_WIDE_ROW_BYTES = 4 << 10
+_ROW_GROUP_BYTES = 8 << 20
 _MARKER = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>full|delta)-\w+)/_SUCCESS")
 
 
@@ -39,7 +40,7 @@ class VersionedTable:
     """A table made of its last full write and the deltas written since.
 
     With a ``key``, a row of a later write takes the place of the earlier row with the same key; without one,
-    deltas only add rows. ``rows_per_group`` keeps Parquet row groups of very wide rows small enough to read.
+    deltas only add rows. Tables of feature vectors or pixels should state their typical ``row_bytes``.
     """
 
     spark: SparkSession
@@ -47,7 +48,7 @@ class VersionedTable:
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    rows_per_group: int | None = None
+    row_bytes: int = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -99,8 +100,10 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
         folder = f"{self.location}/version={version}/write={'full' if is_full else 'delta'}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.rows_per_group:
-            writer = writer.option("parquet.block.row.count.limit", self.rows_per_group)
+        if self.row_bytes >= _WIDE_ROW_BYTES:
+            # Readers unpack up to a row group at once, and a dictionary of such values only costs time.
+            writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_BYTES // self.row_bytes, 1))
+            writer = writer.option("parquet.enable.dictionary", "false")
         writer.parquet(folder, partitionBy=list(self.partition_by) or None)
         return _Write(version, is_full, folder)
 
@@ -132,11 +135,6 @@ class Screened(NamedTuple):
         return cls(rows, rows.where(is_good).select(*passed), rows.where(~is_good).select(*quarantine))
 
 
-def rows_per_group(width: int) -> int:
-    """How many feature vectors a Parquet row group should hold, given that readers unpack a group at a time."""
-    return max(_ROW_GROUP_BYTES // (4 * max(width, 1)), 1)
-
-
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Store ``rows`` as the new content of the table at ``location``, and return the stored rows."""
     return VersionedTable(rows.sparkSession, location, rows.schema).replace(rows)

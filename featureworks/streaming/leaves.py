@@ -12,19 +12,16 @@ from featureworks.models.store import has_classifier, load_classifier, save_clas
 from featureworks.operators.tuning import summarise_runs
 from featureworks.operators.versions import drop_redeliveries
 from featureworks.plans.photo_features import DESCRIPTION, describe_files
-from featureworks.sources.versioned import VersionedTable, rows_per_group
+from featureworks.sources.versioned import VersionedTable
 from featureworks.streaming.job import StreamJob
 
 
 def upload_describer(uploads: DataFrame, output: str, settings: DescriptorSettings = DescriptorSettings()) -> StreamJob:
     """Describe each upload once. The table is partitioned by ``status``, which sets bad uploads apart."""
     once = drop_redeliveries(uploads.select("upload_id", "file_path", "content"), "upload_id")
+    schema = f"upload_id bigint, file_path string, {DESCRIPTION}"
     table = VersionedTable(
-        uploads.sparkSession,
-        output,
-        f"upload_id bigint, file_path string, {DESCRIPTION}",
-        partition_by=["status"],
-        rows_per_group=rows_per_group(settings.n_features),
+        uploads.sparkSession, output, schema, partition_by=["status"], row_bytes=4 * settings.n_features
     )
     return StreamJob(describe_files(once, settings), table)
 

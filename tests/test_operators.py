@@ -36,7 +36,7 @@ def test_salted_join_spreads_a_hot_key(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     facts = spark.range(6000).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id") % 100))
     table = spark.createDataFrame([(None, "hot"), (1, "one"), (2, "unused")], "key bigint, name string")
-    joined = joins.salted_join(facts, table, ["key"], F.col("id"), rows_per_salt=100)
+    joined = joins.salted_join(facts, table, joins.hot_keys(facts, ["key"], rows_per_salt=100), F.col("id"))
     assert_same_rows(joined.collect(), joins.null_safe_join(facts, table, ["key"], "left").collect())
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
