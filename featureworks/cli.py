@@ -121,7 +121,8 @@ def stream_nulls(spark: SparkSession, arrivals: str, output: str, every: str | N
 
 def stream_prices(spark: SparkSession, arrivals: str, listings: str, output: str, every: str | None = None) -> Report:
     """Keep the current predicted price of every advert in the feed."""
-    return _follow(advert_streams.price_scorer(stream_table(spark, arrivals), spark.read.parquet(listings), output), every)
+    job = advert_streams.price_scorer(stream_table(spark, arrivals), spark.read.parquet(listings), output)
+    return _follow(job, every)
 
 
 def stream_errors(spark: SparkSession, estimates: str, output: str, every: str | None = None) -> Report:
@@ -169,7 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="featureworks", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     for command in COMMANDS:
-        job = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        job = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         job.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is parameter.empty:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureworks.cluster import ship_library, spread
 from featureworks.functions.matrices import to_matrix
@@ -24,6 +25,10 @@ type Candidates = Mapping[int, Settings]
 
 BATCH_BYTES = 128 << 20
 
+_COUNTS = pa.schema(
+    {"candidate_no": pa.int32(), "fold": pa.int32(), "label": pa.string(), "prediction": pa.string(), "n": pa.int64()}
+)
+
 
 def expand_grid(grid: Grid) -> dict[int, Settings]:
     """Number all combinations of a grid from 0, with the parameters ordered by name and the last varying fastest."""
@@ -149,7 +154,11 @@ class RuleFamily(Family):
     def fit(self, training: TrainingSet, **settings: Any) -> RuleClassifier:
         rule = self.train(training, [Fit(self.canonical(settings))])[0] if training.n else None
         return RuleClassifier(
-            family=self.name, settings=self.complete(settings), classes=training.classes, width=training.width, rule=rule
+            family=self.name,
+            settings=self.complete(settings),
+            classes=training.classes,
+            width=training.width,
+            rule=rule,
         )
 
     def batches(self, training: TrainingSet, candidates: Candidates) -> list[Candidates]:
@@ -178,8 +187,8 @@ class RuleFamily(Family):
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                features, codes, folds = to_matrix(batch["features"]), batch["code"].to_numpy(), batch["fold"].to_numpy()
-                cells = []
+                features, cells = to_matrix(batch["features"]), []
+                codes, folds = batch["code"].to_numpy(), batch["fold"].to_numpy()
                 for numbers, fold, rule in shared.value:
                     if (inside := folds == fold).any():
                         tally = np.bincount(codes[inside] * len(classes) + rule.scores(features[inside]).argmax(axis=1))
@@ -189,9 +198,4 @@ class RuleFamily(Family):
                 yield pa.record_batch(list(zip(*cells)), schema=_COUNTS)
 
         rows = spread(training.rows, "sample_id").select("fold", training.code().alias("code"), "features")
-        return rows.mapInArrow(count, "candidate_no int, fold int, label string, prediction string, n bigint")
-
-
-_COUNTS = pa.schema(
-    {"candidate_no": pa.int32(), "fold": pa.int32(), "label": pa.string(), "prediction": pa.string(), "n": pa.int64()}
-)
+        return rows.mapInArrow(count, from_arrow_schema(_COUNTS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import operator
 import pickle
@@ -12,13 +13,14 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featureworks.cluster import checkpoint, ship_library, task_slots
+from featureworks.cluster import checkpoint, ship_library, shuffle_partitions, task_slots
 from featureworks.functions.columns import DEFAULT_SEED, place_in
-from featureworks.functions.matrices import from_blobs, to_blobs, to_matrix
+from featureworks.functions.matrices import from_blobs, slices, to_blobs, to_matrix
 from featureworks.operators.splits import N_FOLDS, assign_folds, hash_sample
 
 MAX_CLASSES = 256
@@ -26,9 +28,10 @@ NO_FOLD = -1
 
 SAMPLE_BYTES = 64 << 20
 SHARD_BYTES = 64 << 20
-COLLECT_BYTES = 256 << 20
+SUM_BYTES = 256 << 20
 MAX_FAN_IN = 64
 
+_WAVES = 2
 _PARTIAL = pa.schema({"item": pa.int32(), "part": pa.int32(), "value": pa.binary()})
 
 
@@ -45,6 +48,7 @@ class TrainingSet:
     @classmethod
     def of(cls, samples: DataFrame, width: int, seed: int = DEFAULT_SEED) -> Self:
         """Take stock of samples that all have a label and ``width`` finite features. They form a single fold."""
+        ship_library(samples.sparkSession)
         counts = sorted(samples.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
         if len(counts) > MAX_CLASSES:
             raise ValueError(f"Cannot train on more than {MAX_CLASSES} classes; is 'label' the right column?")
@@ -107,9 +111,11 @@ class Shards:
     """The training samples, shuffled once into ``count`` shards and cached where the tasks run.
 
     Learners keep their models small and mobile and leave the data in place: :meth:`total` sends the models to
-    every shard and adds up what the shards make of them. Where there are fewer shards than cores, each shard is
-    cached in up to ``max_lanes`` copies and the models are divided among these. A lost copy is rebuilt
-    identically, because a sample's shard and its place there follow from its id.
+    every shard and adds up what the shards make of them. Where there are many more shards than cores, a task sums
+    over several, so the traffic of a pass grows with the cluster and not with the data. Where there are fewer,
+    each shard is cached in up to ``max_lanes`` copies, called tiles, and the models are divided among these.
+
+    A lost tile is rebuilt identically, because a sample's shard and its place there follow from its id.
     """
 
     def __init__(
@@ -120,9 +126,9 @@ class Shards:
         encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
         dtype: type = np.float32,
     ) -> None:
-        ship_library(training.spark)
-        self.count, self._dtype = count, dtype
-        self._lanes = _lane_count(task_slots(training.spark), count, max_lanes)
+        slots = task_slots(training.spark)
+        self.count, self._dtype, self._lanes = count, dtype, _lane_count(slots, count, max_lanes)
+        self._tasks_per_lane = min(count, max(_WAVES * slots, shuffle_partitions(training.spark)))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -153,40 +159,61 @@ class Shards:
         value_bytes: int,
         finish: Callable[[T, Any], Any] | None = None,
     ) -> list:
-        """For each item, the sum of ``work(shard, item)`` over all shards, from one pass over the data.
+        """For each item, the sum of ``work(shard, item)`` over all shards.
 
-        ``value_bytes`` bounds the size of one value. Executors add the values up in a tree until what is left is
-        small enough to collect. ``finish(item, sum)`` also runs on executors, and then only its result is collected.
+        ``value_bytes`` bounds the size of one value. One pass over the data serves as many items as a task can hold
+        running sums for. Executors then add up the tasks' sums in a tree, until what is left is small enough to
+        collect. ``finish(item, sum)`` also runs on executors, and then only its result is collected.
         """
-        count, lanes, dtype = self.count, self._lanes, self._dtype
-        shared = self._tiles.sparkSession.sparkContext.broadcast(list(items))
+        passes = slices(len(items), self._lanes * max(SUM_BYTES // value_bytes, 1))
+        return [total for some in passes for total in self._pass(work, items[some], value_bytes, finish)]
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (batches := list(batches)):
-                return
-            tile = pa.concat_batches(batches)
-            lane, number = divmod(tile["tile"][0].as_py(), count)
-            shard = Shard(number, from_blobs(tile["packed"], dtype), tile["code"].to_numpy(), tile["fold"].to_numpy())
-            for place in range(lane, len(shared.value), lanes):
-                yield _partial(place, number, work(shard, shared.value[place]))
+    def _pass(self, work: Callable, items: Sequence, value_bytes: int, finish: Callable | None) -> list:
+        count, lanes, tasks, dtype = self.count, self._lanes, self._tasks_per_lane, self._dtype
+        shared = self._tiles.sparkSession.sparkContext.broadcast(items)
 
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for tile, rows in _whole_tiles(batches):
+                lane, number = divmod(tile, count)
+                features = from_blobs(rows["packed"], dtype)
+                shard = Shard(number, features, rows["code"].to_numpy(), rows["fold"].to_numpy())
+                for place in range(lane, len(shared.value), lanes):
+                    value = work(shard, shared.value[place])
+                    sums[place] = sums[place] + value if place in sums else value
+            for place, value in sums.items():
+                yield _partial(place, TaskContext.get().partitionId() % tasks, value)
+
+        fan_in = min(max(SUM_BYTES // value_bytes, 2), MAX_FAN_IN)
+        collectable = min(max(SUM_BYTES // (value_bytes * len(items)), 1), MAX_FAN_IN)
         try:
-            partials, parts = self._tiles.mapInArrow(visit, from_arrow_schema(_PARTIAL)), count
-            fan_in = min(max(COLLECT_BYTES // value_bytes, 2), MAX_FAN_IN)
-            collectable = min(max(COLLECT_BYTES // (value_bytes * len(items)), 1), MAX_FAN_IN)
+            tiles = self._tiles.coalesce(tasks) if tasks < count else self._tiles
+            partials, parts = tiles.mapInArrow(visit, from_arrow_schema(_PARTIAL)), tasks
             while parts > (fan_in if finish else collectable):
                 partials, parts = _merge(partials, fan_in), math.ceil(parts / fan_in)
             if finish:
                 partials = _merge(partials, fan_in, lambda place, value: finish(shared.value[place], value))
-            sums = _sums(partials.toArrow())
+            totals = _sums(partials.toArrow())
         finally:
             shared.destroy()
-        return [sums[place] for place in range(len(items))]
+        return [totals[place] for place in range(len(items))]
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Regroup a task's batches into its tiles, one at a time. The rows of a tile are adjacent."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1
+            yield from (batch[start:stop] for start, stop in itertools.pairwise([0, *changes, len(batch)]))
+
+    for tile, parts in itertools.groupby(pieces(), key=lambda piece: piece["tile"][0].as_py()):
+        yield tile, pa.concat_batches(list(parts))
 
 
 def _lane_count(slots: int, shards: int, max_lanes: int) -> int:
-    """The fewest copies that keep the cores about as busy as possible, within two waves of tasks."""
-    choices = range(1, max(min(max_lanes, 2 * slots // shards), 1) + 1)
+    """The fewest copies that keep the cores about as busy as possible, within ``_WAVES`` waves of tasks."""
+    choices = range(1, max(min(max_lanes, _WAVES * slots // shards), 1) + 1)
     return min(choices, key=lambda lanes: math.ceil(shards * lanes / slots) / lanes)
 
 

@@ -54,7 +54,8 @@ def f1_by_class(answers: DataFrame, by: Sequence[str] = (), weight: str | None =
 def accuracy(answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number and share of correct answers."""
     n, correct = F.count("*"), F.count_if(F.col("label") == F.col("prediction"))
-    return answers.groupBy(*by).agg(n.alias("n"), correct.alias("n_correct"), F.try_divide(correct, n).alias("accuracy"))
+    counts = answers.groupBy(*by).agg(n.alias("n"), correct.alias("n_correct"))
+    return counts.withColumn("accuracy", F.try_divide("n_correct", "n"))
 
 
 def all_scores(answers: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:

@@ -30,9 +30,9 @@ def apply_category_index(rows: DataFrame, index: Measured, columns: Sequence[str
     if (entries := index.rows_if_tiny) is not None:
         entries = sorted(entries, key=lambda entry: entry.category_index)
         known = {name: [entry.category for entry in entries if entry.column_name == name] for name in columns}
-        return rows.withColumns({f"{name}_index": place_in(known[name], F.col(name)).cast("double") for name in columns})
+        places = {f"{name}_index": place_in(known[name], F.col(name)).cast("double") for name in columns}
+        return rows.withColumns(places)
 
-    # A salted join reads its facts twice. Counting on the plain rows keeps that from doubling with every column.
     indexed = rows
     for name in columns:
         numbers = index.frame.where(F.col("column_name") == name).select(

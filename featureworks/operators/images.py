@@ -146,7 +146,7 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
         .when(fits, "ok")
         .otherwise("bad_mask")
     )
-    judged = paired.select("mask_id", "image_id", status.alias("status"), *IMAGE_COLUMNS, F.col("mask.pixels").alias("mask"))
+    judged = paired.withColumns({"status": status, "mask": F.col("mask.pixels")}).drop("is_sound")
     judged = judged.withColumn("pixels", F.when(F.col("status") == "ok", F.col("pixels")))
 
     def cut_out(image: np.ndarray, mask: bytes) -> tuple:

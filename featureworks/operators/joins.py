@@ -44,7 +44,7 @@ class Measured:
 def measure(frame: DataFrame) -> Measured:
     """Compute a table of scalar columns once, and weigh it."""
     stored = checkpoint(frame)
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind in ("string", "binary")]
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind in ("string", "binary")]
     row_bytes = sum(lengths, F.lit(16 * len(frame.columns)).cast("bigint"))
     return Measured(stored, stored.agg(F.sum(row_bytes)).first()[0] or 0)
 
@@ -83,6 +83,6 @@ def salted_join(facts: DataFrame, table: DataFrame, hot: DataFrame, spread_by: C
     on, hot, pieces = hot.columns[:-1], F.broadcast(hot), F.coalesce("_salts", F.lit(1))
     facts = null_safe_join(facts, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
     table = null_safe_join(table, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    # Spark would judge a broadcast by the compressed size of the files, which says little about pixels.
+    # Spark would decide on a broadcast by the compressed size of the files, which says little about pixels.
     table = table.drop("_salts").hint("merge")
     return null_safe_join(facts.drop("_salts"), table, [*on, "_salt"], "left").drop("_salt")

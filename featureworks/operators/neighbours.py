@@ -167,13 +167,13 @@ def _search(
     training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if other_folds_only else []))
     schema = StructType([*(queries.schema[name] for name in carried), *training.schema[:2]]).add("_squared", "double")
     names, tile = schema.names, ["_cell", "_query_block", "_training_block"]
-    asking = queries.withColumn(tile[1], own("sample_id", query_blocks)).withColumn(tile[2], every(training_blocks))
-    knowing = training.withColumn(tile[1], every(query_blocks)).withColumn(tile[2], own("neighbour_id", training_blocks))
+    asking = queries.withColumns({tile[1]: own("sample_id", query_blocks), tile[2]: every(training_blocks)})
+    knowing = training.withColumns({tile[1]: every(query_blocks), tile[2]: own("neighbour_id", training_blocks)})
     found = asking.groupBy(*tile).cogroup(knowing.groupBy(*tile)).applyInArrow(search_tile, schema)
 
     place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
-    best = found.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= k)
-    return best.select(*carried, "neighbour_no", "neighbour_id", "neighbour_label", F.sqrt("_squared").alias("distance"))
+    best = found.withColumns({"neighbour_no": place, "distance": F.sqrt("_squared")}).where(F.col("neighbour_no") <= k)
+    return best.select(*carried, "neighbour_no", "neighbour_id", "neighbour_label", "distance")
 
 
 def _nearest(
@@ -201,7 +201,8 @@ def _nearest(
 
         squared = np.empty(len(query))
         for pairs in slices(len(query), _VALUES_PER_STEP // queries.shape[1]):
-            squared[pairs] = np.square(queries[rows][query[pairs]].astype(float) - training[neighbour[pairs]]).sum(axis=1)
+            gaps = queries[rows][query[pairs]].astype(float) - training[neighbour[pairs]]
+            squared[pairs] = np.square(gaps).sum(axis=1)
         order = np.lexsort((neighbour, squared, query))
         order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         yield query[order] + rows.start, neighbour[order], squared[order]

@@ -18,12 +18,15 @@ def preview(rows: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:
 def schema_report(rows: DataFrame) -> DataFrame:
     """One row per column with its place, name, type and nullability."""
     fields = [(place, f.name, f.dataType.simpleString(), f.nullable) for place, f in enumerate(rows.schema)]
-    return small_table(rows.sparkSession, fields, "column_no int, column_name string, data_type string, is_nullable boolean")
+    schema = "column_no int, column_name string, data_type string, is_nullable boolean"
+    return small_table(rows.sparkSession, fields, schema)
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Count the nulls of every column in one pass, per ``by`` group. NaN and empty text are values."""
     columns = columns or [name for name in rows.columns if name not in by]
-    counts = [F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("n_nulls")) for name in columns]
+    counts = [
+        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("n_nulls")) for name in columns
+    ]
     totals = rows.groupBy(*by).agg(F.array(*counts).alias("counts"), F.count("*").alias("n_rows"))
     return totals.select(*by, F.inline("counts"), "n_rows")

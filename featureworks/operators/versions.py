@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,22 @@ from pyspark.sql import functions as F
 def drop_redeliveries(feed: DataFrame, message_id: str) -> DataFrame:
     """Keep one row per message, given that rows with the same id are exact copies.
 
-    A stream remembers every id, without a watermark, because a copy may come arbitrarily late. A batch groups by
-    whole rows instead, which is a hash aggregate that merges copies before the shuffle.
+    A batch groups by whole rows, a hash aggregate that merges copies before the shuffle. A stream remembers every
+    id, without a watermark, because a copy may come arbitrarily late. Spark would send all copies of a message to
+    one task for that, so each task first drops those that it can see.
     """
-    return feed.dropDuplicates([message_id]) if feed.isStreaming else feed.distinct()
+    if not feed.isStreaming:
+        return feed.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[message_id].unique(), batch[message_id]))
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([message_id])
 
 
 def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by the ``order`` columns, in which null is lowest. Tasks pre-select before the shuffle."""
+    """Each key's greatest row by the ``order`` columns, null being lowest. Tasks pre-select before the shuffle."""
     values = [name for name in versions.columns if name not in key]
     winners = versions.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_newest"))
     return winners.select(*key, "_newest.*").select(*versions.columns)

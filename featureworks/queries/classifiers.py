@@ -79,7 +79,8 @@ def knn_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     scores = cross_validate(KNN, _experiment(spark, tables).folded(KNN), {0: KNN.defaults})
     means = {"mean_accuracy": "accuracy", "mean_f1": "macro_f1", "mean_kappa": "kappa"}
     all_folds = Window.partitionBy("candidate_no")
-    return scores.withColumns({name: F.avg(score).over(all_folds) for name, score in means.items()}).drop("candidate_no")
+    scores = scores.withColumns({name: F.avg(score).over(all_folds) for name, score in means.items()})
+    return scores.drop("candidate_no")
 
 
 def knn_grid_search(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,7 +32,9 @@ def _votes(queries: str) -> str:
 
 _FOLD_SCORES = scores(_votes(_TRAINING), "n_neighbors, fold")
 
-NEAREST_SAMPLES = f"SELECT sample_id, neighbour_no, neighbour_id, neighbour_label, distance FROM ({four_nearest(_TEST)})"
+NEAREST_SAMPLES = f"""
+SELECT sample_id, neighbour_no, neighbour_id, neighbour_label, distance FROM ({four_nearest(_TEST)})
+"""
 
 NEAREST_LABEL = f"SELECT sample_id, label, verdict AS prediction FROM {_votes(_TEST)} WHERE n_neighbors = 1"
 

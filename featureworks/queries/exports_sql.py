@@ -19,7 +19,7 @@ lines AS (
 )
 """
 
-_JUDGED_LINES = rf"""
+_JUDGED_LINES = f"""
 WITH {_LINES}
 SELECT file_name, fields,
        is_well_quoted AND len(fields) = 9 AND fields[1] IS NOT NULL
@@ -42,17 +42,18 @@ SELECT file_name, count(*) FILTER (is_accepted) AS n_accepted, count(*) FILTER (
 FROM ({_JUDGED_LINES}) GROUP BY file_name
 """
 
-INFERRED_COLUMNS = rf"""
+INFERRED_COLUMNS = f"""
 WITH {_LINES},
 header AS (SELECT fields FROM lines WHERE is_header ORDER BY file_name LIMIT 1),
 named AS (SELECT generate_subscripts(fields, 1) AS place, unnest(fields) AS column_name FROM header),
 cells AS (SELECT generate_subscripts(fields, 1) AS place, unnest(fields) AS cell FROM lines WHERE NOT is_header)
 SELECT (place - 1)::INT AS column_no, column_name,
        CASE WHEN count(cell) = 0 THEN 'string'
-            WHEN bool_and(regexp_full_match(cell, {_WHOLE})) AND count(try_cast(cell AS INT)) = count(cell) THEN 'int'
-            WHEN bool_and(regexp_full_match(cell, {_WHOLE})) AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'bigint'
+            WHEN count(try_cast(whole AS INT)) = count(cell) THEN 'int'
+            WHEN count(try_cast(whole AS BIGINT)) = count(cell) THEN 'bigint'
             WHEN bool_and(regexp_full_match(cell, {_DECIMAL})) THEN 'double'
             ELSE 'string' END AS data_type,
        true AS is_nullable
-FROM named LEFT JOIN cells USING (place) GROUP BY place, column_name
+FROM named LEFT JOIN (SELECT *, if(regexp_full_match(cell, {_WHOLE}), cell, NULL) AS whole FROM cells) USING (place)
+GROUP BY place, column_name
 """

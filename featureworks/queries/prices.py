@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureworks.cluster import scratch_folder
 from featureworks.models import elastic_net
 from featureworks.operators.regression_scores import regression_errors
-from featureworks.operators.splits import TEST, TRAIN, side
+from featureworks.operators.splits import TEST, side
 from featureworks.plans import pricing
 from featureworks.plans.pricing import CATEGORIES, FEATURES, PRICE, PriceModel
 from featureworks.sources.tables import read_table
@@ -28,7 +28,8 @@ def price_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_errors_by_category(spark: SparkSession, tables: str) -> DataFrame:
     """The model's errors for each value of each category, in training and in test."""
-    values = _predicted(spark, tables).unpivot(["split_name", PRICE, "prediction"], list(CATEGORIES), "column_name", "category")
+    scored = _predicted(spark, tables)
+    values = scored.unpivot(["split_name", PRICE, "prediction"], list(CATEGORIES), "column_name", "category")
     return regression_errors(values, PRICE, "prediction", ["split_name", "column_name", "category"])
 
 

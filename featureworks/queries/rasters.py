@@ -45,7 +45,8 @@ def image_apply_mask(spark: SparkSession, tables: str) -> DataFrame:
 
 def remove_background(spark: SparkSession, tables: str) -> DataFrame:
     """Every image with all but its greener pixels blacked out."""
-    return images.remove_background(_sound(spark, tables)).select("image_id", "height", "width", "kept_pixels", "pixels")
+    cleared = images.remove_background(_sound(spark, tables))
+    return cleared.select("image_id", "height", "width", "kept_pixels", "pixels")
 
 
 def hog_features(spark: SparkSession, tables: str) -> DataFrame:

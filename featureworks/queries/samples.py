@@ -48,9 +48,11 @@ def holdout_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def kfold_stratified(spark: SparkSession, tables: str) -> DataFrame:
     """The training samples in ten folds that keep the class shares."""
-    return splits.assign_folds(splits.side(holdout_split(spark, tables), splits.TRAIN), "sample_id", stratify_by="label")
+    training = splits.side(holdout_split(spark, tables), splits.TRAIN)
+    return splits.assign_folds(training, "sample_id", stratify_by="label")
 
 
 def kfold_plain(spark: SparkSession, tables: str) -> DataFrame:
     """The training samples in ten equal folds, regardless of class."""
-    return splits.assign_folds(splits.side(holdout_split(spark, tables), splits.TRAIN), "sample_id")
+    training = splits.side(holdout_split(spark, tables), splits.TRAIN)
+    return splits.assign_folds(training, "sample_id")

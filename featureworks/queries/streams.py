@@ -30,7 +30,8 @@ def stream_price_errors(spark: SparkSession, tables: str) -> DataFrame:
 def stream_leaf_features(spark: SparkSession, tables: str) -> DataFrame:
     """What became of every uploaded photo."""
     job = leaves.upload_describer(_feed(spark, tables, "leaf_uploads"), scratch_folder(spark, "upload-descriptors"))
-    return job.catch_up().select("upload_id", "file_path", "label", "status", "n_features", "kept_pixels", "feature_sum")
+    described = job.catch_up()
+    return described.select("upload_id", "file_path", "label", "status", "n_features", "kept_pixels", "feature_sum")
 
 
 def stream_sample_classify(spark: SparkSession, tables: str) -> DataFrame:

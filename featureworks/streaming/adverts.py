@@ -29,7 +29,8 @@ def null_monitor(arrivals: DataFrame, output: str) -> StreamJob:
     dated = arrivals.select("arrival_id", F.to_date("listed_at").alias("listed_day"), *watched)
     counts = null_profile(drop_redeliveries(dated, "arrival_id"), watched, by=["listed_day"])
     schema = "listed_day date, column_name string, n_rows bigint, n_nulls bigint"
-    return StreamJob(counts, VersionedTable(arrivals.sparkSession, output, schema, ["listed_day", "column_name"]), "update")
+    table = VersionedTable(arrivals.sparkSession, output, schema, key=["listed_day", "column_name"])
+    return StreamJob(counts, table, "update")
 
 
 def price_scorer(arrivals: DataFrame, listings: DataFrame, output: str) -> StreamJob:
@@ -45,7 +46,8 @@ def price_scorer(arrivals: DataFrame, listings: DataFrame, output: str) -> Strea
     def price(batch: DataFrame) -> DataFrame:
         return model.price(batch).select("listing_id", "arrival_id", "status", "prediction")
 
-    current = newest(arrivals.select("listing_id", *VERSION_ORDER, *NUMBERS, *CATEGORIES), ["listing_id"], VERSION_ORDER)
+    versions = arrivals.select("listing_id", *VERSION_ORDER, *NUMBERS, *CATEGORIES)
+    current = newest(versions, ["listing_id"], VERSION_ORDER)
     schema = "listing_id bigint, arrival_id bigint, status string, prediction double"
     return StreamJob(current, VersionedTable(spark, f"{output}/prices", schema, ["listing_id"]), "update", price)
 

@@ -65,7 +65,8 @@ def search_tracker(verdicts: DataFrame, runs: DataFrame, output: str) -> StreamJ
             F.max("scored_at").alias("last_scored_at"),
         )
         best = summarise_runs(cells, runs, weight="n").where("is_best")
-        return progress.join(best.select("run_id", "candidate_no", "params", "mean_accuracy", "mean_f1", "mean_kappa"), "run_id")
+        best = best.select("run_id", "candidate_no", "params", "mean_accuracy", "mean_f1", "mean_kappa")
+        return progress.join(best, "run_id")
 
     schema = (
         "run_id bigint, n_verdicts bigint, n_candidates int, last_scored_at timestamp_ntz, "

@@ -63,7 +63,8 @@ def hog(image):
     padded = np.pad(image.astype(int), [(1, 1), (1, 1), (0, 0)], "reflect").tolist()
     votes = np.zeros((64, 64, 9))
     for y, x in product(range(64), repeat=2):
-        steps = [(padded[y + 1][x + 2][c] - padded[y + 1][x][c], padded[y + 2][x + 1][c] - padded[y][x + 1][c]) for c in range(3)]
+        above, here, below = (line[x : x + 3] for line in padded[y : y + 3])
+        steps = [(here[2][c] - here[0][c], below[1][c] - above[1][c]) for c in range(3)]
         dx, dy = max(steps, key=lambda step: step[0] ** 2 + step[1] ** 2)
         gaps = [abs(math.degrees(math.atan2(dy, dx)) % 180 - centre) for centre in range(10, 180, 20)]
         votes[y, x] = [math.hypot(dx, dy) * max(0, 1 - min(gap, 180 - gap) / 20) for gap in gaps]

@@ -25,7 +25,8 @@ every_family = pytest.mark.parametrize("family", FAMILIES.values(), ids=FAMILIES
 
 
 def frame(spark, features, labels):
-    return spark.createDataFrame([(n, str(labels[n]), row) for n, row in enumerate(np.asarray(features, float).tolist())], SCHEMA)
+    vectors = np.asarray(features, float).tolist()
+    return spark.createDataFrame([(n, str(labels[n]), vector) for n, vector in enumerate(vectors)], SCHEMA)
 
 
 def blobs(spark, n=90):
@@ -45,7 +46,8 @@ def sides(spark, large_tables):
 )
 def test_svm_agrees_with_the_exact_machine(spark, large_tables, sides, report, kernel, cost):
     train, test = sides
-    exact = slow_models.exact_svm(kernel, cost, np.stack(train.features, dtype=float), train.label.to_numpy(), np.stack(test.features))
+    known, asked = (np.stack(side.features, dtype=float) for side in sides)
+    exact = slow_models.exact_svm(kernel, cost, known, train.label.to_numpy(), asked)
     rows = by_key(report(spark, large_tables), "sample_id")
     assert len(rows) == len(test)
     assert np.mean(exact == [rows[sample_id]["prediction"] for sample_id in test.sample_id]) >= 0.97
@@ -80,7 +82,8 @@ def test_training_history(spark, large_tables, sides):
     assert [row[:3] for row in history] == [(epoch, *map(len, sides)) for epoch in range(1, 16)]
     assert 0 < history[-1].train_loss < history[0].train_loss
     assert history[-1].test_accuracy - sides[1].label.value_counts(normalize=True).max() >= 0.3
-    assert history[2].test_accuracy == pytest.approx(ScoreEvaluator().evaluate(classifiers.dense_net(spark, large_tables)))
+    after_three_epochs = classifiers.dense_net(spark, large_tables)
+    assert history[2].test_accuracy == pytest.approx(ScoreEvaluator().evaluate(after_three_epochs))
 
 
 @pytest.mark.parametrize("layers", [DenseLayers, ConvLayers])
@@ -126,7 +129,11 @@ def test_forest_grown_across_shards_is_as_good(spark, tables, monkeypatch):
 
 @pytest.mark.parametrize(
     ("family", "small", "large"),
-    [(FOREST, {"max_depth": 2, "n_estimators": 5}, {"max_depth": 4, "n_estimators": 9}), (DENSE, {"epochs": 1}, {"epochs": 2})],
+    [
+        (FOREST, {"max_depth": 2, "n_estimators": 5}, {"max_depth": 4, "n_estimators": 9}),
+        (FOREST, {"max_depth": 2, "n_estimators": 15}, {"max_depth": 4, "n_estimators": 30}),
+        (DENSE, {"epochs": 1}, {"epochs": 2}),
+    ],
 )
 def test_a_model_cut_from_a_larger_one_equals_its_own_fit(spark, family, small, large):
     samples, queries = TrainingSet.of(blobs(spark), 12), np.random.default_rng(1).normal(size=(20, 12))
@@ -135,14 +142,28 @@ def test_a_model_cut_from_a_larger_one_equals_its_own_fit(spark, family, small,
 
 
 @pytest.mark.parametrize("finish", [None, lambda item, total: total])
-def test_shard_totals_cover_every_sample_through_a_tree_of_sums(spark, monkeypatch, finish):
+@pytest.mark.parametrize(("count", "sum_bytes"), [(2, 8), (11, 1000), (45, 16)])
+def test_shard_totals_cover_every_sample_through_a_tree_of_sums(spark, monkeypatch, finish, count, sum_bytes):
     monkeypatch.setattr(training, "MAX_FAN_IN", 3)
+    monkeypatch.setattr(training, "SUM_BYTES", sum_bytes)
     samples = TrainingSet.of(frame(spark, np.arange(50)[:, None], ["a"] * 50), 1)
-    with Shards(samples, count=11, max_lanes=2) as shards:
+    with Shards(samples, count, max_lanes=2) as shards:
         totals = shards.total(lambda shard, power: (shard.features**power).sum(), [0, 1, 2], 8, finish)
     assert totals == [50, 1225, 40425]
 
 
+def test_training_is_unchanged_when_cached_shards_are_lost(spark, monkeypatch):
+    samples, total = TrainingSet.of(blobs(spark), 12), Shards.total
+    undisturbed = DENSE.fit(samples).rule.weights
+
+    def total_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(Shards, "total", total_after_loss)
+    np.testing.assert_array_equal(DENSE.fit(samples).rule.weights, undisturbed)
+
+
 @every_family
 def test_reloaded_model_predicts_the_same_and_skips_unusable_samples(spark, tmp_path, family):
     model = family.fit(TrainingSet.of(blobs(spark), 12))
@@ -160,7 +181,8 @@ def test_one_sample_or_none(spark, tmp_path, family):
     samples = blobs(spark, 4)
     for condition, answer in (("sample_id = 1", "1"), ("sample_id < 0", None)):
         save_classifier(spark, family.fit(TrainingSet.of(samples.where(condition), 12)), str(tmp_path))
-        assert [row.prediction for row in load_classifier(spark, str(tmp_path)).predict(samples).collect()] == [answer] * 4
+        predictions = load_classifier(spark, str(tmp_path)).predict(samples)
+        assert [row.prediction for row in predictions.collect()] == [answer] * 4
 
 
 @every_family
@@ -178,7 +200,8 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, family):
 @every_family
 def test_folds_with_a_rare_class_and_equal_vectors(spark, family):
     folded = TrainingSet.of(frame(spark, np.zeros((4, 12)), "aabc"), 12).with_folds(family.stratified)
-    assert sorted(row[:3] for row in cross_validate(family, folded, {7: {}}).collect()) == [(7, fold, 1) for fold in range(4)]
+    scores = cross_validate(family, folded, {7: {}})
+    assert sorted(row[:3] for row in scores.collect()) == [(7, fold, 1) for fold in range(4)]
 
 
 def test_mistakes_are_refused(spark):

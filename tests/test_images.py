@@ -14,25 +14,26 @@ from tests.support import by_key, plan_of, records, write_like
 
 
 def raster(image_id, samples, label="odd"):
-    height, width, channels = samples.shape
-    content = samples.astype(np.uint8).tobytes()
-    return {"image_id": image_id, "label": label, "height": height, "width": width, "channels": channels, "pixels": content}
+    sizes = dict(zip(("height", "width", "channels"), samples.shape))
+    return {"image_id": image_id, "label": label, **sizes, "pixels": samples.astype(np.uint8).tobytes()}
 
 
 @pytest.fixture(scope="module")
 def folder(tables, tmp_path_factory):
     """The usual rasters and masks, together with slivers, noise, flat images and broken rows."""
     noise = np.random.default_rng(1).integers
-    sound = [noise(256, size=shape) for shape in [(1, 1, 3), (1, 70, 4), (90, 1, 3), (64, 64, 3), (5, 7, 1), (130, 33, 4)]]
+    shapes = [(1, 1, 3), (1, 70, 4), (90, 1, 3), (64, 64, 3), (5, 7, 1), (130, 33, 4)]
+    sound = [noise(256, size=shape) for shape in shapes]
     sound += [np.zeros((8, 8, 3)), np.tile([10, 200, 30], (9, 9, 1))]
     square = raster(0, np.ones((2, 2, 3)))
-    broken = [{"height": -2, "width": -2}, {"pixels": None}, {"channels": None}, {"pixels": b"1"}, {"width": 3, "channels": 2}]
-    broken.append({"height": 2**31 - 1, "width": 2**31 - 1, "channels": 4})
+    broken = [{"height": -2, "width": -2}, {"pixels": None}, {"channels": None}, {"pixels": b"1"}]
+    broken += [{"width": 3, "channels": 2}, {"height": 2**31 - 1, "width": 2**31 - 1, "channels": 4}]
     odd = [raster(number, samples) for number, samples in enumerate(sound)]
     odd += [{**square, **change, "image_id": 20 + number} for number, change in enumerate(broken)]
     masks = [(4, 5, 7, bytes([0, 1, 255, 0, 7] * 7)), (4, 7, 5, bytes(35)), (4, 5, 7, None), (4, None, 7, bytes(35))]
     masks += [(4, 5, 7, bytes(35)), (20, 2, 2, bytes(4)), (99, 1, 1, b"1")]
-    masks = [dict(zip(("mask_id", "image_id", "height", "width", "pixels"), (n, *mask))) for n, mask in enumerate(masks)]
+    columns = "mask_id", "image_id", "height", "width", "pixels"
+    masks = [dict(zip(columns, (n, *mask))) for n, mask in enumerate(masks)]
 
     folder = tmp_path_factory.mktemp("rasters")
     write_like(tables, "leaf_rasters", records(tables, "leaf_rasters") + odd, folder / "leaf_rasters.parquet")

@@ -51,7 +51,8 @@ def test_few_samples_at_equal_distances(spark, search, n_queries, n_training):
 def test_approximate_search_finds_most_true_neighbours(spark, request, size):
     tables = request.getfixturevalue(size)
     samples = {row["sample_id"]: row for row in records(tables, "leaf_samples")}
-    limit = {row.sample_id: row.distance for row in classifiers.knn_neighbours(spark, tables).where("neighbour_no = 4").collect()}
+    farthest = classifiers.knn_neighbours(spark, tables).where("neighbour_no = 4")
+    limit = {row.sample_id: row.distance for row in farthest.collect()}
     rows = sorted(classifiers.knn_neighbours_approx(spark, tables).collect())
     assert [row[:2] for row in rows] == [(sample_id, place) for sample_id in sorted(limit) for place in (1, 2, 3, 4)]
     assert rows == sorted(rows, key=lambda row: (row.sample_id, row.distance, row.neighbour_id))

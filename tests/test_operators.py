@@ -32,6 +32,14 @@ def test_results_do_not_depend_on_broadcasts(spark, tables, monkeypatch, configu
     assert_matches_sql(result, tables, sql)
 
 
+def test_broadcast_indexes_equal_inlined_ones(spark, tables, monkeypatch):
+    assert "Join" not in plan_of(adverts.car_indexed_rows(spark, tables))
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 0)
+    result = adverts.car_indexed_rows(spark, tables)
+    assert plan_of(result).count("BroadcastHashJoin") == 4
+    assert_matches_sql(result, tables, adverts_sql.INDEXED_ADVERTS)
+
+
 def test_salted_join_spreads_a_hot_key(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     facts = spark.range(6000).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id") % 100))
@@ -84,12 +92,13 @@ def test_a_large_grid_is_expanded_in_chunks(spark, monkeypatch):
     schema = "run_id bigint, model_family string, grid array<struct<param: string, choices: array<string>>>"
     runs = spark.createDataFrame([(1, "x", [("c", list("123")), ("a", list("98765")), ("b", list("wxyz"))])], schema)
     expected = [f"a={a};b={b};c={c}" for a, b, c in itertools.product("98765", "wxyz", "123")]
-    assert [(row.candidate_no, row.params) for row in sorted(tuning.expand_grids(runs).collect())] == list(enumerate(expected))
+    assert sorted(tuning.expand_grids(runs).select("candidate_no", "params").collect()) == list(enumerate(expected))
 
 
 def test_small_column_helpers(spark):
     values = spark.createDataFrame([(-1e-300,), (299999.99999999994,), (3e5,)], "value double")
-    assert [row[0] for row in values.select(floor_to_multiple(F.col("value"), 100_000)).collect()] == [-100_000, 200_000, 300_000]
+    floors = values.select(floor_to_multiple(F.col("value"), 100_000))
+    assert [row[0] for row in floors.collect()] == [-100_000, 200_000, 300_000]
     assert values.select(encoding.as_sequence(F.lit([1, 2, 3, 4]), 2)).first()[0] == [[1, 2], [3, 4]]
     assert profile.schema_report(values).collect() == [(0, "value", "double", True)]
 

@@ -9,7 +9,7 @@ import pytest
 from featureworks.plans import photo_features
 from featureworks.plans.photo_audit import scan_photos
 from featureworks.queries import photos, streams
-from featureworks.sources.files import read_files
+from featureworks.sources.files import read_files, with_content
 from featureworks.sources.photos import decode_photos
 from featureworks.sources.tables import table_location
 from tests import slow_images
@@ -54,7 +54,8 @@ def label_of(path):
 def assert_described(row, path, content):
     readable = "ok" if label_of(path) else "unlabelled"
     status = "removed" if content is None else readable if is_readable(content) else "unreadable"
-    assert (row["label"], row["status"], row["n_features"]) == (label_of(path), status, 8100 if status == "ok" else None)
+    assert (row["label"], row["status"]) == (label_of(path), status)
+    assert row["n_features"] == (8100 if status == "ok" else None)
     if status != "ok":
         assert row["feature_sum"] is None
     elif (image := read_png(content)) is not None:
@@ -120,7 +121,9 @@ def tree(tmp_path):
 def test_every_file_of_a_tree_is_read(spark, tree):
     root, contents = tree
     for location in (root, f"file://{root}/"):
-        assert {path: row["content"] for path, row in by_key(read_files(spark, location), "file_path").items()} == contents
+        assert sorted(read_files(spark, location).select("file_path", "content").collect()) == sorted(contents.items())
+    one = spark.createDataFrame([("Photos/loose.png",)], "file_path string")
+    assert with_content(one, root).collect() == [("Photos/loose.png", PHOTO)]
     assert read_files(spark, f"{root}/nothing here").count() == 0
 
 
@@ -134,7 +137,8 @@ def test_unreadable_files_are_kept_skipped_or_fatal(spark, tree, tmp_path):
 
 def test_build_stores_the_good_and_quarantines_the_rest(spark, tree, tmp_path):
     built = photo_features.build_descriptors(spark, tree[0], str(tmp_path / "descriptors"))
-    assert sorted((row.label, len(row.features)) for row in built.passed.collect()) == [("A", 8100)] * 2 + [("B b+%20", 8100)]
+    stored = sorted((row.label, len(row.features)) for row in built.passed.collect())
+    assert stored == [("A", 8100)] * 2 + [("B b+%20", 8100)]
     assert dict(built.quarantine.collect()) == {"Photos/loose.png": "unlabelled", "Photos/A/empty.png": "unreadable"}
 
 
@@ -172,7 +176,8 @@ def test_feature_build(spark, tables):
 def test_refresh_equals_a_build_from_the_final_tree(spark, tables):
     versions = [{**row, "upload_id": None} for row in records(tables, "leaf_files")] + records(tables, "leaf_uploads")
     versions.sort(key=lambda row: (row["modified_at"], row["upload_id"] is not None, row["upload_id"] or 0))
-    final = {path: row for path, row in {row["file_path"]: row for row in versions}.items() if row["content"] is not None}
+    winners = {row["file_path"]: row for row in versions}
+    final = {path: row for path, row in winners.items() if row["content"] is not None}
     refreshed = by_key(photos.leaf_feature_refresh(spark, tables), "file_path")
     assert refreshed.keys() == final.keys()
     for path, row in refreshed.items():
@@ -183,8 +188,9 @@ def test_refresh_equals_a_build_from_the_final_tree(spark, tables):
 def test_refresh_writes_only_changes_and_remembers_removals(spark, tree, tmp_path):
     def refresh(*uploads):
         rows = [(number, f"Photos/A/{name}", datetime(year, 1, 1), content) for number, name, year, content in uploads]
-        feed = spark.createDataFrame(rows, "upload_id long, file_path string, modified_at timestamp_ntz, content binary")
-        return {row.file_path.rpartition("/")[2] for row in photo_features.refresh_descriptors(feed, table).passed.collect()}
+        schema = "upload_id long, file_path string, modified_at timestamp_ntz, content binary"
+        refreshed = photo_features.refresh_descriptors(spark.createDataFrame(rows, schema), table)
+        return {row.file_path.rpartition("/")[2] for row in refreshed.passed.collect()}
 
     def rows_written(version):
         return spark.read.schema("file_path string").parquet(f"{table}/version={version}").count()

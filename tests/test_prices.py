@@ -33,11 +33,13 @@ def examples(adverts):
     rows = adverts.assign(**{f"{name}_index": adverts[name].map(numbers[name]) for name in CATEGORIES})
     rows = rows[np.isfinite(rows[[*FEATURES, "selling_price"]]).all(axis=1)]
     draws = rows.listing_id.map(slow_models.draw)
-    return rows.assign(draw=draws, split_name=np.where(draws % 100 < 70, "train", "test")).sort_values(["draw", "listing_id"])
+    rows = rows.assign(draw=draws, split_name=np.where(draws % 100 < 70, "train", "test"))
+    return rows.sort_values(["draw", "listing_id"])
 
 
 def fit(rows, penalty=0.3, mix=0.8):
-    return slow_models.elastic_net(rows[list(FEATURES)].to_numpy(float), rows.selling_price.to_numpy(float), penalty, mix)
+    features = rows[list(FEATURES)].to_numpy(float)
+    return slow_models.elastic_net(features, rows.selling_price.to_numpy(float), penalty, mix)
 
 
 def predict(rows, model):
@@ -82,7 +84,11 @@ def test_predictions(spark, tables, rows, model):
 
 
 def test_errors_by_category(spark, tables, rows, model):
-    groups = {(split, name, value): group for name in CATEGORIES for (split, value), group in rows.groupby(["split_name", name])}
+    groups = {
+        (split, name, value): group
+        for name in CATEGORIES
+        for (split, value), group in rows.groupby(["split_name", name])
+    }
     result = {row[:3]: list(row[3:]) for row in prices.price_errors_by_category(spark, tables).collect()}
     assert result == {key: pytest.approx(errors(group, model)) for key, group in groups.items()}
 
@@ -97,7 +103,8 @@ def test_penalty_search(spark, tables, rows, tmp_path):
     candidates = list(itertools.product([0.3, 10000, 100000], [0, 0.8, 1]))
     summary = sorted(result["summary"].collect())
     for row, settings in zip(summary, candidates, strict=True):
-        assert list(row[1:5]) == pytest.approx([*settings, *fold_errors(rows, *settings).mean(axis=0)[[1, 3]]], rel=1e-8)
+        _, mae, _, rmse = fold_errors(rows, *settings).mean(axis=0)
+        assert list(row[1:5]) == pytest.approx([*settings, mae, rmse], rel=1e-8)
     (best,) = [row for row in summary if row.is_best]
     assert best == min(summary, key=lambda row: row.mean_rmse)
     weights, intercept = fit(rows[rows.split_name == "train"], best.penalty, best.mix)
@@ -128,7 +135,7 @@ def test_arrivals_are_priced_in_batch_and_as_a_stream(spark, tables, adverts, mo
         expected[row["arrival_id"]] = row["listing_id"], *outcome
         newest[row["listing_id"]] = row["arrival_id"], *outcome
     for report, wanted in ((prices.price_new_arrivals, expected), (streams.stream_price_scoring, newest)):
-        assert [tuple(row) for row in sorted(report(spark, tables).collect())] == [(key, *wanted[key]) for key in sorted(wanted)]
+        assert sorted(report(spark, tables).collect()) == [(key, *wanted[key]) for key in sorted(wanted)]
 
 
 def test_price_report(spark, tables, tmp_path):
@@ -154,7 +161,8 @@ def test_price_report(spark, tables, tmp_path):
 def test_error_quantiles(spark, large_tables):
     log = pd.read_parquet(table_location(large_tables, "price_estimates")).drop_duplicates("estimate_id")
     log = log.assign(error=(log.estimate - log.selling_price).abs()).fillna({"model_tag": "?", "split_name": "?"})
-    groups = {key: np.sort(group.error) for key, group in log[np.isfinite(log.error)].groupby(["model_tag", "split_name"])}
+    counted = log[np.isfinite(log.error)]
+    groups = {key: np.sort(group.error) for key, group in counted.groupby(["model_tag", "split_name"])}
     result = estimates.price_error_quantiles(spark, large_tables).fillna("?").collect()
     assert len(result) == len(groups)
     for row in result:
@@ -182,7 +190,8 @@ def test_degenerate_groups(spark, net):
         features, label = np.transpose(groups[name][:3]), groups[name][3]
         weights, intercept = slow_models.elastic_net(features, label, net.penalty, net.mix)
         fitted = features @ weights + intercept
-        np.testing.assert_allclose(features @ row["weights"] + row["intercept"], fitted, rtol=0, atol=1e-5, err_msg=name)
+        predicted = features @ row["weights"] + row["intercept"]
+        np.testing.assert_allclose(predicted, fitted, rtol=0, atol=1e-5, err_msg=name)
         assert row["rmse"] == pytest.approx(np.sqrt(np.square(fitted - label).mean()), abs=1e-5)
         assert all(weight == 0 for weight, column in zip(row["weights"], features.T) if np.ptp(column) == 0)
 

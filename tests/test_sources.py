@@ -36,22 +36,25 @@ def test_load_accounts_for_every_line_however_files_are_split(spark, csv_folder,
         (-3, *[None] * 8),
         (4, 'ends with a quote"', 0, 2**31 - 1, 0.0, "null", "NaN", 'a",b', "é"),
     ]
+    accepted = [("d.csv", *usual), *(("b+50%.csv", *row) for row in (usual, usual, *odd))]
     for _ in range(2):
         adverts.load_exports(spark, folder, str(tmp_path / "table"))
         loaded = adverts.screen_exports(adverts.export_table(spark, str(tmp_path / "table")).read())
-        assert_same_rows(loaded.passed.collect(), [("d.csv", *usual), *(("b+50%.csv", *row) for row in (usual, usual, *odd))])
+        assert_same_rows(loaded.passed.collect(), accepted)
         assert_same_rows(loaded.quarantine.collect(), [("d.csv", line) for line in REJECTED_LINES])
 
 
 def test_types_are_inferred_from_all_files(spark, csv_folder):
     header = 'small,large,"a ""real"", number",huge,text,none'
     folder = csv_folder({"1.csv": f"{header}\n1,1,1,1,1,\n-2\n", "2.csv": f"other\n,{2**31},.5,{2**63},ask,,extra"})
-    types = {"small": "int", "large": "bigint", 'a "real", number': "double", "huge": "double", "text": "string", "none": "string"}
+    types = {"small": "int", "large": "bigint", 'a "real", number': "double", "huge": "double"}
+    types |= {"text": "string", "none": "string"}
     expected = [(place, name, kind, True) for place, (name, kind) in enumerate(types.items())]
     assert sorted(exports.car_csv_schema(spark, folder).collect()) == expected
     typed = exports.car_csv_scan(spark, folder)
     assert dict(typed.dtypes) == {"file_name": "string", **types}
-    rows = [("1.csv", 1, 1, 1.0, 1.0, "1", None), ("1.csv", -2, *[None] * 5), ("2.csv", None, 2**31, 0.5, 2.0**63, "ask", None)]
+    rows = [("1.csv", 1, 1, 1.0, 1.0, "1", None), ("1.csv", -2, *[None] * 5)]
+    rows.append(("2.csv", None, 2**31, 0.5, 2.0**63, "ask", None))
     assert_same_rows(typed.collect(), rows)
 
 
@@ -63,7 +66,8 @@ def test_a_very_long_field_is_read_whole(spark, csv_folder):
 
 def test_keyed_table_keeps_the_last_row_per_key(spark, tmp_path):
     def rows(**values):
-        return spark.createDataFrame([(None if key == "null" else key, value) for key, value in values.items()], table.schema)
+        pairs = [(None if key == "null" else key, value) for key, value in values.items()]
+        return spark.createDataFrame(pairs, table.schema)
 
     table = VersionedTable(spark, str(tmp_path / "a [b] c"), "key string, value int", key=["key"])
     assert not table.exists() and table.read().collect() == []

@@ -71,13 +71,15 @@ def test_each_export_is_loaded_once_however_old_it_is(spark, tmp_path, monkeypat
     after_landing("new.csv", CSV_FILES["d.csv"], 1_700_000_000).catch_up()
     stop_after_next_write(monkeypatch, after_landing("same content.csv", CSV_FILES["d.csv"], 1_700_000_000))
     lines = after_landing("old+50%.csv", CSV_FILES["b+50%.csv"], 1000).catch_up()
-    expected = [(name, *count) for name in ("new.csv", "same content.csv") for count in (("accepted", 1), ("rejected", len(REJECTED_LINES)))]
+    counts = ("accepted", 1), ("rejected", len(REJECTED_LINES))
+    expected = [(name, *count) for name in ("new.csv", "same content.csv") for count in counts]
     expected.append(("old+50%.csv", "accepted", len(ACCEPTED_LINES)))
     assert_same_rows(lines.groupBy("file_name", "status").count().collect(), expected)
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tiny_tables, tmp_path):
-    query = adverts.error_monitor(stream_table(spark, table_location(tiny_tables, "price_estimates")), str(tmp_path)).start()
+    estimates = stream_table(spark, table_location(tiny_tables, "price_estimates"))
+    query = adverts.error_monitor(estimates, str(tmp_path)).start()
     query.awaitTermination()
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
