@@ -37,6 +37,11 @@ def once_per_application[T](setup: Callable[[SparkSession], T]) -> Callable[[Spa
     return remembered
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = Path(tempfile.mkdtemp(prefix="featureworks-")).as_uri()
         if context.getCheckpointDir() is None:

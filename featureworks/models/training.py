@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import itertools
 import math
 import operator
@@ -173,6 +174,7 @@ class Shards:
         shared = self._tiles.sparkSession.sparkContext.broadcast(items)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _settle_worker()
             sums = {}
             for tile, rows in _whole_tiles(batches):
                 lane, number = divmod(tile, count)
@@ -199,6 +201,12 @@ class Shards:
         return [totals[place] for place in range(len(items))]
 
 
+@functools.cache
+def _settle_worker() -> None:
+    """Exempt the imported libraries from the garbage collection after every task, which can outlast a short pass."""
+    gc.freeze()
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Regroup a task's batches into its tiles, one at a time. The rows of a tile are adjacent."""
 

@@ -42,7 +42,7 @@ class StreamJob:
         """Run at an interval such as ``'1 minute'``, or without one until all that has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._write)
-        with _state_on_disk(self.rows.sparkSession):
+        with _state_settings(self.rows.sparkSession):
             return writer.option("checkpointLocation", f"{self.table.location}/_progress").start()
 
     def catch_up(self) -> DataFrame:
@@ -61,12 +61,16 @@ class StreamJob:
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are changed only for that moment."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # A stream keeps one state store per partition for life, and this machine will not grow.
+        settings["spark.sql.shuffle.partitions"] = str(task_slots(spark))
     with _settings_lock:
-        missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
