@@ -53,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = Path(tempfile.mkdtemp(prefix="featureworks-")).as_uri()
+            folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "featureworks")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,7 +61,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder in the shared space. It is removed when the application exits."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     system, path = filesystem.hadoop_path(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)

@@ -2,7 +2,7 @@
 
 Both sides are hashed into blocks of bounded size, and each pairing of a query block with a training block is a
 tile that one task searches by matrix products. A tile emits only ``k`` rows per query, so pairs of samples never
-become rows, and neither side is broadcast.
+become rows.
 
 Both sides have a unique ``sample_id`` and equally long, finite ``features``; the training side also has a
 ``label``. Results keep the queries' other columns and add ``neighbour_no`` from 1, ``neighbour_id``,
@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureworks.cluster import checkpoint, ship_library, task_slots
-from featureworks.functions.matrices import slices, squared_distances, squared_norms, to_lists, to_matrix
+from featureworks.functions.matrices import to_lists, to_matrix
+from featureworks.functions.nearest import Matches, nearest_centres, nearest_rows
 from featureworks.operators.splits import hash_sample
 
 BLOCK_BYTES = 48 << 20
@@ -32,7 +34,7 @@ PILOT_QUERIES = 512
 
 _SAMPLES_PER_CELL = 16
 _LLOYD_STEPS = 4
-_VALUES_PER_STEP = 1 << 20
+_MAX_TILE_TASKS_PER_SLOT = 64
 
 
 def nearest_neighbours(
@@ -40,8 +42,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The exact ``k`` nearest training samples of every query; if asked, only among those of another ``fold``."""
     queries, training = (side.withColumn("_cell", F.lit(0)) for side in (queries, training))
-    sizes = _cell_sizes(queries, training)
-    return _search(queries, _without_spare_copies(training, k, other_folds_only), sizes, k, width, other_folds_only)
+    return _Search(k, width, other_folds_only).run(queries, training)
 
 
 def approximate_neighbours(
@@ -52,7 +53,7 @@ def approximate_neighbours(
     The training samples are divided into cells around k-means centres, and a query is searched only in its
     nearest cells. How many is measured, not assumed: enough to reach ``recall`` on a pilot of exact searches.
     """
-    training = checkpoint(_without_spare_copies(training, k, other_folds_only=False))
+    training = checkpoint(_without_spare_copies(training, k))
     n_queries, n_training = queries.count(), training.count()
     if not (n_queries and n_training):
         return nearest_neighbours(queries, training, k, width)
@@ -62,17 +63,118 @@ def approximate_neighbours(
     occupied = np.sort(placed.select("_cell").distinct().toArrow()["_cell"].to_numpy())
     pilot = checkpoint(hash_sample(queries.select("sample_id", "features"), "sample_id", PILOT_QUERIES, n_queries))
     # Visiting k occupied cells guarantees k neighbours.
-    probes = max(k, _probes_needed(pilot, placed, centres, occupied, k, width, recall))
+    probes = max(k, _probes_needed(pilot, placed, centres, occupied, k, recall))
+    return _Search(k, width).run(_in_nearest_cells(queries, centres, occupied, probes), placed)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Searches each query row among the training rows of its ``_cell``, and keeps the best of all its tiles."""
+
+    k: int
+    width: int
+    other_folds_only: bool = False
+
+    def run(self, queries: DataFrame, training: DataFrame) -> DataFrame:
+        ship_library(queries.sparkSession)
+        sizes = _cell_sizes(queries, training)
+        carried = queries.drop("features", "_cell").schema
+        # New names keep Spark from confusing the two sides when both come from one table.
+        renamed = ["sample_id neighbour_id", "label neighbour_label", "features _features"]
+        training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if self.other_folds_only else []))
+        schema = StructType([*carried, *training.schema[:2]]).add("_squared", "double")
+
+        block_rows = max(BLOCK_BYTES // (4 * max(self.width, 1)), 1)
+        if sizes.shape[1] == 1 and 0 < sizes[0, 0] <= block_rows < sizes[1, 0]:
+            found = self._in_place(queries, training, block_rows, schema)
+        else:
+            found = self._in_tiles(queries, training, sizes, block_rows, schema)
+
+        place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
+        best = found.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= self.k)
+        distance = F.sqrt("_squared").alias("distance")
+        return best.select(*carried.names, "neighbour_no", "neighbour_id", "neighbour_label", distance)
+
+    def _in_place(self, queries: DataFrame, training: DataFrame, block_rows: int, schema: StructType) -> DataFrame:
+        """Send a single block of queries, such as a micro-batch, to a training table that is too large to move."""
+        asked = queries.sparkSession.sparkContext.broadcast(queries.drop("_cell").toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, block_rows):
+                yield from self._search_tile(asked.value, block).to_batches()
+
+        return training.mapInArrow(search, schema)
+
+    def _in_tiles(
+        self, queries: DataFrame, training: DataFrame, sizes: np.ndarray, block_rows: int, schema: StructType
+    ) -> DataFrame:
+        """Cut each cell's sides into enough blocks to fit in memory and to occupy the cores, and pair these up."""
+        slots, work = task_slots(queries.sparkSession), sizes.prod(axis=0)
+        for_cores = np.minimum(np.sqrt(2 * slots * work / max(work.sum(), 1)), sizes / MIN_BLOCK_ROWS)
+        blocks = np.ceil(np.maximum(for_cores, sizes / block_rows)).clip(min=1).astype(int)
+        tiles = blocks.prod(axis=0)
+
+        # A cell's tiles are numbered row by row, with a row for each query block and a column for each training block.
+        first, n_rows, n_columns = map(_per_cell, (tiles.cumsum() - tiles, *blocks))
+        row_start = first + F.pmod(F.xxhash64("sample_id"), n_rows) * n_columns
+        column_start = first + F.pmod(F.xxhash64("neighbour_id"), n_columns)
+        along_row = F.sequence(row_start, row_start + n_columns - 1)
+        along_column = F.sequence(column_start, column_start + (n_rows - 1) * n_columns, n_columns)
+
+        # A tile is slow for its size, so tiles are dealt out evenly, not left to be merged by their bytes.
+        full_tiles = int((sizes * blocks[::-1]).sum() / (2 * block_rows))
+        tasks = min(max(full_tiles, 2 * slots), int(tiles.sum()), _MAX_TILE_TASKS_PER_SLOT * slots)
+
+        def dealt(side: DataFrame, its_tiles: Column) -> GroupedData:
+            copies = side.withColumn("_tile", F.explode(its_tiles.cast("array<int>"))).drop("_cell")
+            return copies.repartitionById(tasks, "_tile").groupBy("_tile")
+
+        def search(asked: pa.Table, known: pa.Table) -> pa.Table:
+            return self._search_tile(asked.drop_columns("_tile"), known)
+
+        return dealt(queries, along_row).cogroup(dealt(training, along_column)).applyInArrow(search, schema)
+
+    def _search_tile(self, asked: pa.Table, known: pa.Table) -> pa.Table:
+        known, matches = known.sort_by("neighbour_id"), Matches()
+        if len(asked) and len(known):
+            folds = (asked["fold"].to_numpy(), known["_fold"].to_numpy()) if self.other_folds_only else None
+            matches = nearest_rows(to_matrix(asked["features"]), to_matrix(known["_features"]), self.k, folds)
+        found = asked.drop_columns("features").take(matches.query)
+        for name in ("neighbour_id", "neighbour_label"):
+            found = found.append_column(name, known[name].take(matches.neighbour))
+        return found.append_column("_squared", pa.array(matches.squared))
+
 
-    visits = _in_nearest_cells(queries, centres, occupied, probes)
-    return _search(visits, placed, _cell_sizes(visits, placed), k, width, other_folds_only=False)
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= block_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _without_spare_copies(training: DataFrame, k: int, other_folds_only: bool) -> DataFrame:
-    """Of equal vectors only the ``k`` smallest ids can be neighbours. Tasks drop the rest before the shuffle."""
-    copies = Window.partitionBy(F.xxhash64("features"), "features", *(["fold"] if other_folds_only else []))
-    numbered = training.withColumn("_copy", F.row_number().over(copies.orderBy("sample_id")))
-    return numbered.where(F.col("_copy") <= k).drop("_copy")
+def _cell_sizes(queries: DataFrame, training: DataFrame) -> np.ndarray:
+    """The number of queries and of training samples in each of the at most ``MAX_CELLS`` cells."""
+    sides = queries.select(F.lit(0).alias("side"), "_cell").union(training.select(F.lit(1), "_cell"))
+    counts = sides.groupBy("side", "_cell").count().collect()
+    sizes = np.zeros((2, max((cell for _, cell, _ in counts), default=0) + 1))
+    for side, cell, n in counts:
+        sizes[side, cell] = n
+    return sizes
+
+
+def _per_cell(numbers: np.ndarray) -> Column:
+    """The entry for a row's ``_cell``. The list is parsed as one expression, as it can be thousands long."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")[F.col("_cell")]
+
+
+def _without_spare_copies(training: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` smallest ids of equal vectors, so that copies cannot swell a cell. Tasks thin them out first."""
+    copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("sample_id")
+    return training.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
 
 def _centres(training: DataFrame, n: int, width: int) -> np.ndarray:
@@ -82,17 +184,12 @@ def _centres(training: DataFrame, n: int, width: int) -> np.ndarray:
     sample = to_matrix(drawn.toArrow()["features"])
     centres = sample[:count].astype(float)
     for _ in range(_LLOYD_STEPS):
-        cells = _nearest_centres(sample, centres, 1)[:, 0]
+        cells = nearest_centres(sample, centres, 1)[:, 0]
         for cell in np.unique(cells):
             centres[cell] = sample[cells == cell].mean(axis=0, dtype=float)
     return centres
 
 
-def _nearest_centres(features: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    steps = slices(len(features), _VALUES_PER_STEP // len(centres))
-    return np.vstack([squared_distances(features[rows], centres).argsort(axis=1)[:, :count] for rows in steps])
-
-
 def _in_nearest_cells(samples: DataFrame, centres: np.ndarray, allowed: np.ndarray, count: int) -> DataFrame:
     """One row per sample and ``_cell`` among its ``count`` nearest allowed ones."""
     ship_library(samples.sparkSession)
@@ -100,7 +197,7 @@ def _in_nearest_cells(samples: DataFrame, centres: np.ndarray, allowed: np.ndarr
 
     @F.arrow_udf("array<int>")
     def nearest_cells(features: pa.Array) -> pa.Array:
-        return to_lists(allowed[_nearest_centres(to_matrix(features), shared.value, count)].astype(np.int32))
+        return to_lists(allowed[nearest_centres(to_matrix(features), shared.value, count)].astype(np.int32))
 
     # The flag keeps the optimiser from repeating the call in a filter for empty lists.
     cells = samples.withColumn("_cells", nearest_cells.asNondeterministic()("features"))
@@ -108,101 +205,13 @@ def _in_nearest_cells(samples: DataFrame, centres: np.ndarray, allowed: np.ndarr
 
 
 def _probes_needed(
-    pilot: DataFrame, placed: DataFrame, centres: np.ndarray, occupied: np.ndarray, k: int, width: int, recall: float
+    pilot: DataFrame, placed: DataFrame, centres: np.ndarray, occupied: np.ndarray, k: int, recall: float
 ) -> int:
     """How many of their nearest cells the pilot queries must visit to meet that share of their true neighbours."""
     labelled_by_cell = placed.select("sample_id", F.col("_cell").alias("label"), "features")
-    exact = nearest_neighbours(pilot, labelled_by_cell, k, width).select("sample_id", "neighbour_label").collect()
+    exact = nearest_neighbours(pilot, labelled_by_cell, k, centres.shape[1])
     queries = pilot.toArrow()
-    visiting_order = occupied[_nearest_centres(to_matrix(queries["features"]), centres[occupied], len(occupied))]
+    visiting_order = occupied[nearest_centres(to_matrix(queries["features"]), centres[occupied], len(occupied))]
     order_of = dict(zip(queries["sample_id"].to_pylist(), visiting_order))
-    turns = [np.argmax(order_of[query] == cell) for query, cell in exact]
+    turns = [np.argmax(order_of[found.sample_id] == found.neighbour_label) for found in exact.collect()]
     return int(np.quantile(turns, recall, method="higher")) + 1
-
-
-def _cell_sizes(queries: DataFrame, training: DataFrame) -> np.ndarray:
-    """The number of queries and of training samples in each cell."""
-    sides = queries.select(F.lit(0).alias("side"), "_cell").union(training.select(F.lit(1), "_cell"))
-    counts = sides.groupBy("side", "_cell").count().collect()
-    sizes = np.zeros((2, max((cell for _, cell, _ in counts), default=0) + 1))
-    for side, cell, n in counts:
-        sizes[side, cell] = n
-    return sizes
-
-
-def _block_counts(sizes: np.ndarray, width: int, slots: int) -> list[Column]:
-    """Into how many blocks each side of a row's cell is cut: enough to fit in memory and to occupy the cores."""
-    work = sizes.prod(axis=0)
-    for_cores = np.minimum(np.sqrt(2 * slots * work / max(work.sum(), 1)), sizes / MIN_BLOCK_ROWS)
-    counts = np.ceil(np.maximum(for_cores, sizes * 4 * width / BLOCK_BYTES)).clip(min=1).astype(int)
-    return [F.expr(f"array({', '.join(map(str, side))})")[F.col("_cell")] for side in counts]
-
-
-def _search(
-    queries: DataFrame, training: DataFrame, sizes: np.ndarray, k: int, width: int, other_folds_only: bool
-) -> DataFrame:
-    """Search each query row in the training rows of its ``_cell``, and keep the best of all its tiles."""
-    ship_library(queries.sparkSession)
-    carried = [name for name in queries.columns if name not in ("features", "_cell")]
-    query_blocks, training_blocks = _block_counts(sizes, width, task_slots(queries.sparkSession))
-
-    def own(key: str, blocks: Column) -> Column:
-        return F.pmod(F.xxhash64(key), blocks).cast("int")
-
-    def every(blocks: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-    def search_tile(asked: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("neighbour_id")
-        query, neighbour, squared = (np.zeros(0, kind) for kind in (int, int, float))
-        if len(asked) and len(known):
-            folds = [asked["fold"].to_numpy(), known["_fold"].to_numpy()] if other_folds_only else None
-            steps = _nearest(to_matrix(asked["features"]), to_matrix(known["_features"]), k, folds)
-            query, neighbour, squared = map(np.concatenate, zip(*steps))
-        matches = known.select(["neighbour_id", "neighbour_label"]).take(neighbour)
-        return pa.table([*asked.select(carried).take(query), *matches, squared], names=names)
-
-    # New names keep Spark from confusing the two sides when both come from one table.
-    renamed = ["sample_id neighbour_id", "label neighbour_label", "features _features"]
-    training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if other_folds_only else []))
-    schema = StructType([*(queries.schema[name] for name in carried), *training.schema[:2]]).add("_squared", "double")
-    names, tile = schema.names, ["_cell", "_query_block", "_training_block"]
-    asking = queries.withColumns({tile[1]: own("sample_id", query_blocks), tile[2]: every(training_blocks)})
-    knowing = training.withColumns({tile[1]: every(query_blocks), tile[2]: own("neighbour_id", training_blocks)})
-    found = asking.groupBy(*tile).cogroup(knowing.groupBy(*tile)).applyInArrow(search_tile, schema)
-
-    place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
-    best = found.withColumns({"neighbour_no": place, "distance": F.sqrt("_squared")}).where(F.col("neighbour_no") <= k)
-    return best.select(*carried, "neighbour_no", "neighbour_id", "neighbour_label", "distance")
-
-
-def _nearest(
-    queries: np.ndarray, training: np.ndarray, k: int, folds: list[np.ndarray] | None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of query, neighbour and squared distance.
-
-    A fast matrix product gives distances with a known error. Whatever that leaves in doubt is measured directly
-    in double precision, so the result is exact and does not depend on how the samples were cut into tiles.
-    """
-    largest = max(queries.max(), -queries.min(), training.max(), -training.min())
-    kind = np.float32 if 1e-10 < largest < 1e15 else np.float64
-    scaled, norms = -2 * training.astype(kind), squared_norms(training.astype(kind, copy=False))
-    error, last = 2 * (queries.shape[1] + 4) * np.finfo(kind).eps, min(k, len(training)) - 1
-
-    for rows in slices(len(queries), max(_VALUES_PER_STEP // len(training), 128)):
-        part = queries[rows].astype(kind, copy=False)
-        rough = part @ scaled.T
-        rough += norms
-        if folds:
-            np.putmask(rough, folds[0][rows, None] == folds[1], np.inf)
-        limit = np.partition(rough, last, axis=1)[:, last] if last else rough.min(axis=1)
-        limit = np.minimum(limit + error * (5 * squared_norms(part) + 2 * np.abs(limit)) + 1e-30, np.finfo(kind).max)
-        query, neighbour = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(training))
-
-        squared = np.empty(len(query))
-        for pairs in slices(len(query), _VALUES_PER_STEP // queries.shape[1]):
-            gaps = queries[rows][query[pairs]].astype(float) - training[neighbour[pairs]]
-            squared[pairs] = np.square(gaps).sum(axis=1)
-        order = np.lexsort((neighbour, squared, query))
-        order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        yield query[order] + rows.start, neighbour[order], squared[order]

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featureworks.functions.columns import is_finite
 from featureworks.operators import regression_scores
 from featureworks.operators.splits import TEST, side
-from featureworks.operators.versions import drop_redeliveries
+from featureworks.plans.logs import counted_estimates
 from featureworks.plans.pricing import PRICE
 from featureworks.sources.tables import read_table
 
@@ -43,6 +41,4 @@ def predicted_vs_actual_density(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _counted(spark: SparkSession, tables: str) -> DataFrame:
-    """Each estimate once, if it is finite and its true price is known."""
-    log = read_table(spark, tables, "price_estimates").where(F.isnotnull(PRICE) & is_finite(F.col("estimate")))
-    return drop_redeliveries(log.select("estimate_id", "model_tag", "split_name", "estimate", PRICE), "estimate_id")
+    return counted_estimates(read_table(spark, tables, "price_estimates"), "split_name")

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featureworks.cluster import checkpoint, concurrently, spread
+from featureworks.cluster import spread
 from featureworks.functions.gradients import DescriptorSettings
 from featureworks.operators import images
-from featureworks.operators.class_scores import SCORES, all_scores
-from featureworks.operators.neighbours import nearest_neighbours
-from featureworks.operators.splits import TEST, TRAIN, holdout_split, side
+from featureworks.plans.leaf_disease import compare_treatments
 from featureworks.sources.tables import read_table
 
 _TREATMENTS = {"removed": DescriptorSettings(), "kept": DescriptorSettings(remove_background=False)}
@@ -66,18 +61,7 @@ def foreground_by_class(spark: SparkSession, tables: str) -> DataFrame:
 
 def background_removal_effect(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest-neighbour scores on the same held-out images, with the background removed and kept."""
-    split = holdout_split(_sound(spark, tables, "label").where(F.isnotnull("label")), "image_id")
-
-    def score(treatment: str, settings: DescriptorSettings) -> DataFrame:
-        described = images.describe(split.withColumnRenamed("image_id", "sample_id"), settings)
-        samples = checkpoint(described.select("sample_id", "label", "features", "split_name"))
-        training = side(samples, TRAIN)
-        nearest = nearest_neighbours(side(samples, TEST), training, 1, settings.n_features)
-        answers = nearest.withColumns({"treatment": F.lit(treatment), "prediction": F.col("neighbour_label")})
-        n_train = F.lit(training.count()).cast("bigint").alias("n_train")
-        return all_scores(answers, ["treatment"]).select("treatment", n_train, F.col("n").alias("n_test"), *SCORES)
-
-    return DataFrame.union(*concurrently(spark, [functools.partial(score, *named) for named in _TREATMENTS.items()]))
+    return compare_treatments(_sound(spark, tables, "label"), _TREATMENTS)
 
 
 def _sound(spark: SparkSession, tables: str, *extra: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators import class_scores, tuning
-from featureworks.operators.versions import drop_redeliveries
+from featureworks.plans.logs import counted_answers
 from featureworks.sources.tables import read_table
 
 _CANDIDATE = ("run_id", "candidate_no")
@@ -50,7 +50,4 @@ def cv_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, tables: str) -> DataFrame:
-    """Each verdict once, if both it and the true class are known."""
-    log = read_table(spark, tables, "leaf_verdicts").where(F.isnotnull("label") & F.isnotnull("verdict"))
-    answers = log.select("verdict_id", *_CANDIDATE, "fold", "label", F.col("verdict").alias("prediction"))
-    return drop_redeliveries(answers, "verdict_id")
+    return counted_answers(read_table(spark, tables, "leaf_verdicts"))

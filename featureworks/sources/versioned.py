@@ -86,7 +86,7 @@ class VersionedTable:
             return self._scan(writes)
         changes = self._scan(writes[1:], keep_version=True)
         if len(writes) > 2:
-            changes = newest(changes, self.key, ["version"])
+            changes = newest(changes.withColumn("version", F.col("version").cast("bigint")), self.key, ["version"])
         unchanged = null_safe_join(self._scan(writes[:1]), changes.select(*self.key), self.key, "left_anti")
         return unchanged.unionByName(changes.drop("version"))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import is_finite
 from featureworks.operators.profile import null_profile
 from featureworks.operators.regression_scores import regression_errors
 from featureworks.operators.splits import TEST, side
 from featureworks.operators.versions import drop_redeliveries, newest
 from featureworks.plans.adverts import EXPORT_SCHEMA, VERSION_ORDER, export_table
+from featureworks.plans.logs import counted_estimates
 from featureworks.plans.pricing import CATEGORIES, NUMBERS, PRICE, PriceModel
 from featureworks.sources import csv
 from featureworks.sources.versioned import VersionedTable
@@ -54,8 +54,7 @@ def price_scorer(arrivals: DataFrame, listings: DataFrame, output: str) -> Strea
 
 def error_monitor(estimates: DataFrame, output: str) -> StreamJob:
     """Keep each valuation model's test errors per day. A late estimate still counts towards its own day."""
-    counted = side(estimates, TEST).where(F.isnotnull(PRICE) & is_finite(F.col("estimate")))
-    dated = counted.select("estimate_id", "model_tag", F.to_date("scored_at").alias("scored_day"), PRICE, "estimate")
+    counted = counted_estimates(side(estimates, TEST), F.to_date("scored_at").alias("scored_day"))
     day = ["model_tag", "scored_day"]
-    errors = regression_errors(drop_redeliveries(dated, "estimate_id"), PRICE, "estimate", day)
+    errors = regression_errors(counted, PRICE, "estimate", day)
     return StreamJob(errors, VersionedTable(estimates.sparkSession, output, errors.schema, day), "update")

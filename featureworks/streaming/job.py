@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featureworks.cluster import checkpoint
+from featureworks.cluster import checkpoint, is_single_machine, task_slots
 from featureworks.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 100

@@ -11,6 +11,7 @@ from featureworks.models.selection import Experiment
 from featureworks.models.store import has_classifier, load_classifier, save_classifier
 from featureworks.operators.tuning import summarise_runs
 from featureworks.operators.versions import drop_redeliveries
+from featureworks.plans.logs import counted_answers
 from featureworks.plans.photo_features import DESCRIPTION, describe_files
 from featureworks.sources.versioned import VersionedTable
 from featureworks.streaming.job import StreamJob
@@ -53,9 +54,7 @@ def search_tracker(verdicts: DataFrame, runs: DataFrame, output: str) -> StreamJ
 
     The stream maintains confusion counts per fold; the scores, which do not add up, are derived from these.
     """
-    cell = ["run_id", "candidate_no", "fold", "label", "prediction"]
-    answers = verdicts.withColumnRenamed("verdict", "prediction").dropna(subset=["label", "prediction"])
-    counts = drop_redeliveries(answers, "verdict_id").groupBy(*cell)
+    counts = counted_answers(verdicts, "scored_at").groupBy("run_id", "candidate_no", "fold", "label", "prediction")
     counts = counts.agg(F.count("*").alias("n"), F.max("scored_at").alias("scored_at"))
 
     def leaders(cells: DataFrame) -> DataFrame:

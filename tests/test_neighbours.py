@@ -36,9 +36,19 @@ def test_exact_over_many_tiles_with_a_third_of_the_samples_equal(spark, monkeypa
     samples = frame(spark, vectors)
     result = neighbours.nearest_neighbours(samples, samples, 4, 7, other_folds_only)
     assert not any(word in plan_of(result) for word in ("Broadcast", "Cartesian"))
+    assert plan_of(result).count("Exchange") == 3
     assert_same_rows(found(result), every_pair(vectors, vectors, 4, other_folds_only))
 
 
+def test_a_few_queries_search_a_large_table_where_it_lies(spark, monkeypatch, configure):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 400)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "6")
+    training = np.random.default_rng(0).integers(3, size=(300, 5)).astype(np.float32)
+    result = neighbours.nearest_neighbours(frame(spark, training[:20]), frame(spark, training), 3, 5, True)
+    assert plan_of(result).count("Exchange") == 1
+    assert_same_rows(found(result), every_pair(training[:20], training, 3, True))
+
+
 @pytest.mark.parametrize("search", [neighbours.nearest_neighbours, neighbours.approximate_neighbours])
 @pytest.mark.parametrize(("n_queries", "n_training"), [(0, 5), (5, 0), (9, 2), (9, 9)])
 def test_few_samples_at_equal_distances(spark, search, n_queries, n_training):
