@@ -1,4 +1,4 @@
-"""The image steps written out pixel by pixel from their definitions, and a plain PNG writer and reader."""
+"""The image steps written out directly from their definitions, and a plain PNG writer and reader."""
 
 import math
 import struct
@@ -60,14 +60,11 @@ def without_background(image):
 
 
 def hog(image):
-    padded = np.pad(image.astype(int), [(1, 1), (1, 1), (0, 0)], "reflect").tolist()
-    votes = np.zeros((64, 64, 9))
-    for y, x in product(range(64), repeat=2):
-        above, here, below = (line[x : x + 3] for line in padded[y : y + 3])
-        steps = [(here[2][c] - here[0][c], below[1][c] - above[1][c]) for c in range(3)]
-        dx, dy = max(steps, key=lambda step: step[0] ** 2 + step[1] ** 2)
-        gaps = [abs(math.degrees(math.atan2(dy, dx)) % 180 - centre) for centre in range(10, 180, 20)]
-        votes[y, x] = [math.hypot(dx, dy) * max(0, 1 - min(gap, 180 - gap) / 20) for gap in gaps]
+    padded = np.pad(image.astype(int), [(1, 1), (1, 1), (0, 0)], "reflect")
+    steps = padded[1:-1, 2:] - padded[1:-1, :-2] + 1j * (padded[2:, 1:-1] - padded[:-2, 1:-1])
+    strongest = np.take_along_axis(steps, (steps.real**2 + steps.imag**2).argmax(axis=2, keepdims=True), axis=2)
+    gaps = np.abs(np.angle(strongest, deg=True) % 180 - np.arange(10, 180, 20))
+    votes = np.abs(strongest) * np.maximum(0, 1 - np.minimum(gaps, 180 - gaps) / 20)
 
     along = [[math.exp(-((u - 8) ** 2) / 32) * max(0, 1 - abs(u - 3.5 - 8 * c) / 8) for u in range(16)] for c in (0, 1)]
     weights = np.array([np.outer(down, across).ravel() for down, across in product(along, repeat=2)])

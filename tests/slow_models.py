@@ -41,13 +41,13 @@ def elastic_net(features, prices, penalty=0.3, mix=0.8):
     if np.ptp(prices) > 0:
         standard = (features - features.mean(axis=0))[:, varies] / features.std(axis=0)[varies]
         gram = standard.T @ standard / len(prices) + penalty * (1 - mix) / prices.std() * np.eye(varies.sum())
-        pull, best = standard.T @ (prices - prices.mean()) / len(prices), 0
-        for signs in map(np.array, itertools.product((-1, 0, 1), repeat=len(pull))):
-            on, trial = signs != 0, np.zeros(len(pull))
-            trial[on] = np.linalg.lstsq(gram[np.ix_(on, on)], (pull - penalty * mix * signs)[on])[0]
-            value = trial @ gram @ trial / 2 - pull @ trial + penalty * mix * np.abs(trial).sum()
-            if (np.sign(trial) == signs).all() and value < best:
-                best, weights[varies] = value, trial / features.std(axis=0)[varies]
+        pull = standard.T @ (prices - prices.mean()) / len(prices)
+        signs = np.array(list(itertools.product((-1, 0, 1), repeat=len(pull))))
+        inverses = np.linalg.pinv(gram * np.abs(signs[:, :, None] * signs[:, None, :]), hermitian=True)
+        trials = np.einsum("pij,pj->pi", inverses, pull - penalty * mix * signs) * np.abs(signs)
+        values = (trials * (trials @ gram / 2 - pull) + penalty * mix * np.abs(trials)).sum(axis=1)
+        weights[varies] = trials[np.where((np.sign(trials) == signs).all(axis=1), values, np.inf).argmin()]
+        weights[varies] /= features.std(axis=0)[varies]
     return weights, prices.mean() - weights @ features.mean(axis=0)
 
 

@@ -1,4 +1,4 @@
-"""The image operators against pixel-by-pixel versions of their definitions."""
+"""The image operators against direct versions of their definitions."""
 
 import numpy as np
 import pytest
