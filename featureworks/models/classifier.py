@@ -25,6 +25,7 @@ type Candidates = Mapping[int, Settings]
 
 BATCH_BYTES = 128 << 20
 
+_PROBABILITY_DECIMALS = 10
 _COUNTS = pa.schema(
     {"candidate_no": pa.int32(), "fold": pa.int32(), "label": pa.string(), "prediction": pa.string(), "n": pa.int64()}
 )
@@ -89,7 +90,9 @@ class RuleClassifier(Classifier):
                     scores[usable] = rule.value.scores(to_matrix(batch["features"].filter(usable)))
                 prediction = pa.array(classes).take(pa.array(scores.argmax(axis=1), mask=~usable))
                 carried = batch.drop_columns(["features", "_usable"]).append_column("prediction", prediction)
-                yield carried.append_column("probability", pa.array(scores.max(axis=1), mask=~usable))
+                # The last digits of a matrix product depend on a row's place in the batch.
+                probability = scores.max(axis=1).round(_PROBABILITY_DECIMALS).clip(1 / len(classes), 1)
+                yield carried.append_column("probability", pa.array(probability, mask=~usable))
 
         typed = samples.withColumn("features", F.col("features").cast("array<float>"))
         flagged = typed.withColumn("_usable", has_features(self.width))
@@ -182,8 +185,8 @@ class RuleFamily(Family):
             aliases.setdefault(tuple(self.canonical(settings).items()), []).append(number)
         plan = list(itertools.product(aliases, training.folds))
         rules = self.train(training, [Fit(dict(settings), fold) for settings, fold in plan])
-        judges = [(aliases[settings], fold, rule) for (settings, fold), rule in zip(plan, rules)]
-        shared, classes = training.spark.sparkContext.broadcast(judges), training.classes
+        scorers = [(aliases[settings], fold, rule) for (settings, fold), rule in zip(plan, rules)]
+        shared, classes = training.spark.sparkContext.broadcast(scorers), training.classes
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -203,8 +203,11 @@ class Shards:
 
 @functools.cache
 def _settle_worker() -> None:
-    """Exempt the imported libraries from the garbage collection after every task, which can outlast a short pass."""
+    """Prepare a Python worker, once, for many short passes."""
+    # Spark collects garbage after every task, and walking the imported libraries can outlast the pass itself.
     gc.freeze()
+    # Once it has freed a block this large, the C allocator reuses smaller ones instead of returning them to the system.
+    np.empty(30 << 20, np.uint8)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -4,6 +4,7 @@ Spark's own CSV source repairs bad quoting, drops lines of blanks and accepts nu
 must quarantine such lines with their raw text therefore reads plain lines first and parses them afterwards.
 
 A location is a folder of CSV files, or a Parquet table of small files packed as ``(file_name, content)``.
+As everywhere in Spark, a file whose name starts with ``_`` or ``.`` is taken to be still in the making, and skipped.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _NUMBERS = {
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
 }
-_DIALECT = {"escape": '"'}
+_DIALECT = {"escape": '"', "lineSep": "\n"}
 _MIN_BYTES_PER_TASK = 32 << 20
 
 
@@ -62,7 +63,7 @@ def _folder_lines(text: DataFrame, tasks: int | None = None) -> DataFrame:
     lines = text.where(~value.isin("", "\r")).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("first_block_of"),
     )
     lines = lines.coalesce(tasks) if tasks else lines
     return lines.mapInArrow(_mark_headers, "file_name string, line string, is_header boolean")
@@ -70,11 +71,11 @@ def _folder_lines(text: DataFrame, tasks: int | None = None) -> DataFrame:
 
 def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Flag the line that opens each file's first block. Scan order gives this without a shuffle."""
-    previous = pa.array([""])
+    previous = pa.nulls(1, pa.int64())
     for batch in batches:
-        opened = pc.if_else(batch["in_first_block"], batch["file_name"], "")
-        shifted = pa.concat_arrays([previous.cast(opened.type), opened])
-        is_header = pc.and_(batch["in_first_block"], pc.not_equal(opened, shifted[:-1]))
+        file = batch["first_block_of"]
+        shifted = pa.concat_arrays([previous, file])
+        is_header = pc.and_(file.is_valid(), pc.not_equal(file, shifted[:-1]).fill_null(True))
         previous = shifted[-1:]
         yield batch.select(["file_name", "line"]).append_column("is_header", is_header)
 

@@ -105,6 +105,14 @@ def test_descriptors(spark, folder, described):
         np.testing.assert_allclose(row["features"], features["removed"], rtol=0, atol=1e-6)
 
 
+def test_separate_steps_equal_the_fused_one(spark, folder):
+    sound = images.sound_images(spark.read.parquet(f"{folder}/leaf_rasters.parquet"))
+    cleared = images.remove_background(images.resize(sound)).drop("kept_pixels")
+    stepwise = images.describe(cleared, DescriptorSettings(remove_background=False))
+    for row, fused in paired(stepwise, by_key(images.describe(sound), "image_id")):
+        assert row["features"] == fused["features"]
+
+
 def test_other_descriptor_settings():
     chosen = DescriptorSettings(size=48, window=24, block=12, stride=6, cell=4, bins=6)
     image = np.random.default_rng(0).integers(256, size=(48, 48, 3), dtype=np.uint8)

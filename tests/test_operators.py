@@ -1,6 +1,7 @@
 """The building blocks, with special attention to the paths that only large tables take."""
 
 import itertools
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,5 +122,12 @@ def test_relational_reports_need_neither_python_nor_products(spark, tables, repo
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        cluster.shared_folder(session)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert cluster.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))

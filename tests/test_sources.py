@@ -58,6 +58,13 @@ def test_types_are_inferred_from_all_files(spark, csv_folder):
     assert_same_rows(typed.collect(), rows)
 
 
+def test_files_of_one_name_in_several_folders_each_lose_their_header(spark, tmp_path):
+    for day in range(20):
+        (tmp_path / str(day)).mkdir()
+        (tmp_path / str(day) / "export.csv").write_text(f"day\n{day}\n")
+    assert sorted(row.day for row in exports.car_csv_scan(spark, f"{tmp_path}/*").collect()) == list(range(20))
+
+
 def test_a_very_long_field_is_read_whole(spark, csv_folder):
     text = 'talk, "more" ' * 50_000
     folder = csv_folder({"long.csv": 'header\n1,"' + text.replace('"', '""') + '",,,,,,,'})
