@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import io
 import tempfile
@@ -9,7 +10,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -98,6 +99,19 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(write_archive(spark, modules, "zip"))
 
 
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session has not chosen itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

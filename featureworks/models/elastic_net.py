@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.cluster import ship_library
+from featureworks.cluster import checkpoint, default_settings, ship_library
 from featureworks.functions.matrices import to_lists, to_matrix
 from featureworks.operators.regression_scores import regression_errors
 from featureworks.sources.tables import small_table
 
 _TOLERANCE = 1e-11
 _MINIMUM_RIDGE = 1e-13
+# Each covariance keeps four running values, and beyond 100 of them Spark would leave its generated code.
+_WIDE_AGGREGATE = {"spark.sql.codegen.maxFields": "300"}
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class Moments(NamedTuple):
 
 
 def moments(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Everything a fit needs to know about each non-empty group. The columns must be free of nulls."""
+    """Compute all that a fit needs to know about each non-empty group. The columns must be free of nulls."""
     variables = [F.col(name).cast("double") for name in (*features, label)]
     pairs = [F.covar_pop(first, second) for place, first in enumerate(variables) for second in variables[place:]]
     summary = rows.groupBy(*by).agg(
@@ -96,7 +98,8 @@ def moments(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[s
         F.array(*map(F.max, variables)).alias("greatest"),
         F.array(*pairs).alias("covariance"),
     )
-    return summary.where(F.col("n") > 0)
+    with default_settings(rows.sparkSession, _WIDE_AGGREGATE):
+        return checkpoint(summary.where(F.col("n") > 0))
 
 
 def fit(rows: DataFrame, features: Sequence[str], label: str, net: ElasticNet = ElasticNet()) -> LinearModel | None:

@@ -98,6 +98,8 @@ class VersionedTable:
         return rows.drop("write") if keep_version else rows.drop("write", "version")
 
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
+        if {"version", "write"} & set(rows.columns):
+            raise ValueError("The column names 'version' and 'write' are taken by the table's folders.")
         folder = f"{self.location}/version={version}/write={'full' if is_full else 'delta'}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.row_bytes >= _WIDE_ROW_BYTES:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import contextlib
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featureworks.cluster import checkpoint, is_single_machine, task_slots
+from featureworks.cluster import checkpoint, default_settings, is_single_machine, task_slots
+from featureworks.sources import filesystem
 from featureworks.sources.versioned import VersionedTable
 
 COMPACT_EVERY = 100
@@ -40,10 +40,14 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``'1 minute'``, or without one until all that has arrived is processed."""
+        spark, progress = self.rows.sparkSession, f"{self.table.location}/_progress"
+        if self.table.exists() and not filesystem.is_folder(spark, progress):
+            raise ValueError(f"{self.table.location} holds versions that this stream would take for its own batches.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._write)
-        with _state_settings(self.rows.sparkSession):
-            return writer.option("checkpointLocation", f"{self.table.location}/_progress").start()
+        # A stream copies the session's settings as it starts, so they are changed only for that moment.
+        with _settings_lock, default_settings(spark, _state_settings(spark)):
+            return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
@@ -60,19 +64,8 @@ class StreamJob:
             self.table.compact()
 
 
-@contextlib.contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are changed only for that moment."""
-    settings = dict(_STATE_SETTINGS)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     if is_single_machine(spark):
         # A stream keeps one state store per partition for life, and this machine will not grow.
-        settings["spark.sql.shuffle.partitions"] = str(task_slots(spark))
-    with _settings_lock:
-        missing = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(spark))}
+    return _STATE_SETTINGS

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from featureworks.plans.adverts import load_exports
 from featureworks.sources.tables import read_table, stream_table, table_location
 from featureworks.sources.versioned import VersionedTable
 from featureworks.streaming import adverts, job, leaves
@@ -77,6 +78,13 @@ def test_each_export_is_loaded_once_however_old_it_is(spark, tmp_path, monkeypat
     assert_same_rows(lines.groupBy("file_name", "status").count().collect(), expected)
 
 
+def test_a_stream_refuses_a_table_that_another_job_wrote(spark, tiny_tables, tmp_path):
+    source = table_location(tiny_tables, "car_csv_files")
+    load_exports(spark, source, str(tmp_path))
+    with pytest.raises(ValueError, match="its own batches"):
+        adverts.export_loader(spark, source, str(tmp_path)).start()
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tiny_tables, tmp_path):
     estimates = stream_table(spark, table_location(tiny_tables, "price_estimates"))
     query = adverts.error_monitor(estimates, str(tmp_path)).start()
