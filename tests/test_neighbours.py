@@ -57,6 +57,16 @@ def test_few_samples_at_equal_distances(spark, search, n_queries, n_training):
     assert_same_rows(found(result), every_pair(queries, training, 4))
 
 
+def test_approximate_search_adapts_to_shapeless_data_with_a_third_of_it_copies(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 40)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    queries, training = vectors[:900], vectors[900:]
+    limit = {query: distance for query, _, _, distance in every_pair(queries, training, 4)}
+    rows = found(neighbours.approximate_neighbours(frame(spark, queries), frame(spark, training), 4, 40))
+    assert len(rows) == 4 * len(queries)
+    assert np.mean([row.distance <= limit[row.sample_id] for row in rows]) >= 0.9
+
+
 @pytest.mark.parametrize("size", ["tables", "large_tables"])
 def test_approximate_search_finds_most_true_neighbours(spark, request, size):
     tables = request.getfixturevalue(size)
