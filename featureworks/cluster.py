@@ -21,6 +21,7 @@ from featureworks.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _setup_lock = threading.RLock()
 
 
@@ -74,9 +75,22 @@ def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    Spark is asked to release the shuffle files that led to it at once, since nothing will read them again.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with default_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        return frame.checkpoint()
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, so that later reads fetch only the columns they need."""
+    spark = frame.sparkSession
+    location = f"{scratch_folder(spark, purpose)}/rows"
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(filesystem.escape_glob(location))
 
 
 def write_archive(spark: SparkSession, members: Mapping[str, bytes], extension: str) -> str:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from featureworks.cluster import checkpoint
 from featureworks.functions.columns import all_of
@@ -42,10 +43,16 @@ class Measured:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Compute a table of scalar columns once, and weigh it."""
+    """Compute a table once, and weigh it. Its columns are scalars, or arrays whose elements have a fixed width."""
     stored = checkpoint(frame)
-    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(16 * len(frame.columns)).cast("bigint"))
+    row_bytes = F.lit(16 * len(frame.columns)).cast("bigint")
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            width = 16 + 8 * len(element) if isinstance(element, StructType) else 8
+            row_bytes += F.zeroifnull(F.array_size(field.name)).cast("bigint") * width
     return Measured(stored, stored.agg(F.sum(row_bytes)).first()[0] or 0)
 
 
@@ -56,15 +63,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(facts: DataFrame, table: Measured, on: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: Measured,
+    on: Sequence[str],
+    keys_like: DataFrame | None = None,
+    counted_in: str | None = None,
+) -> DataFrame:
     """Left-join ``table`` to ``facts``: by broadcast while it is small, and by a salted shuffle beyond that.
 
-    ``keys_like`` is a cheaper DataFrame with the same keys as ``facts``, in which to look for the hot ones.
+    ``keys_like`` is a cheaper DataFrame with the same keys as ``facts``, in which to look for the hot ones. If the
+    table itself knows how many facts each key has, ``counted_in`` names that column and spares the search.
     """
     if table.is_small:
         return null_safe_join(facts, F.broadcast(table.frame), on, "left")
-    hot = hot_keys(facts if keys_like is None else keys_like, on, ROWS_PER_SALT)
-    return salted_join(facts, table.frame, hot, spread_by=F.struct(*facts.columns))
+    if counted_in:
+        hot = _hottest(table.frame.select(*on, F.col(counted_in).alias("_n")), on, ROWS_PER_SALT)
+    else:
+        hot = hot_keys(facts if keys_like is None else keys_like, on, ROWS_PER_SALT)
+    return salted_join(facts, table.frame, hot, spread_by=F.to_json(F.struct(*facts.columns)))
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
@@ -73,15 +90,19 @@ def hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFra
     There are at most ``MAX_HOT_KEYS`` of them, so they can be broadcast. No key beyond these can hold more than
     that fraction of the rows, and it is joined whole.
     """
-    sizes = facts.groupBy(*on).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_salt)
-    salts = F.least(F.ceil(F.col("_n") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
-    return checkpoint(sizes.orderBy(F.desc("_n"), *on).limit(MAX_HOT_KEYS).select(*on, salts))
+    return _hottest(facts.groupBy(*on).agg(F.count("*").alias("_n")), on, rows_per_salt)
+
+
+def _hottest(sizes: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    hot = sizes.where(F.col("_n") > rows_per_salt).orderBy(F.desc("_n"), *on).limit(MAX_HOT_KEYS)
+    return checkpoint(hot.select(*on, F.least(F.ceil(F.col("_n") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")))
 
 
 def salted_join(facts: DataFrame, table: DataFrame, hot: DataFrame, spread_by: Column) -> DataFrame:
     """Left-join two large tables on the key columns of :func:`hot_keys`, replicating only the rows of hot keys."""
     on, hot, pieces = hot.columns[:-1], F.broadcast(hot), F.coalesce("_salts", F.lit(1))
-    facts = null_safe_join(facts, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+    salt = F.when(pieces > 1, F.pmod(F.xxhash64(spread_by), pieces)).otherwise(0)
+    facts = null_safe_join(facts, hot, on, "left").withColumn("_salt", salt)
     table = null_safe_join(table, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     # Spark would decide on a broadcast by the compressed size of the files, which says little about pixels.
     table = table.drop("_salts").hint("merge")
