@@ -37,8 +37,8 @@ def remove_repeated_passages(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS
 
     Adds ``n_repeated_words``, the words in such runs shared with any other document, first occurrences included;
     ``n_removed_words``; and ``removed_spans``, the code point ranges of the original text that are gone. With the
-    defaults, every shared passage of over 50 words is found, though up to a chunk or two at either end may stay.
-    Repeats within one document are left alone.
+    defaults, every shared passage of over 50 words is found. Its ends are blurred: up to a chunk or two may stay, and an
+    adjoining word that happens to be a chunk elsewhere goes with it. Repeats within one document are left alone.
 
     Null, blank and short texts come back unchanged, and so do rows without a ``doc_id``. Rows that share a
     ``doc_id`` are reduced to the one with the greatest text. An empty table gives an empty result.

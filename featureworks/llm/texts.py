@@ -48,7 +48,7 @@ class Texts:
     def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all bytes in each range."""
         lengths = ends - starts
-        hashes = scramble(self.leading_bytes(starts, lengths) + lengths.view(np.uint64) * GOLDEN_RATIO)
+        hashes = scramble(self.leading_bytes(starts, lengths) + (lengths + 1).view(np.uint64) * GOLDEN_RATIO)
         long = np.flatnonzero(lengths > 8)
         if len(long):
             bounds = bounds_of((lengths[long] - 1) >> 3)
