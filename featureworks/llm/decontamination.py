@@ -7,7 +7,6 @@ of that join. Each hit carries the words around it, so it is verified without go
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -91,14 +90,14 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
     seeds = texts.mapInArrow(
         lambda batches: _seeds(batches, rule, _DOCUMENT_FILLER, wanted.value), f"doc_id bigint, text_hash bigint, {_SEEDS}"
     )
-    hits = lookup(seeds, items, ["seed"]).withColumn("agreeing", _agreeing(rule))
-    hits = hits.withColumn("verified", _verified(rule)).where("verified > 0")
+    hits = lookup(seeds, items, ["seed"]).withColumn("agreeing", _agreeing(rule)).withColumn("verified", _verified(rule))
 
-    verified, origin = F.col("verified"), F.col("position") - rule.flank
+    verified = F.col("verified")
+    origin = F.when(verified > 0, F.col("position") - rule.flank)
     first = F.min(origin + F.bit_count(verified.bitwiseAND(-verified) - 1))
     end = F.max(origin + F.length(F.bin(verified)))
     aligned = hits.groupBy("doc_id", "text_hash", "item_id", F.col("position") - F.col("item_position"))
-    aligned = aligned.agg(first.alias("first_word"), (end - first).alias("n_words"))
+    aligned = aligned.agg(first.alias("first_word"), (end - first).alias("n_words")).where("n_words > 0")
     overlaps = F.sort_array(F.collect_set(F.struct("item_id", "first_word", "n_words")))
     return aligned.groupBy("doc_id", "text_hash").agg(overlaps.alias("overlaps"))
 
@@ -144,11 +143,10 @@ def _seeds(
 def _agreeing(rule: OverlapRule) -> Column:
     """A bit for each place of the context at which document and item have the same word."""
     places = range(rule.flank + rule.window)
-    return sum(F.when(F.col("context")[at] == F.col("item_context")[at], 1 << at).otherwise(0) for at in places).cast("bigint")
+    return F.expr(" | ".join(f"if(context[{place}] = item_context[{place}], {1 << place}L, 0L)" for place in places))
 
 
 def _verified(rule: OverlapRule) -> Column:
     """Those agreeing bits that lie in a window with enough of them."""
-    windows = (F.col("agreeing").bitwiseAND((1 << rule.window) - 1 << shift) for shift in range(rule.flank + 1))
-    passed = (F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows)
-    return functools.reduce(lambda one, other: one.bitwiseOR(other), passed)
+    windows = (f"agreeing & {(1 << rule.window) - 1 << shift}L" for shift in range(rule.flank + 1))
+    return F.expr(" | ".join(f"if(bit_count({window}) >= needed, {window}, 0L)" for window in windows))
