@@ -37,6 +37,10 @@ class Measured:
         """The rows of a table that is small enough to be written into a plan as literals."""
         return self.frame.collect() if self.is_small and self.n_bytes <= TINY_TABLE_BYTES else None
 
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
     def reshaped(self, frame: DataFrame) -> Measured:
         """Carry the size over to a projection or subset of the table."""
         return Measured(frame, self.n_bytes)
