@@ -78,10 +78,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, shingle
     Of rows that share a ``doc_id`` one stays at most. Rows without a ``doc_id`` and texts without words all stay.
     """
     classes = jaccard_join(docs, threshold, shingle_words, count_links=False)
-    dropped = measure(classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
-    ids = F.broadcast(dropped.frame) if dropped.is_small else dropped.frame
-    docs = one_row_per_id(docs)
-    return docs.join(ids, "doc_id", "left_anti").select(*(docs[place] for place in range(len(docs.columns))))
+    dropped = classes.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("dropped_id"))
+    docs, dropped = one_row_per_id(docs), measure(dropped).for_join()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def _distinct_sets(candidates: DataFrame) -> DataFrame:
