@@ -44,7 +44,7 @@ class BoostedTrees:
         random = np.random.default_rng(settings.seed)
         for _ in range(settings.n_trees):
             offered = random.permutation(width)[: max(1, round(width * settings.feature_share))]
-            chances = _logistic(margins)
+            chances = logistic(margins)
             features, cuts, leaves, reached = _grow(bins[offered], labels - chances, chances * (1 - chances), settings)
             margins += leaves[reached]
             trees.append((offered[features], edges[offered[features], cuts], leaves))
@@ -57,10 +57,11 @@ class BoostedTrees:
         for _ in range(n_inner.bit_length()):
             values = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
             nodes = 2 * nodes + 1 + (values > self.thresholds[trees, nodes])
-        return _logistic(self.base + self.leaves[trees, nodes - n_inner].sum(axis=1))
+        return logistic(self.base + self.leaves[trees, nodes - n_inner].sum(axis=1))
 
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The chances that log-odds stand for, without overflow."""
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 

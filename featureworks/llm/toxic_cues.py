@@ -1,6 +1,6 @@
 """Turn labels of whole documents into labels of tokens.
 
-A *cue* is a word or stem that occurs almost only in toxic documents, and in too many for that to be chance. Its
+A *cue* is a word or stem that occurs mostly in toxic documents, and in too many for that to be chance. Its
 occurrences in toxic documents are marked. Those in clean documents are not, and teach the tagger its limits.
 """
 
@@ -20,7 +20,7 @@ from featureworks.llm.texts import Words, pieces
 from featureworks.llm.toxicity import MAX_FEATURES, SPANS, Vocabulary, spans_of, token_features
 
 MAX_TRAINING_ROWS = 10_000
-MIN_CUE_PRECISION = 0.8
+MIN_CUE_PRECISION = 0.5
 FALSE_CUES_ALLOWED = 0.5
 
 _N_SIGNATURES = 4

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from featureworks.cluster import ship_library
 from featureworks.llm import arrays
 from featureworks.llm.bloom import BloomFilter
+from featureworks.llm.boosting import logistic
 from featureworks.llm.crf import ChainField, Chains
 from featureworks.llm.documents import text_function, with_fields
 from featureworks.llm.texts import Words, pieces
@@ -31,6 +33,9 @@ BACKGROUND = 0.01
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _TOXIC_SEQUENCE_BOOST = 10
+_SEVERITY_PENALTY = 0.3
+_NEWTON_STEPS = 25
+_EVIDENCE = "log_toxic double, log_tokens double, is_toxic boolean, weight bigint"
 _SEQUENCES = "n_tokens bigint, tags bigint, cells array<bigint>"
 
 
@@ -69,12 +74,31 @@ class Vocabulary:
         return Chains(words.bounds, tokens[likely[features >= 0]], features[features >= 0])
 
 
+class _Evidence(NamedTuple):
+    """Per text: the chance that any token is toxic, the log of how many are expected to be, and the log of all."""
+
+    any_toxic: np.ndarray
+    log_toxic: np.ndarray
+    log_tokens: np.ndarray
+
+    @classmethod
+    def of(cls, marginals: np.ndarray, bounds: np.ndarray) -> _Evidence:
+        telling = np.where(marginals < BACKGROUND, 0, marginals)
+        any_toxic = 1 - arrays.reduce_between(np.multiply, 1 - telling, bounds, 1)
+        return cls(any_toxic, np.log1p(arrays.sums_between(telling, bounds)), np.log1p(np.diff(bounds)))
+
+
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """Tags the lower-cased runs of letters and digits in a text as toxic or not."""
+    """Tags the lower-cased runs of letters and digits in a text as toxic or not.
+
+    One toxic word need not make a long document toxic. ``severity`` is a logistic model of whether it does: its
+    intercept, and its weights for the logarithms of the numbers of toxic and of all tokens.
+    """
 
     vocabulary: Vocabulary
     field: ChainField
+    severity: tuple[float, float, float]
 
     @classmethod
     def fit(
@@ -91,13 +115,17 @@ class ToxicityTagger:
         seen = marked.mapInArrow(_toxic_features, "key bigint").groupBy("key").count()
         vocabulary = Vocabulary(seen.orderBy(F.desc("count"), "key").limit(max_features).toArrow()["key"].to_numpy())
         sequences = marked.mapInArrow(lambda batches: _sequences(batches, vocabulary), _SEQUENCES)
-        return cls(vocabulary, ChainField.fit(*_sample(sequences, max_sequences), len(vocabulary.keys)))
+        field = ChainField.fit(*_sample(sequences, max_sequences), len(vocabulary.keys))
+        cells = marked.mapInArrow(lambda batches: _evidence_cells(batches, vocabulary, field), _EVIDENCE)
+        cells = cells.groupBy("log_toxic", "log_tokens", "is_toxic").agg(F.sum("weight").alias("weight"))
+        return cls(vocabulary, field, _fit_severity(np.array(sorted(cells.collect()), float).reshape(-1, 4)))
 
     def tag(self, docs: DataFrame, span_threshold: float = SPAN_THRESHOLD) -> DataFrame:
         """Add ``score`` and ``toxic_spans`` to every row, from its whole text alone.
 
-        The score is the chance that any token is toxic, taking their marginals as independent. The spans are the code
-        point ranges of the runs of tokens whose marginal reaches the threshold. A null or empty text scores 0.
+        The score is the chance that any token is toxic, times the chance that so many make the document so. The spans
+        are the code point ranges of the runs of tokens whose marginal reaches the threshold. A null or empty text
+        scores 0.
         """
         kind = f"struct<score: double, toxic_spans: {SPANS}>"
         judge = text_function(docs.sparkSession, lambda texts: self._judge(texts, span_threshold), kind)
@@ -106,9 +134,9 @@ class ToxicityTagger:
     def _judge(self, texts: pa.Array, span_threshold: float) -> pa.Array:
         words = Words.normalised(texts)
         marginals, _ = self.field.marginals(self.vocabulary.chains(words))
-        clean = arrays.reduce_between(np.multiply, np.where(marginals < BACKGROUND, 1, 1 - marginals), words.bounds, 1)
-        spans = spans_of(words, marginals >= span_threshold)
-        return arrays.to_structs({"score": np.round(1 - clean, 9), "toxic_spans": spans})
+        any_toxic, *amounts = _Evidence.of(marginals, words.bounds)
+        scores = any_toxic * logistic(self.severity[0] + np.dot(self.severity[1:], amounts))
+        return arrays.to_structs({"score": scores.round(9), "toxic_spans": spans_of(words, marginals >= span_threshold)})
 
 
 def _tagged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
@@ -146,6 +174,34 @@ def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Ite
         )
 
 
+def _evidence_cells(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, field: ChainField
+) -> Iterator[pa.RecordBatch]:
+    """Each text's place on a coarse grid of amounts, weighted by the percent chance that it has a toxic token."""
+    for words, tags in _tagged_words(batches):
+        evidence = _Evidence.of(field.marginals(vocabulary.chains(words))[0], words.bounds)
+        yield pa.record_batch(
+            {
+                "log_toxic": evidence.log_toxic.round(1),
+                "log_tokens": evidence.log_tokens.round(1),
+                "is_toxic": arrays.sums_between(tags, words.bounds) > 0,
+                "weight": (100 * evidence.any_toxic).round().astype(np.int64),
+            }
+        )
+
+
+def _fit_severity(cells: np.ndarray) -> tuple[float, float, float]:
+    """Penalised logistic regression by Newton's method."""
+    amounts, labels, weights = cells[:, :2], cells[:, 2], cells[:, 3] / 100
+    centre = weights @ amounts / max(weights.sum(), 1e-9)
+    rows, values = np.column_stack([np.ones(len(cells)), amounts - centre]), np.zeros(3)
+    for _ in range(_NEWTON_STEPS):
+        chances = logistic(rows @ values)
+        curvature = rows.T * (weights * chances * (1 - chances)) @ rows + _SEVERITY_PENALTY * np.eye(3)
+        values += np.linalg.solve(curvature, rows.T @ (weights * (labels - chances)) - _SEVERITY_PENALTY * values)
+    return float(values[0] - values[1:] @ centre), *values[1:].tolist()
+
+
 def _sample(sequences: DataFrame, max_sequences: int) -> tuple[Chains, np.ndarray, np.ndarray]:
     """A priority sample (Duffield, Lund and Thorup, 2007) that favours toxic sequences: chains, tags and weights."""
     boost = F.when(F.col("tags") > 0, _TOXIC_SEQUENCE_BOOST).otherwise(1)
