@@ -81,7 +81,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     with default_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return frame.checkpoint()
+        # A DataFrame takes note of the setting when it is made.
+        return frame.select("*").checkpoint()
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
@@ -137,14 +138,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(slots, key) if scan.rdd.getNumPartitions() < slots else scan
 
 
-def spread_like(rows: DataFrame, scan: DataFrame, key: str) -> DataFrame:
-    """Spread rows as widely as the scan that they came from, and over every core at least.
-
-    After a shuffle Spark merges partitions by their bytes, which is wrong for rows that are small but slow to process.
-    """
-    return rows.repartition(max(task_slots(scan.sparkSession), scan.rdd.getNumPartitions()), key)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
