@@ -42,7 +42,7 @@ def screen_exports(lines: DataFrame) -> Screened:
 
 def load_exports(spark: SparkSession, source: str, output: str) -> Screened:
     """Load a folder of CSV exports, quarantining malformed lines. A second run replaces the rows of the first."""
-    parsed = csv.parse_lines(csv.read_lines(spark, source), EXPORT_SCHEMA)
+    parsed = csv.parse_lines(csv.data_lines(csv.open_files(spark, source)), EXPORT_SCHEMA)
     return screen_exports(export_table(spark, output).replace(parsed))
 
 
@@ -67,6 +67,7 @@ def merge_arrivals(arrivals: DataFrame, location: str) -> DataFrame:
     table = listing_table(arrivals.sparkSession, location)
     stored = table.read()
     changes = table.append(newer_than_stored(arrivals.select(*stored.columns), stored, table.key, VERSION_ORDER))
+    table.merge_recent()
 
     known = stored.select("listing_id", F.lit("updated").alias("outcome"))
     changed = changes.join(known, "listing_id", "left").fillna({"outcome": "inserted"})

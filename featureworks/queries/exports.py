@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from featureworks.cluster import scratch_folder
 from featureworks.plans.adverts import load_exports
+from featureworks.plans.ingest import ingest_unknown_csv
 from featureworks.plans.pricing import price_report
 from featureworks.sources import csv
+from featureworks.sources.unknown_csv import UnknownCsv
 from featureworks.streaming.adverts import export_loader
 
 
@@ -19,12 +21,20 @@ def car_csv_load(spark: SparkSession, source: str) -> DataFrame:
 
 def car_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     """The column names of the files, and the types that their values allow."""
-    return csv.infer_columns(csv.read_lines(spark, source))
+    return csv.infer_columns(csv.open_files(spark, source))
 
 
 def car_csv_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Every data line under those inferred types, for exploring files whose schema is not known yet."""
-    return csv.parse_inferred(csv.read_lines(spark, source))
+    """Every data line under its own file's column names and their inferred types, for exploring unknown files.
+
+    A line with broken quoting has only its ``raw_line``.
+    """
+    return UnknownCsv.read(spark, source).typed("raw_line")
+
+
+def dealer_export_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Load files of unknown layout into one typed table, and list every loaded field with its name, type and value."""
+    return ingest_unknown_csv(spark, source, scratch_folder(spark, "ingest")).fields
 
 
 def car_price_report(spark: SparkSession, source: str) -> DataFrame:

@@ -3,85 +3,127 @@
 Spark's own CSV source repairs bad quoting, drops lines of blanks and accepts numbers such as ``NaN``. A load that
 must quarantine such lines with their raw text therefore reads plain lines first and parses them afterwards.
 
-A location is a folder of CSV files, or a Parquet table of small files packed as ``(file_name, content)``.
-As everywhere in Spark, a file whose name starts with ``_`` or ``.`` is taken to be still in the making, and skipped.
+A location is a tree of CSV files, each named by its path below the root whatever that is, or a Parquet table of
+small files packed as ``(file_name, content)``. Large files are read in pieces by many tasks, unless compressed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import re
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.cluster import ship_library, task_slots
+from featureworks.cluster import spread
 from featureworks.functions.columns import all_of, is_finite
-from featureworks.sources import filesystem
-from featureworks.sources.tables import file_stream_options, is_table, stream_table
+from featureworks.operators.joins import measure
+from featureworks.operators.ranking import with_total_before
+from featureworks.sources.files import FileTree, dealt_by_size
+from featureworks.sources.tables import is_table
+
+PIECE_BYTES = 8 << 20
+LINE_END = r"\r?\n|\r\z"
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # Patterns of one well-formed field, and of the plain decimal numbers that each type accepts, narrowest first.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = f'(?:{QUOTED_FIELD}|[^",]*+)'
 _NUMBERS = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
 }
 _DIALECT = {"escape": '"', "lineSep": "\n"}
-_MIN_BYTES_PER_TASK = 32 << 20
+_HEADERS_AT_ONCE = 16
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The non-empty lines of all files, as ``(file_name, line, is_header)``. Large files are split among tasks."""
-    if is_table(location):
-        return _packed_lines(spark.read.parquet(location))
-    # Spark would start a task, and later write a file, for every few dozen exports, however small they are.
-    tasks = max(task_slots(spark), math.ceil(filesystem.total_bytes(spark, location) / _MIN_BYTES_PER_TASK))
-    return _folder_lines(spark.read.text(location, lineSep="\n"), tasks)
+class PackedCsv:
+    """CSV files that are rows of a table. Each is a single piece."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self.files = files
+
+    def opening(self) -> Column:
+        """For a row of ``files``, its text at least as far as the first line that is more than spaces."""
+        return F.col("content")
+
+    def pieces(self) -> DataFrame:
+        """Runs of whole lines, as ``file_name``, ``content`` and whether the run ``is_first`` in its file."""
+        files = self.files if self.files.isStreaming else spread(self.files, "file_name")
+        return files.select("file_name", "content", F.lit(True).alias("is_first"))
+
+    def placed_pieces(self) -> DataFrame:
+        """Like :meth:`pieces`, with the file's ``opening`` and the number of its ``lines_before`` the piece."""
+        return self.pieces().withColumns({"opening": self.opening(), "lines_before": F.lit(0).cast("bigint")})
+
+
+class FolderCsv:
+    """CSV files in a folder tree, with the same methods as :class:`PackedCsv`."""
+
+    def __init__(self, tree: FileTree, listing: DataFrame) -> None:
+        self.tree, self.files = tree, listing.where("size > 0").select(F.col("file_path").alias("file_name"), "size")
+
+    def opening(self) -> Column:
+        return self.tree.lines(F.col("file_name"), F.lit(0), F.lit(0))
 
+    def pieces(self) -> DataFrame:
+        return self._read(self._ranges())
 
-def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that delivers each file once."""
+    def placed_pieces(self) -> DataFrame:
+        # Only pieces that others follow are read an extra time, to count their lines.
+        n_lines = F.when(F.col("is_followed"), F.regexp_count(self._content(), F.lit("\n"))).otherwise(0)
+        counted = measure(dealt_by_size(self._ranges(), "file_name", "start").withColumn("n_lines", n_lines))
+        placed = with_total_before(counted, "lines_before", F.col("n_lines"), ["start"], by=["file_name"])
+        return self._read(placed.frame).withColumn("opening", self.opening())
+
+    def _ranges(self) -> DataFrame:
+        starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(PIECE_BYTES))
+        ranges, rest = self.files.withColumn("start", F.explode(starts)), F.col("size") - F.col("start")
+        return ranges.withColumns({"is_followed": rest > PIECE_BYTES, "size": F.least(rest, F.lit(PIECE_BYTES))})
+
+    def _content(self) -> Column:
+        return self.tree.lines(F.col("file_name"), F.col("start"), F.col("start") + F.col("size"))
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        dealt = dealt_by_size(ranges, "file_name", "start")
+        return dealt.withColumns({"content": self._content(), "is_first": F.col("start") == 0})
+
+
+type CsvFiles = PackedCsv | FolderCsv
+
+
+def open_files(spark: SparkSession, location: str) -> CsvFiles:
+    """All files at a location, as of now."""
     if is_table(location):
-        return _packed_lines(stream_table(spark, location, files_per_batch))
-    reader = spark.readStream.options(**file_stream_options(files_per_batch))
-    return _folder_lines(reader.text(location, lineSep="\n"))
+        return PackedCsv(spark.read.parquet(location))
+    tree = FileTree(spark, location)
+    return FolderCsv(tree, tree.list())
 
 
-def _packed_lines(files: DataFrame) -> DataFrame:
-    lines = F.array_remove(F.split("content", r"\r?\n|\r\z"), "")
-    numbered = files.select("file_name", F.posexplode(lines).alias("line_no", "line"))
-    return numbered.select("file_name", "line", (F.col("line_no") == 0).alias("is_header"))
+def data_lines(files: CsvFiles) -> DataFrame:
+    """``file_name`` and ``line`` for every non-empty line but the first of each file."""
+    lines = files.pieces().select("file_name", "is_first", F.posexplode(_filled_lines(F.col("content"))))
+    return lines.where("pos > 0 or not is_first").select("file_name", F.col("col").alias("line"))
 
 
-def _folder_lines(text: DataFrame, tasks: int | None = None) -> DataFrame:
-    ship_library(text.sparkSession)
-    value = F.col("value")
-    lines = text.where(~value.isin("", "\r")).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("first_block_of"),
-    )
-    lines = lines.coalesce(tasks) if tasks else lines
-    return lines.mapInArrow(_mark_headers, "file_name string, line string, is_header boolean")
+def first_header(files: CsvFiles) -> str | None:
+    """The first non-empty line of the first file by name that has one. Only the start of a few files is read."""
+    remaining = files.files
+    while True:
+        some = remaining.orderBy("file_name").limit(_HEADERS_AT_ONCE)
+        headers = sorted(some.select("file_name", F.get(_filled_lines(files.opening()), 0)).collect())
+        found = [header for _, header in headers if header is not None]
+        if found or not headers:
+            return next(iter(found), None)
+        remaining = files.files.where(F.col("file_name") > headers[-1].file_name)
 
 
-def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flag the line that opens each file's first block. Scan order gives this without a shuffle."""
-    previous = pa.nulls(1, pa.int64())
-    for batch in batches:
-        file = batch["first_block_of"]
-        shifted = pa.concat_arrays([previous, file])
-        is_header = pc.and_(file.is_valid(), pc.not_equal(file, shifted[:-1]).fill_null(True))
-        previous = shifted[-1:]
-        yield batch.select(["file_name", "line"]).append_column("is_header", is_header)
+def _filled_lines(content: Column) -> Column:
+    return F.array_remove(F.split(content, LINE_END), "")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the data lines by position into the columns of ``schema``, which are strings and numbers.
+    """Parse :func:`data_lines` by position into the columns of ``schema``, which are strings and numbers.
 
     ``status`` is ``'accepted'`` if the quoting is sound, the number of fields is right, every number is plain
     and fits its type, and no required field is empty. Any other line is ``'rejected'`` and keeps its ``raw_line``.
@@ -89,7 +131,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     numbers = {field.name: _NUMBERS.get(field.dataType.simpleString()) for field in schema}
     pattern = ",".join(f'(?:"(?:{number})?"|{number}|)' if number else _FIELD for number in numbers.values())
     fields = F.when(F.col("line").rlike(rf"\A{pattern}\z"), _split_fields(F.col("line"), len(schema)))
-    split = lines.where(~F.col("is_header")).withColumn("fields", fields)
+    split = lines.withColumn("fields", fields)
 
     checks, values = [F.col("fields").isNotNull()], {}
     for place, field in enumerate(schema):
@@ -109,13 +151,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(files: CsvFiles) -> DataFrame:
     """Name the columns after the first file's header, and give each the narrowest type that fits all its values."""
-    header = lines.where("is_header").agg(F.min_by("line", "file_name").alias("line"))
-    quoted_names = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}|[^,]*+),"))
-    names = [_unquote(name) for name in header.select(quoted_names).first()[0] or []]
+    header = first_header(files)
+    names = [_unquote(name) for name in re.findall(f"({_FIELD}|[^,]*+),", f"{header},")] if header else []
 
-    split = lines.where(~F.col("is_header")).select(_split_fields(F.col("line"), len(names) or 1).alias("fields"))
+    split = data_lines(files).select(_split_fields(F.col("line"), len(names) or 1).alias("fields"))
     widest = F.array(*[F.max(_type_rank(F.col(f"fields.f{place}"))) for place in range(len(names))])
     ranks = split.agg(widest.cast("array<int>").alias("ranks"))
     return ranks.select(F.posexplode("ranks").alias("column_no", "rank")).select(
@@ -126,14 +167,6 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_inferred(lines: DataFrame) -> DataFrame:
-    """Every data line under the names and types of :func:`infer_columns`. Missing fields are null; none is rejected."""
-    columns = sorted(infer_columns(lines).collect())
-    split = lines.where(~F.col("is_header")).withColumn("fields", _split_fields(F.col("line"), len(columns) or 1))
-    typed = [F.col(f"fields.f{place}").cast(data_type).alias(name) for place, name, data_type, _ in columns]
-    return split.select("file_name", *typed)
-
-
 def _split_fields(line: Column, count: int) -> Column:
     return F.from_csv(line, ", ".join(f"f{place} string" for place in range(count)), _DIALECT)
 

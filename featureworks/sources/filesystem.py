@@ -24,12 +24,6 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.isDirectory(path)
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files in the locations that match a pattern."""
-    system, path = hadoop_path(spark, pattern)
-    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(path) or [])
-
-
 def escape_glob(location: str) -> str:
     """Quote the characters that Hadoop would read as wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)

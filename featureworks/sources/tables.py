@@ -34,7 +34,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+def _file_stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options of a file stream that picks up every new file, however old its modification time is."""
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
@@ -48,4 +48,4 @@ def stream_table(spark: SparkSession, location: str, files_per_batch: int | None
     if not filesystem.is_folder(spark, location):
         # File streams accept folders and patterns only, so spell the file as a pattern.
         location = f"{filesystem.escape_glob(location[:-1])}[{location[-1]}]"
-    return spark.readStream.schema(schema).options(**file_stream_options(files_per_batch)).parquet(location)
+    return spark.readStream.schema(schema).options(**_file_stream_options(files_per_batch)).parquet(location)

@@ -3,11 +3,15 @@
 Every write goes to a new folder, ``<table>/version=<n>/write=<kind>-<id>``, and counts only once Spark has put
 its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and
 can simply be run again. A table expects one writing job at a time.
+
+A ``full`` write stands for all versions up to its own, a ``delta`` for its own alone, and a ``since<m>`` for those
+from ``m`` on.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -24,14 +28,19 @@ from featureworks.operators.versions import newest
 from featureworks.sources import filesystem
 from featureworks.sources.tables import small_table
 
+MERGE_FAN_IN = 16
+
 _WIDE_ROW_BYTES = 4 << 10
 _ROW_GROUP_BYTES = 8 << 20
-_MARKER = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>full|delta)-\w+)/_SUCCESS")
+_FROM_THE_START = -1
+_MARKER = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>full|delta|since\d+)-\w+)/_SUCCESS")
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``."""
+
     version: int
-    is_full: bool
+    since: int
     folder: str
 
 
@@ -56,21 +65,43 @@ class VersionedTable:
 
     def has_version(self, version: int) -> bool:
         """Whether the write with this number has finished."""
-        return bool(self._finished(str(version)))
+        return any(write.since <= version <= write.version for write in self._finished())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored rows."""
-        return self._scan([self._write(rows, self._last_version() + 1, is_full=True)])
+        return self._scan([self._write(rows, self._last_version() + 1, _FROM_THE_START)])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, at most one per key, and return them as stored. Of writes with one ``version``, one counts."""
-        return self._scan([self._write(rows, self._last_version() + 1 if version is None else version, is_full=False)])
+        version = self._last_version() + 1 if version is None else version
+        return self._scan([self._write(rows, version, version)])
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that were appended under this number."""
+        return self._scan([write for write in self._finished(str(version)) if write.since == version][-1:])
+
+    def merge_recent(self, fan_in: int = MERGE_FAN_IN) -> None:
+        """Fold the latest deltas into one write once there are ``fan_in`` that each stand for as many versions.
+
+        Called after every append, this keeps the folders to read, and the times that a row is rewritten, logarithmic
+        in the number of appends. Versions must be appended in ascending order.
+        """
+        while deltas := [write for write in self._current() if write.since != _FROM_THE_START]:
+            ranks = [_rank(write.version - write.since + 1, fan_in) for write in deltas]
+            if len(deltas) < fan_in or max(ranks[-fan_in:]) > ranks[-1]:
+                return
+            self._write(self._combine(deltas[-fan_in:]), deltas[-1].version, deltas[-fan_in].since)
+
+    def obsolete_folders(self) -> list[str]:
+        """The finished writes that later ones stand for, which a retention process may remove."""
+        finished = self._finished()
+        return sorted({write.folder for write in finished} - {write.folder for write in _covering(finished)})
 
     def compact(self) -> None:
         """Fold the deltas into one full write, which makes reading cheaper and the older folders obsolete."""
         writes = self._current()
         if len(writes) > 1:
-            self._write(self._combine(writes), writes[-1].version, is_full=True)
+            self._write(self._combine(writes), writes[-1].version, _FROM_THE_START)
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
@@ -97,32 +128,47 @@ class VersionedTable:
         rows = reader.parquet(*[filesystem.escape_glob(write.folder) for write in writes])
         return rows.drop("write") if keep_version else rows.drop("write", "version")
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
+    def _write(self, rows: DataFrame, version: int, since: int) -> _Write:
         if {"version", "write"} & set(rows.columns):
             raise ValueError("The column names 'version' and 'write' are taken by the table's folders.")
-        folder = f"{self.location}/version={version}/write={'full' if is_full else 'delta'}-{uuid.uuid4().hex}"
+        kind = {_FROM_THE_START: "full", version: "delta"}.get(since, f"since{since}")
+        folder = f"{self.location}/version={version}/write={kind}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.row_bytes >= _WIDE_ROW_BYTES:
             # Readers unpack up to a row group at once, and a dictionary of such values only costs time.
             writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_BYTES // self.row_bytes, 1))
             writer = writer.option("parquet.enable.dictionary", "false")
         writer.parquet(folder, partitionBy=list(self.partition_by) or None)
-        return _Write(version, is_full, folder)
+        return _Write(version, since, folder)
 
     def _finished(self, version: str = "*") -> list[_Write]:
         markers = filesystem.glob(self.spark, self.location, f"version={version}/write=*/_SUCCESS")
-        matches = filter(None, map(_MARKER.fullmatch, markers))
-        writes = sorted(_Write(int(match["version"]), match["kind"] == "full", match["folder"]) for match in matches)
-        return list({write.version: write for write in writes}.values())
+        writes = []
+        for folder, number, kind in (match.groups() for match in map(_MARKER.fullmatch, markers) if match):
+            since = {"full": _FROM_THE_START, "delta": number}.get(kind, kind.removeprefix("since"))
+            writes.append(_Write(int(number), int(since), folder))
+        return sorted(writes, key=lambda write: (write.version, -write.since, write.folder))
 
     def _current(self) -> list[_Write]:
-        writes = self._finished()
-        return writes[max((place for place, write in enumerate(writes) if write.is_full), default=0) :]
+        return _covering(self._finished())
 
     def _last_version(self) -> int:
         return max((write.version for write in self._finished()), default=-1)
 
 
+def _covering(writes: Sequence[_Write]) -> list[_Write]:
+    """From the latest and widest write backwards, those that no later one stands for."""
+    needed = []
+    for write in reversed(writes):
+        if not needed or write.version < needed[-1].since:
+            needed.append(write)
+    return needed[::-1]
+
+
+def _rank(n_versions: int, fan_in: int) -> int:
+    return next(rank for rank in itertools.count() if fan_in ** (rank + 1) > n_versions)
+
+
 class Screened(NamedTuple):
     """A table partitioned by ``status``, so that one write fills both its good part and its quarantine."""
 

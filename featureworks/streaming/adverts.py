@@ -13,14 +13,22 @@ from featureworks.plans.adverts import EXPORT_SCHEMA, VERSION_ORDER, export_tabl
 from featureworks.plans.logs import counted_estimates
 from featureworks.plans.pricing import CATEGORIES, NUMBERS, PRICE, PriceModel
 from featureworks.sources import csv
+from featureworks.sources.files import FileTree
+from featureworks.sources.tables import is_table, stream_table
 from featureworks.sources.versioned import VersionedTable
-from featureworks.streaming.job import StreamJob
+from featureworks.streaming.job import FolderStreamJob, StreamJob
 
 
-def export_loader(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> StreamJob:
-    """Load each CSV export that lands in a folder once: sound lines as typed rows, the others into quarantine."""
-    lines = csv.stream_lines(spark, source, files_per_batch)
-    return StreamJob(csv.parse_lines(lines, EXPORT_SCHEMA), export_table(spark, output))
+def export_loader(spark: SparkSession, source: str, output: str) -> StreamJob:
+    """Load each CSV export that lands in a folder tree once: sound lines as typed rows, the others into quarantine."""
+
+    def parse(files: csv.CsvFiles) -> DataFrame:
+        return csv.parse_lines(csv.data_lines(files), EXPORT_SCHEMA)
+
+    if is_table(source):
+        return StreamJob(parse(csv.PackedCsv(stream_table(spark, source))), export_table(spark, output))
+    tree = FileTree(spark, source)
+    return FolderStreamJob.of(tree, export_table(spark, output), lambda new: parse(csv.FolderCsv(tree, new)))
 
 
 def null_monitor(arrivals: DataFrame, output: str) -> StreamJob:

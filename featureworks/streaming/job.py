@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.cluster import checkpoint, default_settings, is_single_machine, task_slots
 from featureworks.sources import filesystem
-from featureworks.sources.versioned import VersionedTable
+from featureworks.sources.files import FileTree
+from featureworks.sources.versioned import MERGE_FAN_IN, VersionedTable
 
-COMPACT_EVERY = 100
+COMPACT_EVERY = MERGE_FAN_IN
 
 # State grows with the ids seen, so it belongs on disk. Each applies unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -60,8 +61,37 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
         else:
             self.table.append(self.per_batch(checkpoint(batch)) if self.per_batch else batch, number)
-        if self.table.key and number % COMPACT_EVERY == COMPACT_EVERY - 1:
-            self.table.compact()
+        self.table.merge_recent(COMPACT_EVERY)
+
+
+@dataclass(frozen=True, kw_only=True)
+class FolderStreamJob(StreamJob):
+    """A stream whose micro-batches are the files that have appeared in a folder tree, whatever their names and ages.
+
+    Spark's file stream hides some names and remembers all paths in one process. Here ``rows`` is only a clock. At each
+    tick tasks list the tree, and the files that a ledger table lacks are entered there under the batch's number before
+    ``per_batch`` reads them, so a replay reads the same ones. Files must be moved into the tree whole.
+    """
+
+    tree: FileTree
+
+    @classmethod
+    def of(cls, tree: FileTree, table: VersionedTable, read: Callable[[DataFrame], DataFrame]) -> FolderStreamJob:
+        """Append to ``table`` what ``read`` makes of each listing of new files."""
+        clock = tree.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return cls(clock, table, per_batch=read, tree=tree)
+
+    def _write(self, batch: DataFrame, number: int) -> None:
+        ledger = VersionedTable(self.tree.spark, f"{self.table.location}/files", "file_path string, size bigint")
+        if not ledger.has_version(number):
+            new = checkpoint(self.tree.list().select("file_path", "size").join(ledger.read(), "file_path", "left_anti"))
+            if new.isEmpty():
+                return
+            ledger.append(new, number)
+        if not self.table.has_version(number):
+            self.table.append(self.per_batch(ledger.read_version(number)), number)
+        for table in (self.table, ledger):
+            table.merge_recent(COMPACT_EVERY)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

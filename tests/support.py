@@ -18,6 +18,14 @@ def write_like(tables, name, rows, path):
     pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{tables}/{name}.parquet")), path)
 
 
+def write_files(root, contents):
+    """Write texts or bytes under their relative paths, and return the root."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def run_sql(tables, sql):
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
@@ -63,5 +71,19 @@ def assert_matches_sql(frame, tables, sql):
     assert_same_rows(frame.collect(), rows)
 
 
+def shuffled_bytes(collected):
+    """How many bytes the exchanges in the plan of a collected DataFrame have written."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            nodes.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        elif name == "Exchange":
+            total += node.longMetric("shuffleBytesWritten").value()
+    return total
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

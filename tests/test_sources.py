@@ -1,5 +1,7 @@
 """CSV folders, and the tables that jobs write."""
 
+import gzip
+import shutil
 from datetime import datetime
 
 import pytest
@@ -11,24 +13,17 @@ from featureworks.sources import csv
 from featureworks.sources.tables import read_table
 from featureworks.sources.versioned import VersionedTable, publish, read_published
 from tests.odd_tables import CSV_FILES, REJECTED_LINES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, write_files, write_like
 
 
 @pytest.fixture
 def csv_folder(tmp_path):
-    def write(files):
-        (tmp_path / "exports").mkdir()
-        for name, content in files.items():
-            (tmp_path / "exports" / name).write_bytes(content.encode())
-        return str(tmp_path / "exports")
+    return lambda files: write_files(tmp_path / "exports", files)
 
-    return write
 
-
-@pytest.mark.parametrize("split_bytes", ["128m", "100"])
-def test_load_accounts_for_every_line_however_files_are_split(spark, csv_folder, tmp_path, configure, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+@pytest.mark.parametrize("piece_bytes", [csv.PIECE_BYTES, 100, 1])
+def test_load_accounts_for_every_line_however_files_are_split(spark, csv_folder, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv, "PIECE_BYTES", piece_bytes)
     folder = csv_folder(CSV_FILES)
     usual = (1, 'Tour, 7 seats, 16" rims', 2015, 300000, 1000.5, "Petrol", "Dealer", "Manual", "First")
     odd = [
@@ -51,11 +46,25 @@ def test_types_are_inferred_from_all_files(spark, csv_folder):
     types |= {"text": "string", "none": "string"}
     expected = [(place, name, kind, True) for place, (name, kind) in enumerate(types.items())]
     assert sorted(exports.car_csv_schema(spark, folder).collect()) == expected
-    typed = exports.car_csv_scan(spark, folder)
-    assert dict(typed.dtypes) == {"file_name": "string", **types}
-    rows = [("1.csv", 1, 1, 1.0, 1.0, "1", None), ("1.csv", -2, *[None] * 5)]
-    rows.append(("2.csv", None, 2**31, 0.5, 2.0**63, "ask", None))
-    assert_same_rows(typed.collect(), rows)
+
+
+def test_hidden_nested_and_compressed_files_load_like_packed_ones(spark, tiny_tables, csv_folder, tmp_path):
+    contents = dict.fromkeys(["a.csv", "_b.csv", ".c.csv", "sub/_deep/d: é.csv", "e.csv.gz"], CSV_FILES["d.csv"])
+    packed = str(tmp_path / "packed.parquet")
+    files = [{"file_name": name, "content": content} for name, content in contents.items()]
+    write_like(tiny_tables, "car_csv_files", files, packed)
+    folder = csv_folder(contents | {"e.csv.gz": gzip.compress(CSV_FILES["d.csv"].encode())})
+    for report in (exports.car_csv_load, exports.stream_csv_load):
+        rows = report(spark, folder).collect()
+        assert {row.file_name for row in rows} == contents.keys()
+        assert_same_rows(rows, report(spark, packed).collect())
+    plan = plan_of(csv.data_lines(csv.open_files(spark, folder)))
+    assert plan.count("read_lines") == 1 and "Arrow" not in plan
+
+
+def test_the_header_comes_from_the_first_file_that_has_one(spark, csv_folder):
+    folder = csv_folder({f"{number:02}.csv": "\r\n" if number < 20 else f"\nname{number}\n1" for number in range(25)})
+    assert exports.car_csv_schema(spark, folder).collect() == [(0, "name20", "int", True)]
 
 
 def test_files_of_one_name_in_several_folders_each_lose_their_header(spark, tmp_path):
@@ -68,7 +77,8 @@ def test_files_of_one_name_in_several_folders_each_lose_their_header(spark, tmp_
 def test_a_very_long_field_is_read_whole(spark, csv_folder):
     text = 'talk, "more" ' * 50_000
     folder = csv_folder({"long.csv": 'header\n1,"' + text.replace('"', '""') + '",,,,,,,'})
-    assert csv.parse_lines(csv.read_lines(spark, folder), adverts.EXPORT_SCHEMA).first().car_model == text
+    lines = csv.data_lines(csv.open_files(spark, folder))
+    assert csv.parse_lines(lines, adverts.EXPORT_SCHEMA).first().car_model == text
 
 
 def test_keyed_table_keeps_the_last_row_per_key(spark, tmp_path):
@@ -96,6 +106,21 @@ def test_a_repeated_version_counts_once(spark, tmp_path):
     assert table.read().count() == 6
 
 
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_merging_recent_deltas_keeps_rows_and_versions(spark, tmp_path, key):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, number int", key)
+    for number in range(7):
+        table.append(spark.range(number, number + 2, numPartitions=1).withColumn("number", F.lit(number)), number)
+        table.merge_recent(2)
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    kinds = sorted(path.name.partition("-")[0] for path in tmp_path.glob("*/*"))
+    assert kinds == ["write=delta", "write=since0", "write=since4"]
+    rows = [(number + step, number) for number in range(7) for step in (0, 1)]
+    assert_same_rows(table.read().collect(), list(dict(rows).items()) if key else rows)
+    assert [table.has_version(number) for number in range(8)] == [True] * 7 + [False]
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, tmp_path):
     publish(spark.range(5), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):

@@ -24,16 +24,16 @@ STREAMS = {
 }
 
 
-def stop_after_next_write(monkeypatch, stream):
+def stop_after_next_write(monkeypatch, stream, method="append"):
     """Run a stream until it has stored a batch, and stop it before it can note that."""
-    append = VersionedTable.append
+    write = getattr(VersionedTable, method)
 
-    def append_then_stop(*arguments):
-        append(*arguments)
+    def write_then_stop(*arguments):
+        write(*arguments)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(VersionedTable, "append", append_then_stop)
+        patch.setattr(VersionedTable, method, write_then_stop)
         stream.catch_up()
 
 
@@ -69,6 +69,7 @@ def test_each_export_is_loaded_once_however_old_it_is(spark, tmp_path, monkeypat
         return adverts.export_loader(spark, str(tmp_path / "exports"), str(tmp_path / "table"))
 
     (tmp_path / "exports").mkdir()
+    monkeypatch.setattr(job, "COMPACT_EVERY", 2)
     after_landing("new.csv", CSV_FILES["d.csv"], 1_700_000_000).catch_up()
     stop_after_next_write(monkeypatch, after_landing("same content.csv", CSV_FILES["d.csv"], 1_700_000_000))
     lines = after_landing("old+50%.csv", CSV_FILES["b+50%.csv"], 1000).catch_up()
@@ -78,6 +79,19 @@ def test_each_export_is_loaded_once_however_old_it_is(spark, tmp_path, monkeypat
     assert_same_rows(lines.groupBy("file_name", "status").count().collect(), expected)
 
 
+def test_a_batch_that_is_replayed_after_compaction_adds_nothing(spark, tiny_tables, tmp_path, monkeypatch):
+    def after_delivering(number):
+        write_like(tiny_tables, "tuning_runs", [{"run_id": number}], tmp_path / "feed" / f"{number}.parquet")
+        return job.StreamJob(stream_table(spark, str(tmp_path / "feed")).select("run_id"), table)
+
+    monkeypatch.setattr(job, "COMPACT_EVERY", 2)
+    table = VersionedTable(spark, str(tmp_path / "table"), "run_id bigint")
+    after_delivering(0).catch_up()
+    stop_after_next_write(monkeypatch, after_delivering(1), "merge_recent")
+    assert len(table.obsolete_folders()) == 2
+    assert sorted(after_delivering(2).catch_up().collect()) == [(0,), (1,), (2,)]
+
+
 def test_a_stream_refuses_a_table_that_another_job_wrote(spark, tiny_tables, tmp_path):
     source = table_location(tiny_tables, "car_csv_files")
     load_exports(spark, source, str(tmp_path))
