@@ -20,12 +20,13 @@ from featureworks.cluster import ship_library
 from featureworks.functions import gradients, pixels
 from featureworks.functions.gradients import DescriptorSettings
 from featureworks.functions.matrices import slices
-from featureworks.operators.joins import hot_keys, salted_join
+from featureworks.operators.joins import hot_keys, measure, salted_join
 
 IMAGE_COLUMNS = ("pixels", "height", "width", "channels")
 MASKS_PER_SALT = 2000
 
 _IMAGE = "height int, width int, channels int, pixels binary"
+_DESCRIPTION = "threshold int, kept_pixels int, features array<float>, feature_sum double"
 _IMAGES_PER_BATCH = 128
 
 
@@ -95,16 +96,18 @@ def describe(images: DataFrame, settings: DescriptorSettings = DescriptorSetting
 
     Gives ``features`` and ``feature_sum``, and the ``threshold`` and ``kept_pixels`` of the background removal.
     """
+    return _map_images(images, lambda image: _describe(image, settings), _DESCRIPTION)
 
-    def chain(image: np.ndarray) -> tuple:
-        image, level, kept = pixels.resize(image, settings.size, settings.size), None, None
-        if settings.remove_background:
-            level, keep = pixels.foreground(image)
-            image, kept = pixels.apply_mask(image, keep), np.count_nonzero(keep)
-        features = gradients.describe(image, settings)
-        return level, kept, features, features.sum(dtype=np.float64)
 
-    return _map_images(images, chain, "threshold int, kept_pixels int, features array<float>, feature_sum double")
+def describe_with_pose(images: DataFrame, settings: DescriptorSettings = DescriptorSettings()) -> DataFrame:
+    """Like :func:`describe`, with what shows how an image lies: its size, and the mean of its top and left halves."""
+
+    def pose(image: np.ndarray) -> tuple:
+        height, width, _ = image.shape
+        return height, width, image[: (height + 1) // 2].mean(), image[:, : (width + 1) // 2].mean()
+
+    results = f"height int, width int, mean_top double, mean_left double, {_DESCRIPTION}"
+    return _map_images(images, lambda image: (*pose(image), *_describe(image, settings)), results)
 
 
 def foreground_shares(images: DataFrame, by: Sequence[str], size: int = 64) -> DataFrame:
@@ -132,6 +135,8 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
     masks is spread over several tasks.
     """
     masks = masks.select("mask_id", "image_id", F.struct("height", "width", "pixels").alias("mask"))
+    if (wanted := measure(masks.select("image_id").distinct())).is_small:
+        images = images.join(wanted.for_join(), "image_id", "left_semi")
     images = images.select("image_id", *IMAGE_COLUMNS, is_sound().alias("is_sound"))
     paired = salted_join(masks, images, hot_keys(masks, ["image_id"], MASKS_PER_SALT), F.col("mask_id"))
 
@@ -155,6 +160,15 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
     return _map_images(judged, cut_out, "pixels binary", arguments=["mask"])
 
 
+def _describe(image: np.ndarray, settings: DescriptorSettings) -> tuple:
+    image, level, kept = pixels.resize(image, settings.size, settings.size), None, None
+    if settings.remove_background:
+        level, keep = pixels.foreground(image)
+        image, kept = pixels.apply_mask(image, keep), np.count_nonzero(keep)
+    features = gradients.describe(image, settings)
+    return level, kept, features, features.sum(dtype=np.float64)
+
+
 def _stored(image: np.ndarray) -> tuple:
     return *image.shape, image.tobytes()
 

@@ -1,20 +1,22 @@
 """Reading, decoding and describing photo files."""
 
 import struct
+import zlib
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from featureworks.plans import photo_features
-from featureworks.plans.photo_audit import scan_photos
+from featureworks.functions.gradients import DescriptorSettings
+from featureworks.plans import photo_audit, photo_features
+from featureworks.plans.photo_audit import class_examples, import_scans, scan_photos
 from featureworks.queries import photos, streams
-from featureworks.sources.files import read_files, with_content
+from featureworks.sources.files import FileTree, list_files, read_files, with_content
 from featureworks.sources.photos import decode_photos
 from featureworks.sources.tables import table_location
 from tests import slow_images
 from tests.slow_images import read_png, write_png
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, records, write_files
 
 NOISE = np.random.default_rng(3).integers(256, size=(9, 13, 4), dtype=np.uint8)
 PHOTO = write_png(NOISE[:, :, :3])
@@ -102,6 +104,95 @@ def test_cut_off_and_foreign_files_do_not_decode(spark, tables):
     assert [name for name, row in rows.items() if row["file_format"] or row["pixels"]] == []
 
 
+def png_chunk(kind, body):
+    return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+
+def jpeg_claiming(height, width):
+    return flat_jpeg(100, 90, 170).replace(struct.pack(">BHH", 8, 8, 8), struct.pack(">BHH", 8, height, width))
+
+
+def test_a_huge_photo_is_described_but_a_forged_size_is_not(spark, tmp_path):
+    def png(side, data):
+        header = png_chunk(b"IHDR", struct.pack(">IIB4x", side, side, 8))
+        return PHOTO[:8] + header + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
+
+    data = zlib.compress((bytes(6001) + b"\xff" * 6000) * 12_000, 1)
+    # Deliberately corrupted for the test: these headers claim far more pixels than their data hold.
+    forged = {"A/1": png(40_000, data), "A/2": png(2**30, zlib.compress(b"\0")), "A/3": jpeg_claiming(6400, 6400)}
+    root = write_files(tmp_path / "in", forged | {"A/huge": png(12_000, data)})
+    built = photo_features.build_descriptors(spark, root, str(tmp_path / "out"))
+    assert [(row.file_path, len(row.features)) for row in built.passed.collect()] == [("in/A/huge", 8100)]
+    assert [row.status for row in built.quarantine.collect()] == ["unreadable"] * 3
+
+
+def test_photos_are_turned_upright_only_on_request(spark, tmp_path):
+    def exif(order, value):
+        layout = f"{'<' if order == b'II' else '>'}HIHHHIH2xHHIH6x"
+        return order + struct.pack(layout, 42, 8, 2, 0x0100, 3, 1, 5, 0x0112, 3, 1, value)
+
+    image, jpeg = NOISE[:, :, [2, 1, 0]], jpeg_claiming(5, 8)
+    swapped = image.swapaxes(0, 1)
+    turned = [image, image, image[:, ::-1], np.rot90(image, 2), image[::-1], swapped, np.rot90(image, -1)]
+    turned += [np.rot90(swapped, 2), np.rot90(image), image]
+    contents = {f"A/{n}": PHOTO[:33] + png_chunk(b"eXIf", exif(b"MM", n)) + PHOTO[33:] for n in range(10)}
+    contents["A/phone"] = jpeg[:2] + b"\xff\xe1\0\x2eExif\0\0" + exif(b"II", 6) + jpeg[2:]
+    root = write_files(tmp_path / "in", contents | {"untagged": PHOTO, "A/empty": b""})
+
+    rows = by_key(photos.leaf_upright_features(spark, root), "file_path")
+    for value, upright in enumerate(turned):
+        (height, width, _), row = upright.shape, rows[f"in/A/{value}"]
+        halves = upright[: (height + 1) // 2].mean(), upright[:, : (width + 1) // 2].mean()
+        assert list(row.values())[1:-1] == pytest.approx([value if 1 <= value <= 8 else 1, height, width, *halves])
+    cleared = slow_images.without_background(slow_images.resize(turned[6]))[2]
+    np.testing.assert_allclose(rows["in/A/6"]["features"], slow_images.hog(cleared), atol=1e-5)
+    assert list(rows["in/A/phone"].values())[1:4] == [6, 8, 5] and rows["in/untagged"]["orientation"] == 1
+    assert set(rows["in/A/empty"].values()) == {"in/A/empty", None}
+    assert decode(spark, contents)["A/6"]["pixels"] == image.tobytes()
+
+
+def test_scanner_files_are_read_only_on_request(spark, tmp_path):
+    image = NOISE[:, :12, :3]
+    bmp = b"BM" + struct.pack("<I4xIIiiHH24x", 54 + image.size, 54, 40, 12, 9, 1, 24) + image[::-1].tobytes()
+    tags = {256: 12, 257: 9, 258: 8, 259: 1, 262: 1, 273: 110, 278: 9, 279: 108}
+    directory = b"".join(struct.pack(">HHIH2x", tag, 3, 1, value) for tag, value in tags.items())
+    tiff = b"MM\0*" + struct.pack(">IH", 8, len(tags)) + directory + bytes(4) + image[:, :, 0].tobytes()
+    # Two of the files are deliberately cut off.
+    root = write_files(tmp_path / "in", {"A/1": bmp, "A/2": tiff, "A/3": PHOTO, "A/4": bmp[:-1], "A/5": tiff[:-1]})
+
+    imported = import_scans(spark, root, str(tmp_path / "pixels"))
+    expected = {"bmp": image, "tiff": image[:, :, [0, 0, 0]], "png": NOISE[:, :, [2, 1, 0]]}
+    decoded = {row.file_format: row.pixels for row in imported.passed.collect()}
+    assert decoded == {file_format: pixels.tobytes() for file_format, pixels in expected.items()}
+    assert sorted(row.file_path for row in imported.quarantine.collect()) == ["in/A/4", "in/A/5"]
+    for wanted, n_described in ((False, 1), (True, 3)):
+        settings = DescriptorSettings(scanner_formats=wanted, upright=wanted)
+        built = photo_features.build_descriptors(spark, root, str(tmp_path / "out"), settings)
+        assert built.passed.count() == n_described
+
+
+def test_a_flat_folder_is_listed_only_as_far_as_entries_are_asked_for(spark, tmp_path):
+    tree = FileTree(spark, write_files(tmp_path, dict.fromkeys(map(str, range(5000)), b"")))
+    assert sorted(int(row.file_path) for row in tree.list().collect()) == list(range(5000))
+    entries = tree._reader.entries().call(spark.sql("SELECT ''")._jdf.head())
+    next(entries)
+    write_files(tmp_path, dict.fromkeys(map(str, range(5000)), b"grown"))
+    assert next(entries).getLong(2) == len(b"grown")
+
+
+def test_examples_fetch_few_files_and_pass_over_unreadable_ones(spark, tmp_path, monkeypatch):
+    def counting(paths, source):
+        fetched.extend(row.label for row in paths.collect())
+        return with_content(paths, source)
+
+    contents = {f"A/{n:03}": PHOTO for n in range(100)} | {f"B/{n:03}": PHOTO * (n >= 5) for n in range(100)}
+    root, fetched = write_files(tmp_path / "in", contents | dict.fromkeys(["C/1", "C/2", "C/3"], b"")), []
+    monkeypatch.setattr(photo_audit, "with_content", counting)
+    examples = class_examples(list_files(spark, root), root)
+    assert sorted(examples.collect()) == [("A", "in/A/000", 9, 13, PHOTO), ("B", "in/B/005", 9, 13, PHOTO)]
+    assert [fetched.count(label) for label in "ABC"] == [3, 15, 3]
+
+
 @pytest.fixture
 def tree(tmp_path):
     contents = {
@@ -111,9 +202,7 @@ def tree(tmp_path):
         "Photos/loose.png": PHOTO,
         "Photos/A/empty.png": b"",
     }
-    for path, content in contents.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
+    write_files(tmp_path, contents)
     (tmp_path / "Photos/nothing here").mkdir()
     return str(tmp_path / "Photos"), contents
 
