@@ -38,7 +38,7 @@ def expand_grid(grid: Grid) -> dict[int, Settings]:
 
 
 class Rule(ABC):
-    """The learned parameters of a model. Their size never depends on the number of training samples."""
+    """The learned parameters of a model. The settings bound their size, however many samples there are."""
 
     @abstractmethod
     def scores(self, features: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class Classifier(ABC):
 
     family: str
     settings: Settings
-    classes: tuple[str, ...]
+    n_samples: int
     width: int
     preprocessing: Settings = field(default_factory=dict)
 
@@ -60,7 +60,7 @@ class Classifier(ABC):
 
         Both are null for a sample without ``width`` finite features, and if there was nothing to train on.
         """
-        return self._predict(samples) if self.classes else without_prediction(samples)
+        return self._predict(samples) if self.n_samples else without_prediction(samples)
 
     @abstractmethod
     def _predict(self, samples: DataFrame) -> DataFrame: ...
@@ -76,6 +76,7 @@ def without_prediction(samples: DataFrame) -> DataFrame:
 class RuleClassifier(Classifier):
     """A model that is sent to the samples, so that scoring needs no shuffle."""
 
+    classes: tuple[str, ...]
     rule: Rule | None
 
     def _predict(self, samples: DataFrame) -> DataFrame:
@@ -159,6 +160,7 @@ class RuleFamily(Family):
         return RuleClassifier(
             family=self.name,
             settings=self.complete(settings),
+            n_samples=training.n,
             classes=training.classes,
             width=training.width,
             rule=rule,

@@ -15,3 +15,8 @@ DENSE = DenseNet()
 CONV = ConvNet()
 
 FAMILIES: dict[str, Family] = {family.name: family for family in (SVM, KNN, FOREST, DENSE, CONV)}
+
+
+def families_with(landmarks: int = SVM.landmarks, replicas: int | None = None) -> list[Family]:
+    """All five, with another number of kernel ``landmarks`` for the SVM or of ``replicas`` for the nets."""
+    return [SupportVectorMachine(landmarks), KNN, FOREST, DenseNet(replicas), ConvNet(replicas)]

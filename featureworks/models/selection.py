@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -15,9 +14,10 @@ from featureworks.cluster import checkpoint, concurrently, spread
 from featureworks.functions.columns import DEFAULT_SEED
 from featureworks.models.classifier import Candidates, Classifier, Family, Grid, Settings, expand_grid
 from featureworks.models.store import has_classifier, load_classifier, save_classifier
-from featureworks.models.training import TrainingSet
+from featureworks.models.training import TrainingSet, store_samples
+from featureworks.operators.joins import lookup, measure
 from featureworks.operators.samples import commonest_width, usable
-from featureworks.operators.splits import N_FOLDS, TEST, TRAIN, holdout_split, side
+from featureworks.operators.splits import N_FOLDS, TEST, TRAIN, assign_folds, holdout_split, side
 from featureworks.operators.tuning import mean_scores, rank_candidates, score_folds
 from featureworks.sources.tables import small_table
 from featureworks.sources.versioned import VersionedTable
@@ -29,7 +29,8 @@ _CONCURRENT_BATCHES = 2
 class Experiment:
     """The usable samples of a feature table, split once for all the models that are compared on it.
 
-    Without a ``width``, the length that most feature lists have is taken to be the right one.
+    Without a ``width``, the length that most feature lists have is taken to be the right one. With ``n_folds`` of
+    None no folds are dealt, which is enough for a single fit.
     """
 
     def __init__(
@@ -37,33 +38,41 @@ class Experiment:
         samples: DataFrame,
         width: int | None = None,
         test_share: float = 0.3,
-        n_folds: int = N_FOLDS,
+        n_folds: int | None = N_FOLDS,
         seed: int = DEFAULT_SEED,
     ) -> None:
         width = width or commonest_width(samples)
-        # Many passes follow, so the features are decoded and checked only once.
-        checked = checkpoint(spread(usable(samples, width).select("sample_id", "label", "features"), "sample_id"))
-        self.split = holdout_split(checked, "sample_id", test_share, seed)
+        checked = spread(usable(samples, width).select("sample_id", "label", "features"), "sample_id")
+        # Split and folds are worked out on the keys alone, and stored with the features in one table.
+        if n_folds:
+            keys = holdout_split(checkpoint(checked.drop("features")), "sample_id", test_share, seed)
+            places = measure(_with_folds(keys, n_folds, seed).drop("label"))
+            self._table = store_samples(lookup(checked, places, ["sample_id"], keys_like=keys), width)
+        else:
+            self._table = holdout_split(store_samples(checked, width), "sample_id", test_share, seed)
+        self.split = self._table.select(*checked.columns, "split_name")
         self.test = side(self.split, TEST)
         self.training = TrainingSet.of(side(self.split, TRAIN), width, seed)
         self.n_folds = n_folds
-        self._lock = threading.Lock()
-        self._with_folds = functools.cache(self.training.with_folds)
-        self._fingerprint = functools.cache(functools.partial(_fingerprint, self.training))
 
     def folded(self, family: Family) -> TrainingSet:
-        """The training samples in the family's kind of folds. Families of a kind share them."""
-        with self._lock:
-            return self._with_folds(family.stratified, self.n_folds)
+        """The training samples in the family's kind of folds."""
+        if not self.n_folds:
+            raise ValueError("This experiment was set up without folds.")
+        column = "stratified_fold" if family.stratified else "plain_fold"
+        return self.training.folded_as(side(self._table, TRAIN), column, self.n_folds)
 
+    @functools.cached_property
     def fingerprint(self) -> int:
         """A number that changes when any training sample does."""
-        with self._lock:
-            return self._fingerprint()
+        return self.training.rows.agg(F.bit_xor(F.xxhash64("sample_id", "label", "features"))).first()[0] or 0
 
 
-def _fingerprint(training: TrainingSet) -> int:
-    return training.rows.agg(F.bit_xor(F.xxhash64("sample_id", "label", "features"))).first()[0] or 0
+def _with_folds(keys: DataFrame, n_folds: int, seed: int) -> DataFrame:
+    training = keys.where(F.col("split_name") == TRAIN)
+    for column, strata in (("stratified_fold", "label"), ("plain_fold", None)):
+        training = assign_folds(training, "sample_id", n_folds, strata, seed).withColumnRenamed("fold", column)
+    return training.unionByName(keys.where(F.col("split_name") == TEST), allowMissingColumns=True)
 
 
 def cross_validate(family: Family, folded: TrainingSet, candidates: Candidates) -> DataFrame:
@@ -101,7 +110,8 @@ def grid_search(family: Family, experiment: Experiment, output: str, grid: Grid
         raise ValueError("Every parameter of a grid needs at least one value.")
     folded = experiment.folded(family)
     batches = family.batches(folded, candidates)
-    _claim(experiment, output, [family.name, batches, experiment.n_folds, training.seed, experiment.fingerprint()])
+    identity = [family.name, vars(family), batches, experiment.n_folds, training.seed, experiment.fingerprint]
+    _claim(experiment, output, identity)
 
     scores = VersionedTable(spark, f"{output}/fold_scores", _FOLD_SCORES)
 

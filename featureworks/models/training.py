@@ -14,20 +14,19 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from featureworks.cluster import checkpoint, ship_library, shuffle_partitions, task_slots
+from featureworks.cluster import scratch_folder, ship_library, shuffle_partitions, task_slots
 from featureworks.functions.columns import DEFAULT_SEED, place_in
 from featureworks.functions.matrices import from_blobs, slices, to_blobs, to_matrix
+from featureworks.operators.joins import lookup, measure
 from featureworks.operators.splits import N_FOLDS, assign_folds, hash_sample
+from featureworks.sources.versioned import VersionedTable
 
-MAX_CLASSES = 256
 NO_FOLD = -1
 
-SAMPLE_BYTES = 64 << 20
 SHARD_BYTES = 64 << 20
 SUM_BYTES = 256 << 20
 MAX_FAN_IN = 64
@@ -36,85 +35,101 @@ _WAVES = 2
 _PARTIAL = pa.schema({"item": pa.int32(), "part": pa.int32(), "value": pa.binary()})
 
 
+def store_samples(samples: DataFrame, width: int) -> DataFrame:
+    """Write samples to the shared scratch space as Parquet, so that later passes read only the columns they need."""
+    spark = samples.sparkSession
+    return VersionedTable(spark, scratch_folder(spark, "samples"), samples.schema, row_bytes=4 * width).replace(samples)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``(sample_id, label, features, fold)``, and how many there are of each class in each fold."""
+    """``n`` rows of ``(sample_id, label, features, fold)``, dealt in turn into ``n_folds`` folds."""
 
     rows: DataFrame
     width: int
-    classes: tuple[str, ...]
-    sizes: np.ndarray
+    n: int
+    n_folds: int = 1
     seed: int = DEFAULT_SEED
 
     @classmethod
     def of(cls, samples: DataFrame, width: int, seed: int = DEFAULT_SEED) -> Self:
         """Take stock of samples that all have a label and ``width`` finite features. They form a single fold."""
         ship_library(samples.sparkSession)
-        counts = sorted(samples.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
-        if len(counts) > MAX_CLASSES:
-            raise ValueError(f"Cannot train on more than {MAX_CLASSES} classes; is 'label' the right column?")
-        rows = samples.select("sample_id", "label", F.col("features").cast("array<float>"), F.lit(0).alias("fold"))
-        return cls(rows, width, tuple(label for label, _ in counts), np.array([[n for _, n in counts]], int), seed)
+        return cls(_training_rows(samples, F.lit(0)), width, samples.count(), seed=seed)
 
     def with_folds(self, stratified: bool, n_folds: int = N_FOLDS) -> Self:
         """The same samples dealt into folds, and stored so that the many fits on them start from a plain scan."""
-        strata = "label" if stratified else None
-        rows = checkpoint(assign_folds(self.rows.drop("fold"), "sample_id", n_folds, strata, self.seed))
-        sizes = np.zeros((n_folds, len(self.classes)), int)
-        for fold, code, n in rows.groupBy("fold", self.code()).count().collect():
-            sizes[fold, code] = n
-        return replace(self, rows=rows, sizes=sizes)
+        keys, strata = self.rows.select("sample_id", "label"), "label" if stratified else None
+        folds = measure(assign_folds(keys, "sample_id", n_folds, strata, self.seed).drop("label"))
+        stored = store_samples(lookup(self.rows.drop("fold"), folds, ["sample_id"]), self.width)
+        return self.folded_as(stored, "fold", n_folds)
+
+    def folded_as(self, samples: DataFrame, column: str, n_folds: int) -> Self:
+        """The same samples, read from a table that already has their folds in a column."""
+        return replace(self, rows=_training_rows(samples, F.col(column)), n_folds=n_folds)
 
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
-    @property
-    def n(self) -> int:
-        """The number of samples."""
-        return int(self.sizes.sum())
-
     @property
     def folds(self) -> list[int]:
         """The folds that hold samples."""
-        return np.flatnonzero(self.sizes.sum(axis=1)).tolist()
+        return list(range(min(self.n, self.n_folds)))
+
+    @functools.cached_property
+    def classes(self) -> tuple[str, ...]:
+        """The distinct labels in order. They are gathered only for models that have parameters for each class."""
+        return tuple(sorted({label for _, label, _ in self._census}))
 
     def class_sizes(self, held_out: int) -> np.ndarray:
         """The number of samples of each class outside one fold."""
-        return self.sizes[np.arange(len(self.sizes)) != held_out].sum(axis=0)
+        sizes = dict.fromkeys(self.classes, 0)
+        for fold, label, n in self._census:
+            sizes[label] += n * (fold != held_out)
+        return np.array(list(sizes.values()))
+
+    @functools.cached_property
+    def _census(self) -> list[tuple[int, str, int]]:
+        return self.rows.groupBy("fold", "label").count().collect()
 
     def code(self) -> Column:
         """The place of a row's label in ``classes``; -1 for any other label."""
         return F.coalesce(place_in(self.classes, F.col("label")), F.lit(-1))
 
     def sample(self, size: int) -> np.ndarray:
-        """The features of up to ``size`` samples, drawn repeatably and never more than ``SAMPLE_BYTES`` of them."""
-        size = min(size, SAMPLE_BYTES // (4 * self.width))
+        """The features of ``size`` samples, or of all if there are fewer, drawn repeatably."""
         drawn = hash_sample(self.rows.select("sample_id", "features"), "sample_id", size, self.n, self.seed)
         return to_matrix(drawn.toArrow()["features"])
 
-    def shard_count(self, row_bytes: int) -> int:
-        """Shards and the rows in each both grow as the root of ``n``, until a shard reaches ``SHARD_BYTES``."""
-        return max(2, math.ceil(math.sqrt(self.n / 1000)), math.ceil(self.n * row_bytes / SHARD_BYTES))
+    def shard_count(self, row_bytes: int, multiple_of: int = 1) -> int:
+        """The fewest shards, two at least, that each stay within ``SHARD_BYTES``."""
+        return max(2, multiple_of * math.ceil(self.n * row_bytes / SHARD_BYTES / multiple_of))
+
+
+def _training_rows(samples: DataFrame, fold: Column) -> DataFrame:
+    return samples.select("sample_id", "label", F.col("features").cast("array<float>"), fold.alias("fold"))
 
 
 class Shard(NamedTuple):
-    """A random share of the training samples in a fixed order, as one task sees it."""
+    """A random share of the training samples in a fixed order, as one task sees it. ``keys`` hash the sample ids."""
 
     number: int
     features: np.ndarray
     codes: np.ndarray
     folds: np.ndarray
+    keys: np.ndarray
 
 
 class Shards:
     """The training samples, shuffled once into ``count`` shards and cached where the tasks run.
 
     Learners keep their models small and mobile and leave the data in place: :meth:`total` sends the models to
-    every shard and adds up what the shards make of them. Where there are many more shards than cores, a task sums
-    over several, so the traffic of a pass grows with the cluster and not with the data. Where there are fewer,
-    each shard is cached in up to ``max_lanes`` copies, called tiles, and the models are divided among these.
+    every shard and adds up what the shards make of them. The shards are divided among ``tasks`` tasks, by default as
+    many as the cluster can use, so the traffic of a pass grows with the cluster and not with the data. Where that
+    leaves cores idle, each shard is cached in up to ``max_lanes`` copies, called tiles, and the models are divided
+    among these.
 
     A lost tile is rebuilt identically, because a sample's shard and its place there follow from its id.
     """
@@ -126,10 +141,11 @@ class Shards:
         max_lanes: int = 1,
         encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
         dtype: type = np.float32,
+        tasks: int | None = None,
     ) -> None:
         slots = task_slots(training.spark)
-        self.count, self._dtype, self._lanes = count, dtype, _lane_count(slots, count, max_lanes)
-        self._tasks_per_lane = min(count, max(_WAVES * slots, shuffle_partitions(training.spark)))
+        tasks = min(count, tasks or max(_WAVES * slots, shuffle_partitions(training.spark)))
+        self.count, self._dtype, self._tasks, self._lanes = count, dtype, tasks, _lane_count(slots, tasks, max_lanes)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -137,13 +153,15 @@ class Shards:
                 yield batch.drop_columns("features").append_column("packed", packed)
 
         rows = training.rows.select("sample_id", training.code().alias("code"), "fold", "features")
-        shard = F.pmod(F.xxhash64("sample_id"), F.lit(count)).cast("int")
+        key, lane = F.xxhash64("sample_id"), F.col("lane")
+        shard = F.pmod(key, F.lit(count)).cast("int")
         self._tiles = (
             rows.mapInArrow(pack, rows.drop("features").schema.add("packed", "binary"))
-            .withColumn("tile", F.explode(F.sequence(shard, F.lit(count * self._lanes - 1), F.lit(count))))
-            .repartitionById(count * self._lanes, "tile")
-            .sortWithinPartitions("sample_id")
-            .drop("sample_id")
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
+            .withColumns({"key": key, "tile": lane * count + shard, "task": lane * tasks + shard % tasks})
+            .repartitionById(tasks * self._lanes, "task")
+            .sortWithinPartitions("tile", "sample_id")
+            .drop("sample_id", "task")
         )
 
     def __enter__(self) -> Self:
@@ -166,31 +184,47 @@ class Shards:
         running sums for. Executors then add up the tasks' sums in a tree, until what is left is small enough to
         collect. ``finish(item, sum)`` also runs on executors, and then only its result is collected.
         """
-        passes = slices(len(items), self._lanes * max(SUM_BYTES // value_bytes, 1))
-        return [total for some in passes for total in self._pass(work, items[some], value_bytes, finish)]
 
-    def _pass(self, work: Callable, items: Sequence, value_bytes: int, finish: Callable | None) -> list:
-        count, lanes, tasks, dtype = self.count, self._lanes, self._tasks_per_lane, self._dtype
+        def add(shard: Shard, item: T, so_far: Any) -> Any:
+            return work(shard, item) if so_far is None else so_far + work(shard, item)
+
+        return self.relay(add, items, value_bytes, finish)
+
+    def relay[T](
+        self,
+        step: Callable[[Shard, T, Any], Any],
+        items: Sequence[T],
+        value_bytes: int,
+        finish: Callable[[T, Any], Any] | None = None,
+    ) -> list:
+        """Like :meth:`total`, but a task hands ``step`` what it made of the task's previous shard, or None at first."""
+        # A task with a single shard has no running values to hold.
+        at_once = len(items) if self._tasks == self.count else self._lanes * max(SUM_BYTES // value_bytes, 1)
+        passes = slices(len(items), at_once)
+        return [total for some in passes for total in self._pass(step, items[some], value_bytes, finish)]
+
+    def _pass(self, step: Callable, items: Sequence, value_bytes: int, finish: Callable | None) -> list:
+        count, lanes, tasks, dtype = self.count, self._lanes, self._tasks, self._dtype
         shared = self._tiles.sparkSession.sparkContext.broadcast(items)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
-            sums = {}
+            values = {}
             for tile, rows in _whole_tiles(batches):
                 lane, number = divmod(tile, count)
-                features = from_blobs(rows["packed"], dtype)
-                shard = Shard(number, features, rows["code"].to_numpy(), rows["fold"].to_numpy())
+                columns = (rows[name].to_numpy() for name in ("code", "fold", "key"))
+                shard = Shard(number, from_blobs(rows["packed"], dtype), *columns)
                 for place in range(lane, len(shared.value), lanes):
-                    value = work(shard, shared.value[place])
-                    sums[place] = sums[place] + value if place in sums else value
-            for place, value in sums.items():
-                yield _partial(place, TaskContext.get().partitionId() % tasks, value)
+                    values[place] = step(shard, shared.value[place], values.get(place))
+                    if number + tasks >= count:
+                        yield _partial(place, number % tasks, values.pop(place))
+            for place, value in values.items():
+                yield _partial(place, number % tasks, value)
 
         fan_in = min(max(SUM_BYTES // value_bytes, 2), MAX_FAN_IN)
         collectable = min(max(SUM_BYTES // (value_bytes * len(items)), 1), MAX_FAN_IN)
         try:
-            tiles = self._tiles.coalesce(tasks) if tasks < count else self._tiles
-            partials, parts = tiles.mapInArrow(visit, from_arrow_schema(_PARTIAL)), tasks
+            partials, parts = self._tiles.mapInArrow(visit, from_arrow_schema(_PARTIAL)), tasks
             while parts > (fan_in if finish else collectable):
                 partials, parts = _merge(partials, fan_in), math.ceil(parts / fan_in)
             if finish:

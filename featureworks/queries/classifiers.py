@@ -13,6 +13,7 @@ from featureworks.models.families import CONV, DENSE, FOREST, KNN, SVM
 from featureworks.models.kernel_map import KernelMap
 from featureworks.models.selection import Experiment, cross_validate, grid_search
 from featureworks.operators.neighbours import approximate_neighbours, nearest_neighbours
+from featureworks.operators.splits import N_FOLDS
 from featureworks.plans.classifiers import compare_classifiers, label_samples, search_classifiers
 from featureworks.queries.samples import WIDTH
 from featureworks.sources.tables import read_table, small_table
@@ -76,7 +77,7 @@ def net_training_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def knn_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     """The nearest-neighbour classifier's scores on each of ten folds, beside their means."""
-    scores = cross_validate(KNN, _experiment(spark, tables).folded(KNN), {0: KNN.defaults})
+    scores = cross_validate(KNN, _experiment(spark, tables, N_FOLDS).folded(KNN), {0: KNN.defaults})
     means = {"mean_accuracy": "accuracy", "mean_f1": "macro_f1", "mean_kappa": "kappa"}
     all_folds = Window.partitionBy("candidate_no")
     scores = scores.withColumns({name: F.avg(score).over(all_folds) for name, score in means.items()})
@@ -110,7 +111,7 @@ def conv_grid_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def best_model_refit(spark: SparkSession, tables: str) -> DataFrame:
     """The test samples classified by the winner of the neighbour search."""
-    experiment = _experiment(spark, tables)
+    experiment = _experiment(spark, tables, N_FOLDS)
     search = grid_search(KNN, experiment, scratch_folder(spark, "search"))
     return search.model.predict(experiment.test).select(
         "sample_id",
@@ -138,8 +139,8 @@ def classifier_search(spark: SparkSession, tables: str) -> DataFrame:
     return search_classifiers(read_table(spark, tables, "leaf_samples"), scratch_folder(spark, "search"), WIDTH)
 
 
-def _experiment(spark: SparkSession, tables: str) -> Experiment:
-    return Experiment(read_table(spark, tables, "leaf_samples"), WIDTH)
+def _experiment(spark: SparkSession, tables: str, n_folds: int | None = None) -> Experiment:
+    return Experiment(read_table(spark, tables, "leaf_samples"), WIDTH, n_folds=n_folds)
 
 
 def _classify(spark: SparkSession, tables: str, family: Family, **settings: Any) -> DataFrame:
@@ -149,7 +150,7 @@ def _classify(spark: SparkSession, tables: str, family: Family, **settings: Any)
 
 def _search(spark: SparkSession, tables: str, family: Family, parameters: str) -> DataFrame:
     """A search's summary, with the settings as the typed columns ``parameters``."""
-    search = grid_search(family, _experiment(spark, tables), scratch_folder(spark, "search"))
+    search = grid_search(family, _experiment(spark, tables, N_FOLDS), scratch_folder(spark, "search"))
     rows = [(number, *settings.values()) for number, settings in search.candidates.items()]
     scores = search.summary.select("candidate_no", "n_folds", "mean_accuracy", "mean_f1", "mean_kappa", "is_best")
     return small_table(spark, rows, f"candidate_no int, {parameters}").join(scores, "candidate_no")

@@ -34,7 +34,7 @@ def sample_classifier(arriving: DataFrame, labelled: DataFrame, output: str, wid
     """
     spark, model_location = arriving.sparkSession, f"{output}/model"
     if not has_classifier(spark, model_location):
-        training = Experiment(labelled, width).training
+        training = Experiment(labelled, width, n_folds=None).training
         save_classifier(spark, KNN.fit(training, n_neighbors=1), model_location)
     model = load_classifier(spark, model_location)
 

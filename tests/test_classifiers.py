@@ -7,18 +7,20 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from featureworks.models import forest, training
+from featureworks.models import svm, training
+from featureworks.models.bin_edges import bin_edges
 from featureworks.models.classifier import Fit
 from featureworks.models.families import DENSE, FAMILIES, FOREST, SVM
 from featureworks.models.net_layers import ConvLayers, DenseLayers
+from featureworks.models.nets import DenseNet
 from featureworks.models.selection import Experiment, cross_validate
 from featureworks.models.stages import ClassifierEstimator, ImageDescriber, ScoreEvaluator
 from featureworks.models.store import load_classifier, save_classifier
 from featureworks.models.training import Shards, TrainingSet
-from featureworks.queries import classifiers
+from featureworks.queries import classifiers, classifiers_sql
 from featureworks.sources.tables import read_table
 from tests import slow_models
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_matches_sql, assert_same_rows, by_key, plan_of, records, write_like
 
 SCHEMA = "sample_id bigint, label string, features array<float>"
 every_family = pytest.mark.parametrize("family", FAMILIES.values(), ids=FAMILIES)
@@ -53,6 +55,20 @@ def test_svm_agrees_with_the_exact_machine(spark, large_tables, sides, report, k
     assert np.mean(exact == [rows[sample_id]["prediction"] for sample_id in test.sample_id]) >= 0.97
 
 
+def test_svm_agrees_with_the_exact_machine_at_a_high_cost(spark, large_tables, sides):
+    known, asked = (np.stack(side.features, dtype=float) for side in sides)
+    exact = slow_models.exact_svm(slow_models.radial_kernel, 100, known, sides[0].label.to_numpy(), asked)
+    model = SVM.fit(Experiment(read_table(spark, large_tables, "leaf_samples"), n_folds=None).training, C=100)
+    assert np.mean(exact == np.array(model.classes)[model.rule.scores(asked).argmax(axis=1)]) >= 0.95
+
+
+def test_svm_takes_its_landmark_count_and_refuses_to_stop_early(spark):
+    samples = TrainingSet.of(blobs(spark), 12)
+    assert len(svm.SupportVectorMachine(landmarks=20).fit(samples).rule.landmarks) == 20
+    with pytest.raises(svm.NotConverged, match="over 2 passes"):
+        svm.SupportVectorMachine(max_passes=2).fit(samples, kernel="linear")
+
+
 def test_only_the_radial_kernel_separates_rings(spark):
     angles, ring = np.random.default_rng(0).uniform(0, 2 * np.pi, 200), np.arange(200) % 2
     samples = frame(spark, (1 + 2 * ring)[:, None] * np.column_stack([np.cos(angles), np.sin(angles)]), ring)
@@ -114,17 +130,60 @@ def test_a_stump_takes_the_split_with_the_least_impurity(spark):
     values = np.arange(600) % 6
     samples = frame(spark, values[:, None], np.array(list("aaabbc"))[values])
     stumps = FOREST.fit(TrainingSet.of(samples, 1), max_depth=1, n_estimators=40).rule
-    assert (stumps.threshold == 2).all() and len(np.unique(stumps.shares[:, 2, 1])) > 20
+    assert (stumps.threshold[stumps.roots] == 2).all()
+    assert len(np.unique(stumps.shares[stumps.left[stumps.roots] + 1, 1])) > 20
     np.testing.assert_allclose(stumps.scores(np.array([[2.0], [3.0]])), [[1, 0, 0], [0, 2 / 3, 1 / 3]], atol=0.02)
 
 
-def test_forest_grown_across_shards_is_as_good(spark, tables, monkeypatch):
-    experiment = Experiment(read_table(spark, tables, "leaf_samples"))
-    whole = by_key(FOREST.fit(experiment.training, n_estimators=100).predict(experiment.test), "sample_id")
-    monkeypatch.setattr(forest, "SHARD_ROWS", 200)
-    sharded = FOREST.fit(experiment.training, n_estimators=100).predict(experiment.test).collect()
-    assert slow_models.lead_over_commonest(sharded) >= 0.25
-    assert np.mean([row.prediction == whole[row.sample_id]["prediction"] for row in sharded]) > 0.85
+def test_trees_are_identical_from_any_number_of_shards_and_at_any_depth(spark, monkeypatch):
+    random, forests = np.random.default_rng(0), []
+    samples = frame(spark, random.normal(size=(500, 4)), random.integers(3, size=500))
+    for count in (1, 2, 7):
+        monkeypatch.setattr(TrainingSet, "shard_count", lambda *_, count=count: count)
+        model = FOREST.fit(TrainingSet.of(samples.repartition(count), 4), max_depth=13, n_estimators=10)
+        forests.append(vars(model.rule))
+    assert forests[0]["depth"] == 13
+    np.testing.assert_equal(forests[1:], forests[:2])
+
+
+def test_bin_edges_are_quantiles_of_all_samples_at_any_scale(spark):
+    features = (np.random.default_rng(0).normal(size=(3000, 3)) * [1, 1e-3, 1e30] + [0, 1, 0]).astype(np.float32)
+    features[:3] = [[1e35] * 3, [-1e35] * 3, [0] * 3]
+    edges = bin_edges(TrainingSet.of(frame(spark, features, "a" * 3000), 3), 8)
+    np.testing.assert_allclose((features <= edges[:, None]).mean(axis=1).T, [np.arange(1, 9) / 8] * 3, atol=0.01)
+
+
+def test_successive_steps_grow_with_the_samples_however_wide_they_are(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_BYTES", 50 * 4 * 8100)
+    columns = "id AS sample_id", "string(id % 2) AS label", "array_repeat(float(id % 2), 8100) AS features"
+    for n in (200, 800):
+        samples = TrainingSet.of(spark.range(n).selectExpr(*columns), 8100)
+        steps = DenseNet(replicas=2).fit(samples, batch_size=10, epochs=2, unit=2, unit2=2).rule.n_steps
+        assert n / 10 <= steps <= 1.3 * n / 10
+
+
+def test_smaller_shards_do_not_weaken_a_net(spark, large_tables, monkeypatch):
+    usual = ScoreEvaluator().evaluate(classifiers.dense_net(spark, large_tables))
+    monkeypatch.setattr(training, "SHARD_BYTES", 300_000)
+    assert ScoreEvaluator().evaluate(classifiers.dense_net(spark, large_tables)) >= usual - 0.01
+
+
+def test_hundreds_of_labels(spark, tables, tmp_path):
+    rows = [{**row, "label": f"class {number % 400}"} for number, row in enumerate(records(tables, "leaf_samples"))]
+    write_like(tables, "leaf_samples", rows, tmp_path / "leaf_samples.parquet")
+    folder = str(tmp_path)
+    assert_matches_sql(classifiers.knn_neighbours(spark, folder), folder, classifiers_sql.NEAREST_SAMPLES)
+    assert_matches_sql(classifiers.knn_cross_validate(spark, folder), folder, classifiers_sql.NEIGHBOUR_FOLD_SCORES)
+    assert classifiers.rbf_kernel_features(spark, folder).count() > 600
+    samples = TrainingSet.of(frame(spark, np.arange(300)[:, None], range(300)), 1)
+    assert FOREST.fit(samples, max_depth=2, n_estimators=5).rule.scores(np.zeros((1, 1))).shape == (1, 300)
+
+
+def test_an_experiment_is_one_table_from_which_counts_read_no_features(spark):
+    experiment = Experiment(blobs(spark))
+    views = [experiment.test, experiment.training.rows, *(experiment.folded(family).rows for family in (SVM, DENSE))]
+    assert len({frozenset(view.inputFiles()) for view in views}) == 1
+    assert not any("features" in plan_of(view.groupBy("label").count()) for view in views)
 
 
 @pytest.mark.parametrize(
@@ -207,8 +266,8 @@ def test_folds_with_a_rare_class_and_equal_vectors(spark, family):
 def test_mistakes_are_refused(spark):
     with pytest.raises(ValueError, match="no setting"):
         SVM.fit(TrainingSet.of(blobs(spark), 12), cost=3)
-    with pytest.raises(ValueError, match="classes"):
-        TrainingSet.of(frame(spark, np.zeros((300, 1)), range(300)), 1)
+    with pytest.raises(ValueError, match="max_depth"):
+        FOREST.canonical({"max_depth": 0})
 
 
 def test_stages_form_a_pipeline_that_can_be_saved(spark, tables, tmp_path):
