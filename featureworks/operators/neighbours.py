@@ -1,8 +1,9 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-Both sides are hashed into blocks of bounded size, and each pairing of a query block with a training block is a
-tile that one task searches by matrix products. A tile emits only ``k`` rows per query, so pairs of samples never
-become rows.
+Both sides are cut into blocks of bounded size, and a task searches a query block against a training block by matrix
+products. It emits only ``k`` rows per query, so pairs of samples never become rows. When both sides fill many blocks,
+the training side is stored once in the shared folder, and each task reads it past its own queries: the arithmetic
+of an exact search is quadratic, but nothing is copied per pair of blocks.
 
 Both sides have a unique ``sample_id`` and equally long, finite ``features``; the training side also has a
 ``label``. Results keep the queries' other columns and add ``neighbour_no`` from 1, ``neighbour_id``,
@@ -17,23 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.cluster import checkpoint, ship_library, task_slots
+from featureworks.cluster import checkpoint, scratch_folder, ship_library, spread, task_slots
 from featureworks.functions.matrices import to_lists, to_matrix
 from featureworks.functions.nearest import Matches, nearest_centres, nearest_rows
 from featureworks.operators.splits import hash_sample
+from featureworks.sources import filesystem
 
 BLOCK_BYTES = 48 << 20
 MIN_BLOCK_ROWS = 256
-MAX_CELLS = 8192
-CELL_SAMPLE_BYTES = 128 << 20
+CENTRE_BYTES = 128 << 20
 PILOT_QUERIES = 512
 
-_SAMPLES_PER_CELL = 16
-_LLOYD_STEPS = 4
+_LLOYD_STEPS = 2
 _MAX_TILE_TASKS_PER_SLOT = 64
 
 
@@ -46,22 +48,30 @@ def nearest_neighbours(
 
 
 def approximate_neighbours(
-    queries: DataFrame, training: DataFrame, k: int, width: int, recall: float = 0.96
+    queries: DataFrame,
+    training: DataFrame,
+    k: int,
+    width: int,
+    recall: float = 0.96,
+    n_cells: int | None = None,
+    pilot_queries: int = PILOT_QUERIES,
 ) -> DataFrame:
     """Nearly the ``k`` nearest training samples of every query, with their true distances.
 
-    The training samples are divided into cells around k-means centres, and a query is searched only in its
-    nearest cells. How many is measured, not assumed: enough to reach ``recall`` on a pilot of exact searches.
+    The training samples are divided into ``n_cells`` cells around k-means centres: by default the root of their
+    number, or as many as fit in ``CENTRE_BYTES``. A query is searched only in its nearest cells. How many is
+    measured, not assumed: enough to reach ``recall`` on the exact searches of ``pilot_queries`` queries.
     """
     training = checkpoint(_without_spare_copies(training, k))
     n_queries, n_training = queries.count(), training.count()
     if not (n_queries and n_training):
         return nearest_neighbours(queries, training, k, width)
 
-    centres = _centres(training, n_training, width)
+    n_cells = n_cells or max(min(math.isqrt(n_training), CENTRE_BYTES // (8 * width)), 1)
+    centres = _centres(training, n_training, n_cells)
     placed = checkpoint(_in_nearest_cells(training, centres, np.arange(len(centres)), 1))
     occupied = np.sort(placed.select("_cell").distinct().toArrow()["_cell"].to_numpy())
-    pilot = checkpoint(hash_sample(queries.select("sample_id", "features"), "sample_id", PILOT_QUERIES, n_queries))
+    pilot = checkpoint(hash_sample(queries.select("sample_id", "features"), "sample_id", pilot_queries, n_queries))
     # Visiting k occupied cells guarantees k neighbours.
     probes = max(k, _probes_needed(pilot, placed, centres, occupied, k, recall))
     return _Search(k, width).run(_in_nearest_cells(queries, centres, occupied, probes), placed)
@@ -85,15 +95,41 @@ class _Search:
         schema = StructType([*carried, *training.schema[:2]]).add("_squared", "double")
 
         block_rows = max(BLOCK_BYTES // (4 * max(self.width, 1)), 1)
+        distance = F.sqrt("_squared").alias("distance")
+        result = *carried.names, "neighbour_no", "neighbour_id", "neighbour_label", distance
+        if sizes.shape[1] == 1 and sizes.min() > block_rows:
+            return self._past_stored(queries, training, block_rows, schema).select(*result)
         if sizes.shape[1] == 1 and 0 < sizes[0, 0] <= block_rows < sizes[1, 0]:
             found = self._in_place(queries, training, block_rows, schema)
         else:
             found = self._in_tiles(queries, training, sizes, block_rows, schema)
 
         place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
-        best = found.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= self.k)
-        distance = F.sqrt("_squared").alias("distance")
-        return best.select(*carried.names, "neighbour_no", "neighbour_id", "neighbour_label", distance)
+        return found.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= self.k).select(*result)
+
+    def _past_stored(self, queries: DataFrame, training: DataFrame, block_rows: int, schema: StructType) -> DataFrame:
+        """Keep a block of queries in each task, with its best matches so far, and stream the training side past it."""
+        spark = queries.sparkSession
+        location = filesystem.qualify(spark, f"{scratch_folder(spark, 'neighbours')}/training")
+        options = {"parquet.block.row.count.limit": block_rows, "parquet.enable.dictionary": False}
+        training.drop("_cell").write.options(**options).parquet(location)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for asked in _blocks(batches, block_rows):
+                best = []
+                for known in _blocks(_stored_batches(location, block_rows), block_rows):
+                    ranked = self._ranked(pa.concat_tables([*best, self._search_tile(asked, known)]))
+                    best = [ranked.drop_columns("neighbour_no")]
+                yield from ranked.to_batches()
+
+        return spread(queries.drop("_cell"), "sample_id").mapInArrow(search, schema.add("neighbour_no", "integer"))
+
+    def _ranked(self, found: pa.Table) -> pa.Table:
+        """Each query's ``k`` best matches, with their ``neighbour_no``."""
+        found = found.sort_by([(name, "ascending") for name in ("sample_id", "_squared", "neighbour_id")])
+        query = found["sample_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        numbers = (np.arange(len(query)) - np.searchsorted(query, query) + 1).astype(np.int32)
+        return found.append_column("neighbour_no", pa.array(numbers)).filter(numbers <= self.k)
 
     def _in_place(self, queries: DataFrame, training: DataFrame, block_rows: int, schema: StructType) -> DataFrame:
         """Send a single block of queries, such as a micro-batch, to a training table that is too large to move."""
@@ -156,8 +192,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def _stored_batches(location: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    system, folder = filesystem.arrow_path(location)
+    for entry in system.get_file_info(fs.FileSelector(folder)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=system) as file:
+                yield from file.iter_batches(batch_rows, use_threads=False)
+
+
 def _cell_sizes(queries: DataFrame, training: DataFrame) -> np.ndarray:
-    """The number of queries and of training samples in each of the at most ``MAX_CELLS`` cells."""
+    """The number of queries and of training samples in each cell."""
     sides = queries.select(F.lit(0).alias("side"), "_cell").union(training.select(F.lit(1), "_cell"))
     counts = sides.groupBy("side", "_cell").count().collect()
     sizes = np.zeros((2, max((cell for _, cell, _ in counts), default=0) + 1))
@@ -177,19 +221,37 @@ def _without_spare_copies(training: DataFrame, k: int) -> DataFrame:
     return training.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
 
-def _centres(training: DataFrame, n: int, width: int) -> np.ndarray:
-    """About the root of ``n`` centres, from a few steps of k-means on a sample of bounded size."""
-    count = max(min(math.isqrt(n), MAX_CELLS, CELL_SAMPLE_BYTES // (4 * width * _SAMPLES_PER_CELL)), 1)
-    drawn = hash_sample(training.select("sample_id", "features"), "sample_id", count * _SAMPLES_PER_CELL, n)
-    sample = to_matrix(drawn.toArrow()["features"])
-    centres = sample[:count].astype(float)
+def _centres(training: DataFrame, n: int, count: int) -> np.ndarray:
+    """Random samples, moved by a few steps of k-means over all samples. Only the centres leave the executors."""
+    ship_library(training.sparkSession)
+    drawn = hash_sample(training.select("sample_id", "features"), "sample_id", count, n)
+    centres = to_matrix(drawn.toArrow()["features"]).astype(float)
     for _ in range(_LLOYD_STEPS):
-        cells = nearest_centres(sample, centres, 1)[:, 0]
-        for cell in np.unique(cells):
-            centres[cell] = sample[cells == cell].mean(axis=0, dtype=float)
+        moved = _cell_means(training, centres).toArrow()
+        centres[moved["cell"].to_numpy()] = to_matrix(moved["mean"])
     return centres
 
 
+def _cell_means(training: DataFrame, centres: np.ndarray) -> DataFrame:
+    shared = training.sparkSession.sparkContext.broadcast(centres)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, sizes = np.zeros_like(shared.value), np.zeros(len(shared.value), int)
+        for batch in batches:
+            features = to_matrix(batch["features"])
+            cells = nearest_centres(features, shared.value, 1)[:, 0]
+            np.add.at(sums, cells, features.astype(float))
+            np.add.at(sizes, cells, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(sizes), "n": sizes[sizes > 0], "sum": to_lists(sums[sizes > 0])})
+
+    def divide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.column_stack([batch["n"], to_matrix(batch["sum"])]).sum(axis=0) for batch in batches)
+        yield pa.record_batch({"cell": [key[0].as_py()], "mean": [total[1:] / total[0]]})
+
+    partial = training.select("features").mapInArrow(add_up, "cell bigint, n bigint, sum array<double>")
+    return partial.groupBy("cell").applyInArrow(divide, "cell bigint, mean array<double>")
+
+
 def _in_nearest_cells(samples: DataFrame, centres: np.ndarray, allowed: np.ndarray, count: int) -> DataFrame:
     """One row per sample and ``_cell`` among its ``count`` nearest allowed ones."""
     ship_library(samples.sparkSession)

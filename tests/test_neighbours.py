@@ -5,7 +5,7 @@ import pytest
 
 from featureworks.operators import neighbours
 from featureworks.queries import classifiers
-from tests.support import assert_same_rows, plan_of, records
+from tests.support import assert_same_rows, plan_of, records, shuffled_bytes
 
 SCHEMA = "sample_id bigint, label string, fold int, features array<float>"
 
@@ -29,17 +29,30 @@ def found(result):
 
 @pytest.mark.parametrize("other_folds_only", [False, True])
 @pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-3, 1000), (1e30, 0), (1e-30, 0)])
-def test_exact_over_many_tiles_with_a_third_of_the_samples_equal(spark, monkeypatch, scale, offset, other_folds_only):
-    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 1500)
+@pytest.mark.parametrize("bound", [("BLOCK_BYTES", 1500), ("MIN_BLOCK_ROWS", 50)], ids=["stored", "tiles"])
+def test_exact_in_blocks_with_a_third_of_the_samples_equal(spark, monkeypatch, scale, offset, other_folds_only, bound):
+    monkeypatch.setattr(neighbours, *bound)
     vectors = (np.random.default_rng(0).normal(size=(240, 7)) * scale + offset).astype(np.float32)
     vectors[::3] = vectors[0]
     samples = frame(spark, vectors)
     result = neighbours.nearest_neighbours(samples, samples, 4, 7, other_folds_only)
     assert not any(word in plan_of(result) for word in ("Broadcast", "Cartesian"))
-    assert plan_of(result).count("Exchange") == 3
+    assert plan_of(result).count("Exchange") == (0 if "BLOCK_BYTES" in bound else 3)
     assert_same_rows(found(result), every_pair(vectors, vectors, 4, other_folds_only))
 
 
+def test_the_shuffle_of_wide_samples_grows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 10 * 4 * 8100)
+    shuffled = []
+    for n in (40, 160):
+        features = "transform(sequence(1, 8100), at -> float(hash(id, at))) AS features"
+        samples = spark.range(n, numPartitions=1).selectExpr("string(id) AS sample_id", "'a' AS label", features)
+        result = neighbours.nearest_neighbours(samples, samples, 1, 8100)
+        assert [row.sample_id == row.neighbour_id for row in result.collect()] == [True] * n
+        shuffled.append(shuffled_bytes(result))
+    assert 0 < shuffled[1] <= 4.4 * shuffled[0] and shuffled[1] <= 1.1 * 160 * 4 * 8100
+
+
 def test_a_few_queries_search_a_large_table_where_it_lies(spark, monkeypatch, configure):
     monkeypatch.setattr(neighbours, "BLOCK_BYTES", 400)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "6")
