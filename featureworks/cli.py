@@ -8,14 +8,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureworks.models.families import FAMILIES
-from featureworks.plans import adverts, classifiers, leaf_disease, photo_audit, photo_features, pricing
+from featureworks.functions.gradients import DescriptorSettings
+from featureworks.models.classifier import Family
+from featureworks.models.families import FAMILIES, families_with
+from featureworks.plans import (
+    adverts,
+    classifiers,
+    ingest,
+    leaf_disease,
+    photo_audit,
+    photo_features,
+    pricing,
+    retraining,
+)
 from featureworks.sources.tables import stream_table
 from featureworks.streaming import adverts as advert_streams
 from featureworks.streaming import leaves as leaf_streams
 from featureworks.streaming.job import StreamJob
 
 type Report = dict[str, DataFrame]
+type Families = Sequence[Family]
 
 _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,10 +37,19 @@ _SESSION_DEFAULTS = {
 _OPTIONS = {
     "every": {"help": "keep running at an interval such as '1 minute', instead of stopping once caught up"},
     "family": {"choices": list(FAMILIES), "help": "the kind of classifier"},
+    "landmarks": {"type": int, "help": "at how many samples the radial kernel is approximated"},
     "on_unreadable": {"choices": ["keep", "skip", "fail"], "help": "what to do with a file that does not decode"},
+    "replicas": {"type": int, "help": "how many tasks train a net side by side; by default one per four cores"},
+    "scanner_formats": {"action": "store_true", "help": "also read BMP and TIFF files"},
     "search": {"action": "store_true", "help": "also run the five grid searches"},
+    "upright": {"action": "store_true", "help": "turn photos by their EXIF orientation"},
     "width": {"type": int, "help": "the number of features; by default the commonest"},
 }
+# Parameters that are built from several options: what builds each, and from which of its own parameters.
+_BUILT = {
+    "families": (families_with, ("landmarks", "replicas")),
+    "settings": (DescriptorSettings, ("upright", "scanner_formats")),
+}
 
 
 def load_csv(spark: SparkSession, folder: str, output: str) -> Report:
@@ -36,6 +57,11 @@ def load_csv(spark: SparkSession, folder: str, output: str) -> Report:
     return _by_status(adverts.load_exports(spark, folder, output).rows)
 
 
+def ingest_csv(spark: SparkSession, folder: str, output: str) -> Report:
+    """Load a tree of CSV files without a schema into one typed table, matching columns by each file's header."""
+    return {"columns": ingest.ingest_unknown_csv(spark, folder, output).columns}
+
+
 def price_report(spark: SparkSession, folder: str, output: str) -> Report:
     """Fit the price regression on a folder of CSV exports and report its errors."""
     return pricing.price_report(spark, folder, output)
@@ -63,29 +89,59 @@ def price_arrivals(spark: SparkSession, arrivals: str, model: str, output: str)
     return _by_status(pricing.price_arrivals(spark.read.parquet(arrivals), model, output).rows)
 
 
-def scan_photos(spark: SparkSession, root: str, output: str, on_unreadable: str = "keep") -> Report:
+def serve_prices(spark: SparkSession, listings: str, output: str) -> Report:
+    """Fit the price regression on a stored listing table, and start a model registry in which it serves."""
+    retraining.start_serving(adverts.listing_table(spark, listings).read(), output)
+    return {}
+
+
+def retrain_prices(spark: SparkSession, listings: str, output: str) -> Report:
+    """Refit the price regression on a stored listing table, and let the better version serve in the registry."""
+    return {"comparison": retraining.retrain(adverts.listing_table(spark, listings).read(), output)}
+
+
+def scan_photos(
+    spark: SparkSession, root: str, output: str, settings: DescriptorSettings, on_unreadable: str = "keep"
+) -> Report:
     """Decode a tree of photos into a table of pixels."""
-    return {"formats": photo_audit.scan_photos(spark, root, output, on_unreadable).groupBy("file_format").count()}
+    scanned = photo_audit.scan_photos(spark, root, output, on_unreadable, **settings.decoding)
+    return {"formats": scanned.groupBy("file_format").count()}
+
 
+def import_scans(spark: SparkSession, root: str, output: str) -> Report:
+    """Decode a tree that also holds BMP and TIFF files, quarantining the unreadable ones."""
+    return _by_status(photo_audit.import_scans(spark, root, output).rows)
 
-def build_descriptors(spark: SparkSession, root: str, output: str, on_unreadable: str = "keep") -> Report:
+
+def describe_upright(spark: SparkSession, root: str, output: str) -> Report:
+    """Turn a tree of phone photos upright and describe them."""
+    return _by_status(photo_features.describe_upright(spark, root, output).rows)
+
+
+def build_descriptors(
+    spark: SparkSession, root: str, output: str, settings: DescriptorSettings, on_unreadable: str = "keep"
+) -> Report:
     """Turn a tree of class folders into a table of labelled descriptors."""
-    return _by_status(photo_features.build_descriptors(spark, root, output, on_unreadable=on_unreadable).rows)
+    return _by_status(photo_features.build_descriptors(spark, root, output, settings, on_unreadable).rows)
 
 
-def refresh_descriptors(spark: SparkSession, uploads: str, output: str) -> Report:
+def refresh_descriptors(spark: SparkSession, uploads: str, output: str, settings: DescriptorSettings) -> Report:
     """Apply a table of added, replaced and removed photos to a descriptor table."""
-    return _by_status(photo_features.refresh_descriptors(spark.read.parquet(uploads), output).rows)
+    return _by_status(photo_features.refresh_descriptors(spark.read.parquet(uploads), output, settings).rows)
 
 
-def study_photos(spark: SparkSession, root: str, output: str, search: bool = False) -> Report:
+def study_photos(
+    spark: SparkSession, root: str, output: str, settings: DescriptorSettings, families: Families, search: bool = False
+) -> Report:
     """Describe a tree of class folders, then train, cross-validate and test five classifiers."""
-    return leaf_disease.study_photos(spark, root, output, with_search=search)
+    return leaf_disease.study_photos(spark, root, output, settings, search, families)
 
 
-def train_photos(spark: SparkSession, root: str, output: str, family: str = "svm") -> Report:
+def train_photos(
+    spark: SparkSession, root: str, output: str, settings: DescriptorSettings, families: Families, family: str = "svm"
+) -> Report:
     """Fit a classifier on a tree of class folders and store it in OUTPUT/model."""
-    leaf_disease.train_on_photos(spark, root, output, FAMILIES[family])
+    leaf_disease.train_on_photos(spark, root, output, next(each for each in families if each.name == family), settings)
     return {}
 
 
@@ -94,19 +150,25 @@ def diagnose_uploads(spark: SparkSession, uploads: str, model: str, output: str)
     return _by_status(leaf_disease.diagnose_uploads(spark.read.parquet(uploads), model, output).rows)
 
 
-def compare_classifiers(spark: SparkSession, samples: str, output: str, width: int | None = None) -> Report:
+def compare_classifiers(
+    spark: SparkSession, samples: str, output: str, families: Families, width: int | None = None
+) -> Report:
     """Cross-validate and test five classifiers on a feature table."""
-    return classifiers.compare_classifiers(spark.read.parquet(samples), output, width)
+    return classifiers.compare_classifiers(spark.read.parquet(samples), output, width, families)
 
 
-def search_classifiers(spark: SparkSession, samples: str, output: str, width: int | None = None) -> Report:
+def search_classifiers(
+    spark: SparkSession, samples: str, output: str, families: Families, width: int | None = None
+) -> Report:
     """Tune five classifiers on a feature table. Run it again to resume after a stop."""
-    return {"winners": classifiers.search_classifiers(spark.read.parquet(samples), output, width)}
+    return {"winners": classifiers.search_classifiers(spark.read.parquet(samples), output, width, families)}
 
 
-def label_samples(spark: SparkSession, samples: str, output: str, width: int | None = None) -> Report:
+def label_samples(
+    spark: SparkSession, samples: str, output: str, families: Families, width: int | None = None
+) -> Report:
     """Fit and store five classifiers, and diagnose a feature table's unlabelled samples with each."""
-    return {"predictions": classifiers.label_samples(spark.read.parquet(samples), output, width)}
+    return {"predictions": classifiers.label_samples(spark.read.parquet(samples), output, width, families)}
 
 
 def stream_csv(spark: SparkSession, folder: str, output: str, every: str | None = None) -> Report:
@@ -149,8 +211,10 @@ def stream_searches(spark: SparkSession, verdicts: str, runs: str, output: str,
 
 
 COMMANDS = (
-    *(load_csv, price_report, store_listings, merge_arrivals, train_prices, price_arrivals),
-    *(scan_photos, build_descriptors, refresh_descriptors, study_photos, train_photos, diagnose_uploads),
+    *(load_csv, ingest_csv, price_report, store_listings, merge_arrivals),
+    *(train_prices, price_arrivals, serve_prices, retrain_prices),
+    *(scan_photos, import_scans, describe_upright, build_descriptors, refresh_descriptors),
+    *(study_photos, train_photos, diagnose_uploads),
     *(compare_classifiers, search_classifiers, label_samples),
     *(stream_csv, stream_nulls, stream_prices, stream_errors, stream_uploads, stream_samples, stream_searches),
 )
@@ -174,18 +238,31 @@ def _parser() -> argparse.ArgumentParser:
         job = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         job.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
-                job.add_argument(name, metavar=name.upper())
+            if name in _BUILT:
+                build, options = _BUILT[name]
+                for option in options:
+                    _add_argument(job, inspect.signature(build).parameters[option])
             else:
-                job.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
+                _add_argument(job, parameter)
     return parser
 
 
+def _add_argument(job: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        job.add_argument(parameter.name, metavar=parameter.name.upper())
+    else:
+        job.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **_OPTIONS[parameter.name])
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of each table that it reports."""
     arguments = vars(_parser().parse_args(argv))
+    command = arguments.pop("command")
+    for name in _BUILT.keys() & inspect.signature(command).parameters.keys():
+        build, options = _BUILT[name]
+        arguments[name] = build(**{option: arguments.pop(option) for option in options})
     builder = SparkSession.builder.appName("featureworks").config(map=_SESSION_DEFAULTS)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    for name, table in arguments.pop("command")(spark, **arguments).items():
+    for name, table in command(spark, **arguments).items():
         print(name)
         table.show()

@@ -9,7 +9,8 @@ from featureworks.cluster import scratch_folder
 from featureworks.models import elastic_net
 from featureworks.operators.regression_scores import regression_errors
 from featureworks.operators.splits import TEST, side
-from featureworks.plans import pricing
+from featureworks.plans import pricing, retraining
+from featureworks.plans.adverts import listing_table, merge_arrivals, store_listings
 from featureworks.plans.pricing import CATEGORIES, FEATURES, PRICE, PriceModel
 from featureworks.sources.tables import read_table
 
@@ -58,6 +59,15 @@ def price_new_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return priced.rows.select("arrival_id", "listing_id", "status", "prediction")
 
 
+def price_model_retrain(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored model beside one refitted after merging the ``car_arrivals``, and which of them serves from now on."""
+    output, listings = scratch_folder(spark, "retraining"), read_table(spark, tables, "car_listings")
+    retraining.start_serving(listings, f"{output}/registry")
+    store_listings(listings, f"{output}/listings")
+    merge_arrivals(read_table(spark, tables, "car_arrivals"), f"{output}/listings")
+    return retraining.retrain(listing_table(spark, f"{output}/listings").read(), f"{output}/registry").drop("folder")
+
+
 def _predicted(spark: SparkSession, tables: str) -> DataFrame:
     adverts = read_table(spark, tables, "car_listings")
     return PriceModel.fit(adverts).predict_examples(adverts)

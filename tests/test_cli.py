@@ -5,7 +5,7 @@ import pytest
 from featureworks import cli
 from featureworks.sources.tables import table_location
 from featureworks.sources.versioned import read_published
-from tests.support import records
+from tests.support import records, write_files
 
 
 @pytest.fixture
@@ -13,9 +13,7 @@ def run(spark, tiny_tables, tmp_path, capsys):
     """Run a command line in which ``@name`` is a given table and ``./name`` a location of the test's own."""
     files = {f"exports/{row['file_name']}": row["content"].encode() for row in records(tiny_tables, "car_csv_files")}
     files |= {row["file_path"]: row["content"] for row in records(tiny_tables, "leaf_files")}
-    for path, content in files.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
+    write_files(tmp_path, files)
 
     def expand(word):
         if word.startswith("@"):
@@ -38,10 +36,11 @@ def test_price_report_on_a_folder(spark, run, tmp_path):
     ("lines", "shown"),
     [
         (["load-csv ./exports ./out"], "accepted"),
+        (["ingest-csv ./exports ./out"], "km_driven"),
         (["stream-csv ./exports ./out"], "accepted"),
         (["store-listings @car_listings ./out", "merge-arrivals @car_arrivals ./out"], "inserted"),
         (["train-prices @car_listings ./model", "price-arrivals @car_arrivals ./model ./out"], "priced"),
-        (["scan-photos ./Training ./out --on-unreadable skip"], "jpeg"),
+        (["scan-photos ./Training ./out --on-unreadable skip --upright"], "jpeg"),
         (["build-descriptors ./Training ./out", "refresh-descriptors @leaf_uploads ./out"], "unlabelled"),
         (["train-photos ./Training ./a --family knn", "diagnose-uploads @leaf_uploads ./a/model ./b"], "classified"),
     ],
