@@ -31,7 +31,7 @@ class BloomFilter:
 
     @classmethod
     def of_column(cls, table: DataFrame, column: str) -> BloomFilter:
-        """A filter of a column of any length. Its bits are merged by an aggregation, and the keys stay where they are."""
+        """A filter of a column of any length. An aggregation merges the bits, so the keys are never gathered."""
         n_bits, key = _size_for(table.count()), F.col(column)
         probes = [F.shiftright(key, 32) + probe * key.bitwiseAND(_LOW_HALF) for probe in range(N_PROBES)]
         bits = table.select(F.explode(F.array(*(probe.bitwiseAND(n_bits - 1) for probe in probes))).alias("bit"))

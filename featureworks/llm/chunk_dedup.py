@@ -37,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS
 
     Adds ``n_repeated_words``, the words in such runs shared with any other document, first occurrences included;
     ``n_removed_words``; and ``removed_spans``, the code point ranges of the original text that are gone. With the
-    defaults, every shared passage of over 50 words is found. Its ends are blurred: up to a chunk or two may stay, and an
+    defaults, every shared passage of over 50 words is found. Its ends are blurred: a chunk or two may stay, and an
     adjoining word that happens to be a chunk elsewhere goes with it. Repeats within one document are left alone.
 
     Null, blank and short texts come back unchanged, and so do rows without a ``doc_id``. Rows that share a
@@ -128,7 +128,8 @@ def _long_runs(shared: DataFrame, min_run_words: int) -> DataFrame:
 
 def _with_run(stretches: DataFrame, *by: str) -> DataFrame:
     """Give stretches of words that adjoin the same ``run``: the number of words skipped before them."""
-    covered = F.sum("n_words").over(Window.partitionBy(*by).orderBy("first_word").rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy(*by).orderBy("first_word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = F.sum("n_words").over(so_far)
     return stretches.withColumn("run", F.col("first_word") + F.col("n_words") - covered)
 
 

@@ -35,7 +35,7 @@ class ChainField:
 
     @classmethod
     def fit(cls, chains: Chains, tags: np.ndarray, counts: np.ndarray, n_features: int) -> ChainField:
-        """Maximise the penalised likelihood of the tags by resilient propagation. Chain ``i`` counts ``counts[i]`` times."""
+        """Maximise the penalised likelihood of the tags by resilient propagation, weighing chains by ``counts``."""
         token_counts = np.repeat(counts, np.diff(chains.bounds))
         tagged_pairs = tags & np.roll(tags, 1) & _has_predecessor(chains.bounds)
         penalties = np.r_[np.full(n_features, L2_PENALTY), 0, 1]

@@ -67,7 +67,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     The result follows from a row's text alone, so repeated rows and null ids get theirs like any other. Null and
     empty texts overlap nothing, on either side, and an empty benchmark flags nothing.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    key = F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")
+    keyed = docs.select(*key, F.struct("*").alias("row"))
     texts = keyed.select("doc_id", "text_hash", "row.text")
     rows = lookup(keyed, measure(_overlaps(texts, benchmark, rule)), ["doc_id", "text_hash"])
     row = F.col("row").withField("contaminated", F.col("overlaps").isNotNull())
@@ -88,9 +89,11 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
     items = _item_seeds(benchmark, rule)
     wanted = spark.sparkContext.broadcast(BloomFilter.of_column(items.frame, "seed"))
     seeds = texts.mapInArrow(
-        lambda batches: _seeds(batches, rule, _DOCUMENT_FILLER, wanted.value), f"doc_id bigint, text_hash bigint, {_SEEDS}"
+        lambda batches: _seeds(batches, rule, _DOCUMENT_FILLER, wanted.value),
+        f"doc_id bigint, text_hash bigint, {_SEEDS}",
     )
-    hits = lookup(seeds, items, ["seed"]).withColumn("agreeing", _agreeing(rule)).withColumn("verified", _verified(rule))
+    hits = lookup(seeds, items, ["seed"]).withColumn("agreeing", _agreeing(rule))
+    hits = hits.withColumn("verified", _verified(rule))
 
     verified = F.col("verified")
     origin = F.when(verified > 0, F.col("position") - rule.flank)

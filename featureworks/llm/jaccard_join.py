@@ -72,7 +72,9 @@ def jaccard_join(
     return result if count_links else result.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Keep the document with the least ``doc_id`` of every component of :func:`jaccard_join`, with all its columns.
 
     Of rows that share a ``doc_id`` one stays at most. Rows without a ``doc_id`` and texts without words all stay.
@@ -93,7 +95,8 @@ def _group_anchors(sets: DataFrame) -> DataFrame:
     """For each group that shares a prefix shingle or has several members, the ``anchors`` of its neighbourhoods."""
     prefix = F.slice("shared", 1, F.col("n_prefix").cast("int"))
     groups = sets.select("group_key", "doc_id", prefix.alias("prefix")).groupBy("group_key")
-    groups = groups.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_sets"), F.first("prefix").alias("prefix"))
+    groups = groups.agg(F.min("doc_id"), F.count("*"), F.first("prefix"))
+    groups = groups.toDF("group_key", "leader", "n_sets", "prefix")
     index = checkpoint(groups).select("group_key", "leader", "n_sets", F.explode("prefix").alias("shingle"))
     anchors = index.groupBy("shingle").agg(F.min("leader").alias("anchor"), F.sum("n_sets").alias("n_sets"))
     anchored = lookup(index, measure(anchors.where("n_sets > 1").drop("n_sets")), ["shingle"])

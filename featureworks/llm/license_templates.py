@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that stands for a licence. A match must include all of its ``key_words``, which tell it from its kin."""
+    """A wording that stands for a licence. A match must include all ``key_words``, which tell it from its kin."""
 
     license: str
     text: str

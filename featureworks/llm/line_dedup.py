@@ -23,7 +23,7 @@ _BLANKS = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate(docs: DataFrame, site: str | Column = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Take out of every text all lines that occur on at least ``min_sites`` sites; add ``n_lines``, ``n_removed_lines``.
+    """Take out of every text the lines on at least ``min_sites`` sites, and add ``n_lines`` and ``n_removed_lines``.
 
     ``site`` is a column or an expression, such as the host of a URL. Lines end at line feeds and are compared by a
     64-bit hash, without the blanks around them. Blank lines always stay, as do the order and spelling of the rest.
@@ -51,7 +51,7 @@ def remove_boilerplate(docs: DataFrame, site: str | Column = "source", min_sites
 
 
 def boilerplate_lines(docs: DataFrame, site: str | Column = "source", min_sites: int = MIN_SITES) -> Measured:
-    """``line_hash``, ``n_occurrences`` and ``n_sites`` of the lines on enough sites, and whether that count ``is_exact``."""
+    """``line_hash``, ``n_occurrences`` and ``n_sites`` of the lines on enough sites, and if the last ``is_exact``."""
     if min_sites < 1:
         raise ValueError("A line must be on at least one site to be removed.")
     site = (F.col(site) if isinstance(site, str) else site).cast("string")
@@ -59,7 +59,8 @@ def boilerplate_lines(docs: DataFrame, site: str | Column = "source", min_sites:
     lines = _hashed_lines(docs.select(F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), "text"))
     margin = math.ceil(DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**SKETCH_BITS) * min_sites)
     spreads = lines.groupBy("line_hash").agg(
-        F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("n_sites")
+        F.count("*").alias("n_occurrences"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("n_sites"),
     )
     wide = measure(spreads.where((F.col("n_sites") >= min_sites - margin) & (F.col("n_occurrences") >= min_sites)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import bisect
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
 
 def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -40,7 +40,8 @@ def longest_increasing(values: Sequence[int]) -> list[int]:
 
 def _anchors(text: Sequence, template: Sequence, start: int, end: int, low: int, high: int) -> list[tuple[int, int]]:
     """The anchors of one gap. Equal words that adjoin an earlier anchor come first, and failing all else, its ends."""
-    heads, tails = zip(range(start, end), range(low, high)), zip(range(end - 1, start - 1, -1), range(high - 1, low - 1, -1))
+    heads = zip(range(start, end), range(low, high))
+    tails = zip(reversed(range(start, end)), reversed(range(low, high)))
     head, tail = _equal_run(text, template, heads), _equal_run(text, template, tails)[::-1]
     if head and low > 0:
         return head
@@ -51,7 +52,7 @@ def _anchors(text: Sequence, template: Sequence, start: int, end: int, low: int,
     return [unique[place] for place in longest_increasing([j for _, j in unique])] or head or tail
 
 
-def _equal_run(text: Sequence, template: Sequence, places) -> list[tuple[int, int]]:
+def _equal_run(text: Sequence, template: Sequence, places: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     run = []
     for i, j in places:
         if text[i] != template[j]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint, ship_library, task_slots
@@ -66,7 +66,7 @@ def ordered_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Prefix
     return Prefixes(sizes, checkpoint(prefixed))
 
 
-def _by_bucket(rows: DataFrame, n_buckets: int):
+def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
     return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.llm import arrays
@@ -108,6 +109,8 @@ class QualityClassifier:
         """The rows whose score reaches the threshold, unchanged."""
         return docs.where(self._scorer(docs)("text") >= threshold)
 
-    def _scorer(self, docs: DataFrame):
-        trees = self.trees
-        return text_function(docs.sparkSession, lambda texts: pa.array(trees.probabilities(_statistic_rows(texts))), "double")
+    def _scorer(self, docs: DataFrame) -> Callable[..., Column]:
+        def score(texts: pa.Array) -> pa.Array:
+            return pa.array(self.trees.probabilities(_statistic_rows(texts)))
+
+        return text_function(docs.sparkSession, score, "double")

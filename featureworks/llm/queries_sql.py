@@ -38,7 +38,7 @@ WITH lines AS (
     SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 5 AS goes FROM lines
 )
 SELECT doc_id,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') END AS text,
+    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''), NULL) AS text,
     count(line)::INT AS n_lines, count(*) FILTER (goes)::INT AS n_removed_lines
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """

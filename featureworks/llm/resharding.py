@@ -149,7 +149,7 @@ def _is_plain_parquet(docs: DataFrame) -> bool:
 
 
 def _located(scan: DataFrame) -> DataFrame:
-    """Each ``row`` of a file scan as a struct, with its ``path``, its ``row_no`` there and the ``split`` it is read in."""
+    """Each ``row`` of a file scan as a struct, with its ``path``, its ``row_no`` there and its task's ``split``."""
     origin = scan.metadataColumn("_metadata")
     return scan.select(
         F.struct("*").alias("row"),
@@ -182,7 +182,8 @@ def _deal_blocks(blocks: DataFrame, transfers: Mapping[tuple[int, int], int]) ->
 
     so_far = Window.partitionBy("old_shard").orderBy("place", "first_row")
     middle = F.sum("n_bytes").over(so_far) - F.ceil(F.col("n_bytes") / 2)
-    dealt_blocks = blocks.withColumn("middle", middle).join(shares, "old_shard").where("low <= middle and middle < high")
+    placed = blocks.withColumn("middle", middle)
+    dealt_blocks = placed.join(shares, "old_shard").where("low <= middle and middle < high")
     runs = dealt_blocks.groupBy("shard", "old_shard", "place", "path").agg(
         F.min("first_row").alias("first_row"), F.sum("n_rows").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
     )

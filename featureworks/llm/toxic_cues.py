@@ -65,7 +65,7 @@ def _signatures(texts: pa.Array) -> pa.Array:
 def _find_cues(sample: DataFrame) -> np.ndarray:
     """The features so lopsided that, among all that are in as many documents, chance would hardly make one so."""
     counts = sample.mapInArrow(_count_features, "key bigint, n bigint, n_toxic bigint")
-    counts = checkpoint(counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"))
+    counts = checkpoint(counts.groupBy("key").sum("n", "n_toxic").toDF(*counts.columns).where("n > 1"))
     # One row per document count, so there are no more than the sample has documents.
     rivals = checkpoint(counts.groupBy("n").agg(F.count("*").alias("n_rivals"), F.sum("n_toxic").alias("all_toxic")))
     base = rivals.agg(F.try_divide(F.sum("all_toxic"), F.sum(F.col("n") * F.col("n_rivals")))).first()[0] or 0

@@ -136,7 +136,8 @@ class ToxicityTagger:
         marginals, _ = self.field.marginals(self.vocabulary.chains(words))
         any_toxic, *amounts = _Evidence.of(marginals, words.bounds)
         scores = any_toxic * logistic(self.severity[0] + np.dot(self.severity[1:], amounts))
-        return arrays.to_structs({"score": scores.round(9), "toxic_spans": spans_of(words, marginals >= span_threshold)})
+        spans = spans_of(words, marginals >= span_threshold)
+        return arrays.to_structs({"score": scores.round(9), "toxic_spans": spans})
 
 
 def _tagged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
