@@ -82,10 +82,22 @@ def lookup(
     if table.is_small:
         return null_safe_join(facts, F.broadcast(table.frame), on, "left")
     if counted_in:
-        hot = _hottest(table.frame.select(*on, F.col(counted_in).alias("_n")), on, ROWS_PER_SALT)
+        hot = _hottest(table.frame, on, counted_in, ROWS_PER_SALT)
     else:
         hot = hot_keys(facts if keys_like is None else keys_like, on, ROWS_PER_SALT)
-    return salted_join(facts, table.frame, hot, spread_by=F.to_json(F.struct(*facts.columns)))
+    return salted_join(facts, table.frame, hot, _whole_row(facts))
+
+
+def join_summary(facts: DataFrame, summary: DataFrame, on: Sequence[str], counted_in: str) -> DataFrame:
+    """Like :func:`lookup`, for an aggregate of the facts that grows as they do and so is never broadcast."""
+    summary = checkpoint(summary)
+    hot = _hottest(summary, on, counted_in, ROWS_PER_SALT)
+    return salted_join(facts, summary.drop(counted_in), hot, _whole_row(facts))
+
+
+def _whole_row(facts: DataFrame) -> Column:
+    # Maps cannot be hashed as they are.
+    return F.to_json(F.struct(*facts.columns))
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
@@ -94,12 +106,12 @@ def hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFra
     There are at most ``MAX_HOT_KEYS`` of them, so they can be broadcast. No key beyond these can hold more than
     that fraction of the rows, and it is joined whole.
     """
-    return _hottest(facts.groupBy(*on).agg(F.count("*").alias("_n")), on, rows_per_salt)
+    return _hottest(facts.groupBy(*on).agg(F.count("*").alias("_n")), on, "_n", rows_per_salt)
 
 
-def _hottest(sizes: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    hot = sizes.where(F.col("_n") > rows_per_salt).orderBy(F.desc("_n"), *on).limit(MAX_HOT_KEYS)
-    return checkpoint(hot.select(*on, F.least(F.ceil(F.col("_n") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")))
+def _hottest(sizes: DataFrame, on: Sequence[str], size: str, rows_per_salt: int) -> DataFrame:
+    hot = sizes.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), *on).limit(MAX_HOT_KEYS)
+    return checkpoint(hot.select(*on, F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")))
 
 
 def salted_join(facts: DataFrame, table: DataFrame, hot: DataFrame, spread_by: Column) -> DataFrame:
