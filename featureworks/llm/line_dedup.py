@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import Measured, lookup, measure
+from featureworks.operators.joins import Measured, join_summary, lookup, measure
 
 MIN_SITES = 5
 SKETCH_BITS = 10
@@ -35,10 +35,12 @@ def remove_boilerplate(docs: DataFrame, site: str | Column = "source", min_sites
     key = ["doc_id", "text_hash"]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     lines = _hashed_lines(keyed.select(*key, "row.text"))
-    common = lookup(lines, boilerplate_lines(docs, site, min_sites), ["line_hash"], counted_in="n_occurrences")
-    removed = common.where(F.col("n_sites").isNotNull()).groupBy(*key).agg(F.collect_set("line_no").alias("removed"))
+    boilerplate = boilerplate_lines(docs, site, min_sites)
+    common = lookup(lines, boilerplate, ["line_hash"], counted_in="n_occurrences").where(F.col("n_sites").isNotNull())
+    removed = common.groupBy(*key).agg(F.collect_set("line_no").alias("removed"), F.count("*").alias("n_rows"))
+    removed = removed.withColumn("n_rows", F.col("n_rows") / F.array_size("removed"))
 
-    rows = lookup(keyed, measure(removed), key).withColumn("lines", F.split("row.text", "\n"))
+    rows = join_summary(keyed, removed, key, "n_rows").withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
     row = (
