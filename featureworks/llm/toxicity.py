@@ -30,12 +30,14 @@ MAX_FEATURES = 100_000
 SPAN_THRESHOLD = 0.3
 # Marginals below this are background, and are kept out of a document's score so that length alone cannot raise it.
 BACKGROUND = 0.01
+PASSAGE_TOKENS = 400
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _TOXIC_SEQUENCE_BOOST = 10
+_LEAST_DOUBT = 1e-6
 _SEVERITY_PENALTY = 0.3
 _NEWTON_STEPS = 25
-_EVIDENCE = "log_toxic double, log_tokens double, is_toxic boolean, weight bigint"
+_EVIDENCE = "strength double, is_toxic boolean, weight bigint"
 _SEQUENCES = "n_tokens bigint, tags bigint, cells array<bigint>"
 
 
@@ -75,30 +77,34 @@ class Vocabulary:
 
 
 class _Evidence(NamedTuple):
-    """Per text: the chance that any token is toxic, the log of how many are expected to be, and the log of all."""
+    """Per text: the chance that any token is toxic, and on a log scale how much speaks for it in the worst passage."""
 
     any_toxic: np.ndarray
-    log_toxic: np.ndarray
-    log_tokens: np.ndarray
+    strength: np.ndarray
 
     @classmethod
     def of(cls, marginals: np.ndarray, bounds: np.ndarray) -> _Evidence:
-        telling = np.where(marginals < BACKGROUND, 0, marginals)
-        any_toxic = 1 - arrays.reduce_between(np.multiply, 1 - telling, bounds, 1)
-        return cls(any_toxic, np.log1p(arrays.sums_between(telling, bounds)), np.log1p(np.diff(bounds)))
+        telling = np.flatnonzero(marginals >= BACKGROUND)
+        by_text = np.searchsorted(telling, bounds)
+        surprises = -np.log(np.maximum(1 - marginals[telling], _LEAST_DOUBT))
+        text_starts = by_text[arrays.owners_of(by_text)]
+        passage_starts = np.maximum(np.searchsorted(telling, telling - PASSAGE_TOKENS), text_starts)
+        totals = np.concatenate([[0], np.cumsum(surprises)])
+        worst = arrays.reduce_between(np.maximum, totals[1:] - totals[passage_starts], by_text, 0)
+        return cls(1 - np.exp(-arrays.sums_between(surprises, by_text)), np.log1p(worst))
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
     """Tags the lower-cased runs of letters and digits in a text as toxic or not.
 
-    One toxic word need not make a long document toxic. ``severity`` is a logistic model of whether it does: its
-    intercept, and its weights for the logarithms of the numbers of toxic and of all tokens.
+    A lone doubtful word need not make a document toxic. ``severity`` holds the intercept and slope of a logistic model
+    of whether the evidence in a text's worst passage does, so clean text around that passage never lowers a score.
     """
 
     vocabulary: Vocabulary
     field: ChainField
-    severity: tuple[float, float, float]
+    severity: tuple[float, float]
 
     @classmethod
     def fit(
@@ -117,15 +123,15 @@ class ToxicityTagger:
         sequences = marked.mapInArrow(lambda batches: _sequences(batches, vocabulary), _SEQUENCES)
         field = ChainField.fit(*_sample(sequences, max_sequences), len(vocabulary.keys))
         cells = marked.mapInArrow(lambda batches: _evidence_cells(batches, vocabulary, field), _EVIDENCE)
-        cells = cells.groupBy("log_toxic", "log_tokens", "is_toxic").agg(F.sum("weight").alias("weight"))
-        return cls(vocabulary, field, _fit_severity(np.array(sorted(cells.collect()), float).reshape(-1, 4)))
+        cells = cells.groupBy("strength", "is_toxic").agg(F.sum("weight").alias("weight"))
+        return cls(vocabulary, field, _fit_severity(np.array(sorted(cells.collect()), float).reshape(-1, 3)))
 
     def tag(self, docs: DataFrame, span_threshold: float = SPAN_THRESHOLD) -> DataFrame:
         """Add ``score`` and ``toxic_spans`` to every row, from its whole text alone.
 
-        The score is the chance that any token is toxic, times the chance that so many make the document so. The spans
-        are the code point ranges of the runs of tokens whose marginal reaches the threshold. A null or empty text
-        scores 0.
+        The score is the chance that any token is toxic, times the chance that its worst passage makes the document so.
+        The spans are the code point ranges of the runs of tokens whose marginal reaches the threshold. A null or empty
+        text scores 0.
         """
         kind = f"struct<score: double, toxic_spans: {SPANS}>"
         judge = text_function(docs.sparkSession, lambda texts: self._judge(texts, span_threshold), kind)
@@ -134,8 +140,8 @@ class ToxicityTagger:
     def _judge(self, texts: pa.Array, span_threshold: float) -> pa.Array:
         words = Words.normalised(texts)
         marginals, _ = self.field.marginals(self.vocabulary.chains(words))
-        any_toxic, *amounts = _Evidence.of(marginals, words.bounds)
-        scores = any_toxic * logistic(self.severity[0] + np.dot(self.severity[1:], amounts))
+        any_toxic, strength = _Evidence.of(marginals, words.bounds)
+        scores = any_toxic * logistic(self.severity[0] + self.severity[1] * strength)
         spans = spans_of(words, marginals >= span_threshold)
         return arrays.to_structs({"score": scores.round(9), "toxic_spans": spans})
 
@@ -178,29 +184,28 @@ def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Ite
 def _evidence_cells(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, field: ChainField
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's place on a coarse grid of amounts, weighted by the percent chance that it has a toxic token."""
+    """Each text's rounded strength of evidence, weighted by the percent chance that it has a toxic token."""
     for words, tags in _tagged_words(batches):
         evidence = _Evidence.of(field.marginals(vocabulary.chains(words))[0], words.bounds)
         yield pa.record_batch(
             {
-                "log_toxic": evidence.log_toxic.round(1),
-                "log_tokens": evidence.log_tokens.round(1),
+                "strength": evidence.strength.round(2),
                 "is_toxic": arrays.sums_between(tags, words.bounds) > 0,
                 "weight": (100 * evidence.any_toxic).round().astype(np.int64),
             }
         )
 
 
-def _fit_severity(cells: np.ndarray) -> tuple[float, float, float]:
+def _fit_severity(cells: np.ndarray) -> tuple[float, float]:
     """Penalised logistic regression by Newton's method."""
-    amounts, labels, weights = cells[:, :2], cells[:, 2], cells[:, 3] / 100
-    centre = weights @ amounts / max(weights.sum(), 1e-9)
-    rows, values = np.column_stack([np.ones(len(cells)), amounts - centre]), np.zeros(3)
+    strengths, labels, weights = cells[:, 0], cells[:, 1], cells[:, 2] / 100
+    centre = weights @ strengths / max(weights.sum(), 1e-9)
+    rows, values = np.column_stack([np.ones(len(cells)), strengths - centre]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = logistic(rows @ values)
-        curvature = rows.T * (weights * chances * (1 - chances)) @ rows + _SEVERITY_PENALTY * np.eye(3)
+        curvature = rows.T * (weights * chances * (1 - chances)) @ rows + _SEVERITY_PENALTY * np.eye(2)
         values += np.linalg.solve(curvature, rows.T @ (weights * (labels - chances)) - _SEVERITY_PENALTY * values)
-    return float(values[0] - values[1:] @ centre), *values[1:].tolist()
+    return float(values[0] - values[1] * centre), float(values[1])
 
 
 def _sample(sequences: DataFrame, max_sequences: int) -> tuple[Chains, np.ndarray, np.ndarray]:
