@@ -32,11 +32,14 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Reshard the documents' files into 16 shards of nearly equal bytes, and read back where each document lies."""
+    """Reshard the documents' files into 16 shards of nearly equal bytes, and read back where each document lies.
+
+    A null text has no bytes, and so the checksum 0.
+    """
     return into_equal_shards(read_table(spark, folder, "documents")).select(
         "doc_id",
         stored_size(F.col("text")).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
