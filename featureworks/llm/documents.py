@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint, ship_library
 from featureworks.llm.texts import pieces
+from featureworks.operators.splits import hash_sample
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -54,8 +55,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Null labels and labels of absent documents are ignored, and an id with conflicting labels takes the greatest.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("boolean").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = checkpoint(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    present = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    chosen = hash_sample(present, "doc_id", max_rows, present.count())
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -28,9 +28,11 @@ from featureworks.operators.joins import lookup, measure, null_safe_join
 from featureworks.sources.tables import small_table
 
 MIN_SHARDS = 16
-WORDS_PER_SHARD = 1 << 22
+WORDS_PER_SHARD = 1 << 24
 BLOCKS_PER_SHARD = 256
 
+# NumPy draws from urns of fewer than a billion items, so beyond this number blocks grow instead.
+_MAX_BLOCKS = 1 << 28
 _TICKET_BITS = 50
 _DIGIT_BITS = 10
 
@@ -104,7 +106,8 @@ def mix_sources(
     targets = capped_targets(source_sizes, [weights[name] for name in names], scale * sum(totals.values()), max_epochs)
 
     n_shards = n_shards or max(MIN_SHARDS, math.ceil(sum(targets) / WORDS_PER_SHARD))
-    readings = _plan_readings(numbered, source_sizes, targets, sum(targets) / (n_shards * BLOCKS_PER_SHARD))
+    block_words = sum(targets) / min(n_shards * BLOCKS_PER_SHARD, _MAX_BLOCKS)
+    readings = _plan_readings(numbered, source_sizes, targets, block_words)
     quotas = np.array([reading.quota for reading in readings], np.int64)
     ship_library(spark)
     blocks = spark.range(n_shards).mapInArrow(

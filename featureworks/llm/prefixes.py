@@ -30,6 +30,7 @@ POSTINGS_PER_BUCKET = 1 << 20
 HOT_FREQUENCY = 1000
 MAX_HOT_SHINGLES = 1 << 18
 
+_MAX_TASKS = 1 << 17
 _BLOCK_BYTES = 1 << 22
 _REPEATS_IN_BLOCK = 4
 _POSTINGS = "bucket int, shingles binary, owners binary"
@@ -67,7 +68,8 @@ def ordered_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Prefix
 
 
 def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
-    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    """A task per bucket, or on a very large corpus several buckets in turn."""
+    return rows.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
