@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint, ship_library
-from featureworks.llm.texts import pieces
+from featureworks.llm.texts import Words, pieces
 from featureworks.operators.splits import hash_sample
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-
-def word_count(text: Column) -> Column:
-    """How many words stand between ASCII white space; 0 for a null text."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(WORD_PATTERN))).cast("bigint")
+def word_counter(spark: SparkSession) -> Callable[..., Column]:
+    """A column function that counts the words between ASCII white space without building them; 0 for a null text."""
+    return text_function(spark, lambda texts: pa.array(np.diff(Words.between_spaces(texts).bounds)), "bigint")
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

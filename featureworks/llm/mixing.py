@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.cluster import checkpoint, ship_library
+from featureworks.cluster import checkpoint
 from featureworks.functions.columns import DEFAULT_SEED
-from featureworks.llm.documents import word_count
+from featureworks.llm.documents import word_counter
 from featureworks.operators.joins import lookup, measure, null_safe_join
 from featureworks.sources.tables import small_table
 
@@ -95,7 +95,8 @@ def mix_sources(
     if scale < 0 or max_epochs < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights, scale and epochs cannot be negative.")
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _TICKET_BITS).alias("ticket")
-    sizes = checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), ticket))
+    size = word_counter(spark)("text")
+    sizes = checkpoint(docs.select("doc_id", "source", size.alias("size"), ticket))
 
     # Whatever is listed by source below has one entry per weight, and so is bounded by the caller's own list.
     names = sorted(weights, key=_source_order)
@@ -109,12 +110,11 @@ def mix_sources(
     block_words = sum(targets) / min(n_shards * BLOCKS_PER_SHARD, _MAX_BLOCKS)
     readings = _plan_readings(numbered, source_sizes, targets, block_words)
     quotas = np.array([reading.quota for reading in readings], np.int64)
-    ship_library(spark)
     blocks = spark.range(n_shards).mapInArrow(
         lambda shards: _draw_blocks(shards, quotas, n_shards, seed), "number int, block bigint, shard int"
     )
 
-    sized = F.struct("*").withField("size", word_count(F.col("text")))
+    sized = F.struct("*").withField("size", size)
     taken = _taken(docs.select(sized.alias("row"), "source", ticket), names, readings)
     dealt = lookup(taken, measure(blocks), ["number", "block"], keys_like=_taken(sizes, names, readings))
     shuffled = dealt.repartitionById(n_shards, "shard").sortWithinPartitions(F.xxhash64("ticket", "epoch"), "source")

@@ -134,10 +134,10 @@ class ToxicityTagger:
         text scores 0.
         """
         kind = f"struct<score: double, toxic_spans: {SPANS}>"
-        judge = text_function(docs.sparkSession, lambda texts: self._judge(texts, span_threshold), kind)
-        return with_fields(docs, judge("text"))
+        assess = text_function(docs.sparkSession, lambda texts: self._assess(texts, span_threshold), kind)
+        return with_fields(docs, assess("text"))
 
-    def _judge(self, texts: pa.Array, span_threshold: float) -> pa.Array:
+    def _assess(self, texts: pa.Array, span_threshold: float) -> pa.Array:
         words = Words.normalised(texts)
         marginals, _ = self.field.marginals(self.vocabulary.chains(words))
         any_toxic, strength = _Evidence.of(marginals, words.bounds)
