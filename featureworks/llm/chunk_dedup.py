@@ -20,7 +20,7 @@ from featureworks.cluster import ship_library
 from featureworks.llm import arrays
 from featureworks.llm.documents import one_row_per_id
 from featureworks.llm.texts import Words, pieces
-from featureworks.operators.joins import lookup, measure
+from featureworks.operators.joins import join_summary, lookup, measure
 
 CHUNK_WORDS = 12
 MIN_RUN_WORDS = 20
@@ -48,8 +48,8 @@ def remove_repeated_passages(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS
     holders = chunks.groupBy("digest").agg(
         F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("n_chunks")
     )
-    repeated = measure(holders.where("keeper < last").drop("last"))
-    shared = lookup(chunks, repeated, ["digest"], counted_in="n_chunks").where(F.col("keeper").isNotNull())
+    repeated = holders.where("keeper < last").drop("last")
+    shared = join_summary(chunks, repeated, ["digest"], "n_chunks").where(F.col("keeper").isNotNull())
     findings = measure(_long_runs(shared, min_run_words))
 
     rows = lookup(docs.select("doc_id", F.struct("*").alias("row")), findings, ["doc_id"])
