@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 
 import numpy as np
@@ -105,15 +106,25 @@ def from_lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Lists of 64-bit numbers as byte strings, which cross a shuffle without being taken apart."""
-    buffers = [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))]
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of byte strings."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of 64-bit numbers as byte strings, which cross a shuffle without being taken apart.
+
+    A string holds all lowest bytes first, then all second ones, so that similar numbers compress well.
+    """
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return pa.array([planes[:, start:end].tobytes() for start, end in itertools.pairwise(bounds.tolist())], pa.binary())
+
+
 def unpack(column: pa.ChunkedArray) -> np.ndarray:
-    """All numbers in a column made by :func:`pack`, end to end."""
-    return np.concatenate([flat_bytes(chunk)[0] for chunk in column.chunks]).view(np.int64)
+    """All numbers in a non-empty column made by :func:`pack`, end to end."""
+    planes = np.hstack([np.frombuffer(packed, np.uint8).reshape(8, -1) for packed in column.to_pylist()])
+    return np.stack(list(planes), axis=1).view(np.int64).ravel()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Similarity digests made of statistically improbable features, after Roussev (2010).
 
-Every window of ``WINDOW_BYTES`` bytes has an entropy score, and scores are ranked by how rare they are in a corpus. Each
+Every window of ``WINDOW_BYTES`` bytes has an entropy score, and scores are ranked by their rarity in a corpus. Each
 run of that many consecutive windows votes for its rarest, and windows with enough votes are the text's features. They
 fill a chain of small Bloom filters, in order of appearance. Texts are compared by the bits that their filters share.
 """
@@ -45,7 +45,7 @@ def entropy_scores(texts: Texts) -> np.ndarray:
         is_equal = (data[distance:] == data[:-distance]).view(np.uint8)
         equal_before[distance:] += is_equal
         equal_after[:-distance] += is_equal
-    # As the window moves on, the sum of count * log(count) gains by the byte that enters and loses by the one that leaves.
+    # The sum of count * log(count) gains by the byte that enters the window and loses by the one that leaves.
     changes = _CONCENTRATION_STEPS.take(equal_before)
     changes[WINDOW_BYTES:] -= _CONCENTRATION_STEPS.take(equal_after[:-WINDOW_BYTES])
     scores = np.roll(MAX_SCORE - np.cumsum(changes, dtype=np.int16), 1 - WINDOW_BYTES)
@@ -100,7 +100,7 @@ class Fingerprinter:
         for _ in range(BITS_PER_FEATURE):
             bits[filters * FILTER_BITS + (hashes & FILTER_BITS - 1)] = True
             hashes = hashes >> FILTER_BITS.bit_length() - 1
-        return arrays.pack(np.packbits(bits).view(np.uint64), filter_bounds * (FILTER_BITS // 64))
+        return arrays.to_binary(np.packbits(bits), filter_bounds * (FILTER_BITS // 8))
 
     def _features(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The text numbers and hashes of all features, each once per text, in order of appearance."""
@@ -115,7 +115,8 @@ class Fingerprinter:
 
         starts = np.sort(np.concatenate([windows, texts.bounds[:-1][np.diff(texts.bounds) <= WINDOW_BYTES]]))
         owners = arrays.owners_of(np.searchsorted(starts, texts.bounds))
-        hashes = texts.hash_ranges(starts, np.minimum(starts + WINDOW_BYTES, texts.bounds[owners + 1] - 1)).view(np.int64)
+        ends = np.minimum(starts + WINDOW_BYTES, texts.bounds[owners + 1] - 1)
+        hashes = texts.hash_ranges(starts, ends).view(np.int64)
         firsts = np.sort(np.unique(hashes + owners, return_index=True)[1])
         return owners[firsts], hashes[firsts]
 
