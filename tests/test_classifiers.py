@@ -212,14 +212,14 @@ def test_shard_totals_cover_every_sample_through_a_tree_of_sums(spark, monkeypat
 
 
 def test_training_is_unchanged_when_cached_shards_are_lost(spark, monkeypatch):
-    samples, total = TrainingSet.of(blobs(spark), 12), Shards.total
+    samples, relay = TrainingSet.of(blobs(spark), 12), Shards.relay
     undisturbed = DENSE.fit(samples).rule.weights
 
-    def total_after_loss(*arguments):
+    def relay_after_loss(*arguments):
         spark.catalog.clearCache()
-        return total(*arguments)
+        return relay(*arguments)
 
-    monkeypatch.setattr(Shards, "total", total_after_loss)
+    monkeypatch.setattr(Shards, "relay", relay_after_loss)
     np.testing.assert_array_equal(DENSE.fit(samples).rule.weights, undisturbed)
 
 
