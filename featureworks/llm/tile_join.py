@@ -63,11 +63,12 @@ def _groups_may_link(
     left, right, sizes = left[left_leaders], right[right_leaders], members["size"].to_numpy()
     fits = is_similar(np.minimum(sizes[left, None], sizes[right]), sizes[left, None] + sizes[right], threshold)
     prefixes = [shared[:length] for shared, length in zip(sets, members["n_prefix"].to_numpy())]
-    return (fits & (_overlaps(prefixes, left, right) > 0))[left_groups][:, right_groups]
+    touches = (groups[left, None] == groups[right]) | (_overlaps(prefixes, left, right) > 0)
+    return (fits & touches)[left_groups][:, right_groups]
 
 
 def _overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The intersection size of every left set with every right set, as a product of bounded 0/1 matrices."""
+    """The intersection size of every left set with every other right set, as a product of bounded 0/1 matrices."""
     overlaps = np.zeros((len(left), len(right)), np.int64)
     involved = np.union1d(left, right)
     lengths = [len(sets[member]) for member in involved]
@@ -76,7 +77,7 @@ def _overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -
     values = np.concatenate([sets[member] for member in involved])
     order = np.argsort(values)
     holders = np.diff(arrays.run_bounds(values[order]))
-    # Only values that two sets hold get a column. A set's overlap with itself is never asked for.
+    # Only values that two sets hold get a column.
     rows = np.repeat(involved, lengths)[order][np.repeat(holders > 1, holders)]
     bounds = arrays.bounds_of(holders[holders > 1])
     step = max(1, _MATRIX_CELLS // len(sets))
