@@ -3,6 +3,9 @@
 Shingles are counted over the whole corpus. Those that only one document has come first in the order and cannot be
 in any intersection, so they are only counted, never sent back. A document whose prefix holds nothing else has no
 partner and drops out here, which is the fate of most of a corpus.
+
+Every other shingle goes back as its *rank*, one number that both names it and places it in the order. Unlike a hash
+with a frequency beside it, a rank compresses well and sorts as a single key.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ MAX_HOT_SHINGLES = 1 << 18
 _MAX_TASKS = 1 << 17
 _BLOCK_BYTES = 1 << 22
 _REPEATS_IN_BLOCK = 4
+# From the highest bit down, a rank holds a shingle's frequency, its bucket and its number in that bucket. Frequencies
+# that do not fit count as equal, which is harmless: prefixes are exact under any order that all documents share.
+_FREQUENCY_SHIFT, _BUCKET_SHIFT, _TOP_FREQUENCY = 52, 24, 2047
 _POSTINGS = "bucket int, shingles binary, owners binary"
-_COUNTED = f"{_POSTINGS}, frequencies binary"
 _PREFIXED = "doc_id bigint, size bigint, shared array<bigint>, n_prefix bigint, set_key binary, group_key binary"
 
 
@@ -42,8 +47,8 @@ _PREFIXED = "doc_id bigint, size bigint, shared array<bigint>, n_prefix bigint,
 class Prefixes:
     """The set size of every document, and the ordered sets of those that may have a partner.
 
-    In ``candidates``, ``shared`` holds the shingles that other documents have too, rarest first, and its first
-    ``n_prefix`` lie in the prefix. Equal sets have one ``set_key``; equal prefixes and sizes have one ``group_key``.
+    In ``candidates``, ``shared`` holds the ranks of the shingles that other documents have too, rarest first, and its
+    first ``n_prefix`` lie in the prefix. Equal sets have one ``set_key``; equal prefixes and sizes one ``group_key``.
     """
 
     sizes: DataFrame
@@ -61,9 +66,9 @@ def ordered_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Prefix
     hot = _hot_shingles(census.where("not is_doc"))
 
     postings = docs.mapInArrow(lambda rows: _postings(rows, width, hot.value[0], n_buckets), _POSTINGS)
-    counted = _by_bucket(postings, n_buckets).applyInArrow(lambda rows: _count(rows, *hot.value, n_buckets), _COUNTED)
-    headers = sizes.mapInArrow(lambda rows: _headers(rows, n_buckets), _COUNTED)
-    prefixed = _by_bucket(counted.union(headers), n_buckets).applyInArrow(lambda rows: _cut(rows, threshold), _PREFIXED)
+    ranked = _by_bucket(postings, n_buckets).applyInArrow(lambda rows: _rank(rows, *hot.value, n_buckets), _POSTINGS)
+    headers = sizes.mapInArrow(lambda rows: _headers(rows, n_buckets), _POSTINGS)
+    prefixed = _by_bucket(ranked.union(headers), n_buckets).applyInArrow(lambda rows: _cut(rows, threshold), _PREFIXED)
     return Prefixes(sizes, checkpoint(prefixed))
 
 
@@ -93,10 +98,11 @@ def _census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 
 def _hot_shingles(recurring: DataFrame) -> Broadcast:
-    """The commonest shingles in ascending order, and the frequencies by which they are ordered."""
+    """The commonest shingles in ascending order, and their ranks, which lie above all others."""
     frequent = recurring.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= HOT_FREQUENCY)
     hottest = frequent.orderBy(F.desc("n"), "key").limit(MAX_HOT_SHINGLES).toArrow().sort_by("key")
-    return recurring.sparkSession.sparkContext.broadcast((hottest["key"].to_numpy(), hottest["n"].to_numpy()))
+    ranks = _TOP_FREQUENCY << _FREQUENCY_SHIFT | np.argsort(np.argsort(hottest["n"].to_numpy(), kind="stable"))
+    return recurring.sparkSession.sparkContext.broadcast((hottest["key"].to_numpy(), ranks))
 
 
 def _dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -115,32 +121,36 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, n:
         yield _dealt(keys, n, shingles=shingles, owners=owners)
 
 
-def _count(bucket: pa.Table, hot: np.ndarray, hot_frequencies: np.ndarray, n_buckets: int) -> pa.Table:
-    """Send every shingle that several documents have back to them, with its frequency."""
+def _rank(bucket: pa.Table, hot: np.ndarray, hot_ranks: np.ndarray, n_buckets: int) -> pa.Table:
+    """Send the rank of every shingle that several documents have back to them."""
     shingles = arrays.unpack(bucket["shingles"])
     order = np.argsort(shingles)
     bounds = arrays.run_bounds(shingles[order])
     frequencies = np.diff(bounds)
+    is_shared = frequencies > 1
+    numbers = bucket["bucket"][0].as_py() << _BUCKET_SHIFT | np.cumsum(is_shared)
+    ranks = np.minimum(frequencies, _TOP_FREQUENCY - 1) << _FREQUENCY_SHIFT | numbers
+
     places = arrays.places_in(shingles[order[bounds[:-1]]], hot)
-    frequencies[places[places >= 0]] = hot_frequencies[places >= 0]
-    frequencies = np.repeat(frequencies, np.diff(bounds))
-    shared = order[frequencies > 1]
-    owners = arrays.unpack(bucket["owners"])[shared]
-    columns = {"shingles": shingles[shared], "owners": owners, "frequencies": frequencies[frequencies > 1]}
-    return pa.table(_dealt(owners, n_buckets, **columns))
+    ranks[places[places >= 0]] = hot_ranks[places >= 0]
+    is_shared[places[places >= 0]] = True
+
+    owners = arrays.unpack(bucket["owners"])[order[np.repeat(is_shared, frequencies)]]
+    sent = np.repeat(ranks[is_shared], frequencies[is_shared])
+    return pa.table(_dealt(owners, n_buckets, shingles=sent, owners=owners))
 
 
 def _headers(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, dressed as a posting of frequency 0 so that it sorts ahead of the real ones."""
+    """Each document's set size, which reads as a rank of frequency 0 and so sorts ahead of the real ones."""
     for batch in batches:
         ids, sizes = batch["doc_id"].to_numpy(), batch["size"].to_numpy()
-        yield _dealt(ids, n_buckets, shingles=sizes, owners=ids, frequencies=np.zeros_like(ids))
+        yield _dealt(ids, n_buckets, shingles=sizes, owners=ids)
 
 
 def _cut(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     """Order each document's shared shingles, and keep the documents that have some in their prefix."""
-    shingles, owners, frequencies = (arrays.unpack(bucket[name]) for name in ("shingles", "owners", "frequencies"))
-    order = np.lexsort((shingles, frequencies, owners))
+    shingles, owners = arrays.unpack(bucket["shingles"]), arrays.unpack(bucket["owners"])
+    order = np.lexsort((shingles, owners))
     shingles, owners = shingles[order], owners[order]
     bounds = arrays.run_bounds(owners)
     sizes, n_shared = shingles[bounds[:-1]], np.diff(bounds) - 1
