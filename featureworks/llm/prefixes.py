@@ -10,6 +10,7 @@ with a frequency beside it, a rank compresses well and sorts as a single key.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,9 @@ POSTINGS_PER_BUCKET = 1 << 20
 HOT_FREQUENCY = 1000
 MAX_HOT_SHINGLES = 1 << 18
 
+# Postings weigh more than their texts, so they cross the cluster in waves, each with its share of the hash values.
+# A wave costs a scan, and its shuffle files are released before the next one starts.
+_WAVES = 2
 _MAX_TASKS = 1 << 17
 _BLOCK_BYTES = 1 << 22
 _REPEATS_IN_BLOCK = 4
@@ -56,7 +60,7 @@ class Prefixes:
 
 
 def ordered_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Prefixes:
-    """Shingle a table of distinct ``doc_id`` and ``text``, in two scans and without shuffling a text."""
+    """Shingle a table of distinct ``doc_id`` and ``text``, without shuffling a text."""
     spark = docs.sparkSession
     ship_library(spark)
     census = checkpoint(docs.mapInArrow(lambda rows: _census(rows, width), "is_doc boolean, key bigint, n bigint"))
@@ -65,13 +69,21 @@ def ordered_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Prefix
     n_buckets = max(task_slots(spark), math.ceil(n_postings / POSTINGS_PER_BUCKET))
     hot = _hot_shingles(census.where("not is_doc"))
 
-    postings = docs.mapInArrow(lambda rows: _postings(rows, width, hot.value[0], n_buckets), _POSTINGS)
-    ranked = _by_bucket(postings, n_buckets).applyInArrow(lambda rows: _rank(rows, *hot.value, n_buckets), _POSTINGS)
+    waves = [checkpoint(_ranked_wave(docs, width, hot, wave, n_buckets)) for wave in range(_WAVES)]
     headers = sizes.mapInArrow(lambda rows: _headers(rows, n_buckets), _POSTINGS)
-    prefixed = _by_bucket(ranked.union(headers), n_buckets).applyInArrow(lambda rows: _cut(rows, threshold), _PREFIXED)
+    ranked = functools.reduce(DataFrame.union, waves, headers)
+    prefixed = _by_bucket(ranked, n_buckets).applyInArrow(lambda rows: _cut(rows, threshold), _PREFIXED)
     return Prefixes(sizes, checkpoint(prefixed))
 
 
+def _ranked_wave(docs: DataFrame, width: int, hot: Broadcast, wave: int, n_buckets: int) -> DataFrame:
+    """Count the shingles of one wave, and deal the ranks of the shared ones to their documents' buckets."""
+    n_counting = math.ceil(n_buckets / _WAVES)
+    postings = docs.mapInArrow(lambda rows: _postings(rows, width, hot.value[0], wave, n_counting), _POSTINGS)
+    buckets = _by_bucket(postings, n_counting)
+    return buckets.applyInArrow(lambda rows: _rank(rows, *hot.value, wave, n_buckets), _POSTINGS)
+
+
 def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
     """A task per bucket, or on a very large corpus several buckets in turn."""
     return rows.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
@@ -114,21 +126,24 @@ def _dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Record
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **packed})
 
 
-def _postings(batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
+def _postings(
+    batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, wave: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     for ids, sizes, shingles in _blocks(batches, width):
-        owners = np.repeat(ids, sizes)
+        chosen = np.flatnonzero((shingles >> 32) % _WAVES == wave)
+        shingles, owners = shingles[chosen], np.repeat(ids, sizes)[chosen]
         keys = np.where(arrays.places_in(hot, shingles) >= 0, owners, shingles)
-        yield _dealt(keys, n, shingles=shingles, owners=owners)
+        yield _dealt(keys, n_buckets, shingles=shingles, owners=owners)
 
 
-def _rank(bucket: pa.Table, hot: np.ndarray, hot_ranks: np.ndarray, n_buckets: int) -> pa.Table:
+def _rank(bucket: pa.Table, hot: np.ndarray, hot_ranks: np.ndarray, wave: int, n_buckets: int) -> pa.Table:
     """Send the rank of every shingle that several documents have back to them."""
     shingles = arrays.unpack(bucket["shingles"])
     order = np.argsort(shingles)
     bounds = arrays.run_bounds(shingles[order])
     frequencies = np.diff(bounds)
     is_shared = frequencies > 1
-    numbers = bucket["bucket"][0].as_py() << _BUCKET_SHIFT | np.cumsum(is_shared)
+    numbers = (bucket["bucket"][0].as_py() * _WAVES + wave) << _BUCKET_SHIFT | np.cumsum(is_shared)
     ranks = np.minimum(frequencies, _TOP_FREQUENCY - 1) << _FREQUENCY_SHIFT | numbers
 
     places = arrays.places_in(shingles[order[bounds[:-1]]], hot)
