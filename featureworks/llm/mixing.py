@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.cluster import checkpoint
@@ -174,26 +174,26 @@ def _plan_readings(
 def _end_tickets(tickets: DataFrame, wanted: Mapping[int, float]) -> dict[int, int]:
     """For each source, the ticket below which its documents come nearest to the wanted number of words.
 
-    The ticket is found digit by digit from histograms of words, so no source is sorted or gathered.
+    The ticket is found digit by digit from histograms of words, so no source is sorted or gathered. The histograms
+    stay on the executors: of each, only the one range in which the wanted number is reached is collected.
     """
-    ends, wanted, leading = {}, dict(wanted), dict.fromkeys(wanted, 0)
+    ends, searches = {}, [(number, 0, n_words) for number, n_words in wanted.items()]
     shift = _TICKET_BITS
-    while leading:
-        searched = F.broadcast(small_table(tickets.sparkSession, leading.items(), "number int, leading bigint"))
+    while searches:
+        searched = F.broadcast(small_table(tickets.sparkSession, searches, "number int, leading bigint, wanted double"))
         inside = tickets.join(searched, "number").where(F.shiftright("ticket", shift) == F.col("leading"))
         shift -= _DIGIT_BITS
-        histogram = inside.groupBy("number", F.shiftright("ticket", shift).alias("digits"))
-        histogram = histogram.agg(F.sum("size"), F.min("ticket"), F.max("ticket"))
-        leading = {}
-        for number, ranges in itertools.groupby(sorted(histogram.collect()), lambda row: row.number):
-            for _, digits, n_words, first, last in ranges:
-                if n_words > wanted[number]:
-                    break
-                wanted[number] -= n_words
-            if first == last:
-                ends[number] = first + (2 * wanted[number] >= n_words)
+        histogram = inside.groupBy("number", "wanted", F.shiftright("ticket", shift).alias("digits")).agg(
+            F.sum("size").alias("n_words"), F.min("ticket").alias("first"), F.max("ticket").alias("last")
+        )
+        words_before = F.sum("n_words").over(Window.partitionBy("number").orderBy("digits")) - F.col("n_words")
+        reached = histogram.withColumn("rest", F.col("wanted") - words_before).where("0 <= rest and rest < n_words")
+        searches = []
+        for found in reached.collect():
+            if found.first == found.last:
+                ends[found.number] = found.first + (2 * found.rest >= found.n_words)
             else:
-                leading[number] = digits
+                searches.append((found.number, found.digits, found.rest))
     return ends
 
 

@@ -75,6 +75,23 @@ def test_mix_of_odd_sources(spark):
     assert again.collect() == [row[:-1] for row in mixed]
 
 
+def test_many_sources_meet_their_targets_from_one_collected_row_each(spark, monkeypatch):
+    weights = {f"site{number}": 1 + number % 3 for number in range(40)}
+    docs = corpus(spark, [(n, prose(n, n % 7), f"site{n % 40}") for n in range(8000)])
+    collect, n_collected = type(docs).collect, []
+
+    def counting_collect(frame):
+        rows = collect(frame)
+        n_collected.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", counting_collect)
+    mix = mix_sources(docs, weights, scale=0.9, n_shards=2)
+    assert max(n_collected) == len(weights)
+    taken = dict(mix.rows.groupBy("source").sum("size").collect())
+    assert all(abs(taken[row.source] - row.target) <= 6 / 2 for row in mix.sources.collect())
+
+
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = corpus(spark, [(0, "", source) for source in ("b", None, "\U0001d11e", "B", "￮", "", "b")])
     assert repeating_weights(docs, (5, 2, 1)) == {"": 5, "B": 2, "b": 1, "￮": 5, "\U0001d11e": 2, None: 1}
