@@ -60,7 +60,9 @@ def jaccard_join(
     members = checkpoint(_with_circles(sets, exact, count_links))
     tile_pairs = _tile_pairs(members).repartition(shuffle_partitions(docs.sparkSession), "anchor", "low", "high")
     verified = tile_pairs.groupBy("anchor", "low", "high").applyInArrow(lambda tiles: link_tiles(tiles, exact), LINKS)
-    links = checkpoint(verified.unionByName(_circle_links(members)))
+    # A member is reported once for every tile that it meets. Added up first, the reports fill a few files, not many.
+    reports = verified.unionByName(_circle_links(members))
+    links = checkpoint(reports.groupBy("doc_id", "root").agg(F.sum("n_links").alias("n_links")))
 
     outcomes = lookup(prefixes.candidates.select("doc_id", "set_key"), measure(_outcomes(sets, links)), ["set_key"])
     result = prefixes.sizes.join(outcomes, "doc_id", "left").select(
