@@ -1,5 +1,6 @@
 """The five classifier families: their mathematics, their held-out accuracy, and odd training sets."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from featureworks.models import svm, training
+from featureworks.models import forest, svm, training
 from featureworks.models.bin_edges import bin_edges
 from featureworks.models.classifier import Fit
 from featureworks.models.families import DENSE, FAMILIES, FOREST, SVM
@@ -277,3 +278,26 @@ def test_stages_form_a_pipeline_that_can_be_saved(spark, tables, tmp_path):
     predictions = PipelineModel.load(str(tmp_path / "model")).transform(rasters)
     assert_same_rows(predictions.collect(), fitted.transform(rasters).collect())
     assert ScoreEvaluator("kappa").evaluate(predictions) > 0.8
+
+
+def random_shard(n, width, dtype):
+    random = np.random.default_rng(0)
+    features = random.integers(forest.BINS, size=(n, width)).astype(dtype)
+    return training.Shard(0, features, np.arange(n) % 3, np.arange(n) % 10, random.integers(2**63, size=n))
+
+
+def with_peak_bytes(call, *arguments):
+    tracemalloc.start()
+    try:
+        return call(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_shard_is_counted_in_little_memory_and_equals_the_sum_of_its_parts():
+    shard, grove = random_shard(200_000, 9, np.uint8), forest._plant((1, 0), 4, 3, 3)
+    grove = forest._split(grove, forest._count(shard, grove), 9)
+    whole, peak = with_peak_bytes(forest._count, shard, grove)
+    first, second = (training.Shard(0, *(column[part::2] for column in shard[1:])) for part in (0, 1))
+    np.testing.assert_array_equal(whole.cells, (forest._count(first, grove) + forest._count(second, grove)).cells)
+    assert peak < 4 << 20
