@@ -10,7 +10,9 @@ import numpy as np
 from featureworks.functions.matrices import slices, squared_distances, squared_norms
 
 _VALUES_PER_STEP = 1 << 20
-_MIN_QUERIES_PER_STEP = 128
+# A tile of rough distances fits in the processor's cache.
+_TILE_QUERIES = 256
+_TILE_ROWS = 1024
 
 
 class Matches(NamedTuple):
@@ -27,59 +29,107 @@ def nearest_centres(features: np.ndarray, centres: np.ndarray, count: int) -> np
     return np.vstack([squared_distances(features[rows], centres).argsort(axis=1)[:, :count] for rows in steps])
 
 
-def nearest_rows(
-    queries: np.ndarray, training: np.ndarray, k: int, folds: tuple[np.ndarray, np.ndarray] | None = None
-) -> Matches:
-    """Each query's ``k`` nearest training rows, the earlier on a tie; given ``folds``, only from other folds.
+class NearestRows:
+    """Finds each query's ``k`` nearest rows in one training matrix after another; given ``folds``, only in other folds.
 
     A fast matrix product gives distances with a known error. Whatever that leaves in doubt is measured directly
     in double precision, so the result is exact and does not depend on which rows share a matrix.
     """
-    query_folds, training_folds = folds or (None, np.zeros(len(training)))
-    kept = _first_copies(training, training_folds, k)
-    training, training_folds = training[kept], training_folds[kept]
-
-    largest = max(queries.max(), -queries.min(), training.max(), -training.min())
-    kind = np.float32 if 1e-10 < largest < 1e15 else np.float64
-    scaled, norms = -2 * training.astype(kind, copy=False), squared_norms(training.astype(kind, copy=False))
-
-    steps = []
-    for rows in slices(len(queries), max(_VALUES_PER_STEP // len(training), _MIN_QUERIES_PER_STEP)):
-        asked = queries[rows].astype(kind, copy=False)
-        # The squared distance less the query's own norm, which has no bearing on the order.
-        rough = asked @ scaled.T
-        rough += norms
-        if folds:
-            np.copyto(rough, np.inf, where=query_folds[rows, None] == training_folds)
-        best = _measure(asked, training, *_shortlist(asked, rough, k), k)
-        steps.append((best.query + rows.start, kept[best.neighbour], best.squared))
-    return Matches(*map(np.concatenate, zip(*steps)))
+
+    def __init__(self, queries: np.ndarray, k: int, folds: np.ndarray | None = None) -> None:
+        self._queries, self._k, self._folds = queries, k, folds
+        self._largest = max(queries.max(), -queries.min())
+        self._norms = np.einsum("ij,ij->i", queries, queries, dtype=float)
+        self._smallest = np.full((len(queries), k), np.inf)
+        self._factors = {}
+
+    def search(self, training: np.ndarray, folds: np.ndarray | None = None) -> Matches:
+        """Each query's ``k`` nearest rows, the earlier on a tie, less those that ``k`` of earlier matrices beat."""
+        kept = _first_copies(training, np.zeros(len(training)) if folds is None else folds, self._k)
+        training = training[kept]
+
+        largest = max(self._largest, training.max(), -training.min())
+        kind = np.float32 if 1e-10 < largest < 1e15 else np.float64
+        factors, known = self._operands(training.astype(kind, copy=False))
+        asked, pieces = self._queries.astype(kind, copy=False), []
+        for some in slices(len(known), _TILE_ROWS):
+            pairs = self._candidates(asked, factors, known[some], None if folds is None else folds[kept[some]])
+            best = _measure(asked, training[some], *pairs, self._k)
+            self._remember(best)
+            pieces.append((best.query, kept[some][best.neighbour], best.squared))
+        return _best(Matches(*map(np.concatenate, zip(*pieces))), self._k)
+
+    def _candidates(
+        self, asked: np.ndarray, factors: np.ndarray, known: np.ndarray, folds: np.ndarray | None
+    ) -> np.ndarray:
+        """The queries and the rows of the pairs that have to be measured."""
+        limits, pairs = self._limits(known.dtype), [np.zeros((2, 0), int)]
+        tile = np.empty((_TILE_QUERIES, len(known)), known.dtype)
+        for rows in slices(len(factors), _TILE_QUERIES):
+            # The squared distance less the query's own norm, which has no bearing on the order.
+            rough = np.matmul(factors[rows], known.T, out=tile[: rows.stop - rows.start])
+            if len(near := np.flatnonzero(rough.min(axis=1) <= limits[rows])):
+                rough, near = rough[near], near + rows.start
+                if folds is not None:
+                    np.copyto(rough, np.inf, where=self._folds[near, None] == folds)
+                query, neighbour = _shortlist(asked[near], rough, limits[near], self._k)
+                pairs.append((near[query], neighbour))
+        return np.hstack(pairs)
+
+    def _operands(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two sides of the matrix product. Their last columns add the training rows' squared norms."""
+        kind = training.dtype
+        if kind not in self._factors:
+            scaled = -2 * self._queries.astype(kind, copy=False)
+            self._factors[kind] = np.column_stack([scaled, np.ones(len(scaled), kind)])
+        return self._factors[kind], np.column_stack([training, squared_norms(training)])
+
+    def _limits(self, kind: np.dtype) -> np.ndarray:
+        """The greatest rough distance of a row that is as near as its query's ``k``-th so far."""
+        precision, reach = np.finfo(kind), self._smallest[:, -1]
+        error = (self._queries.shape[1] + 4) * precision.eps * (5 * self._norms + 4 * reach)
+        return np.minimum(reach - self._norms + error + precision.tiny / precision.eps, precision.max).astype(kind)
+
+    def _remember(self, matches: Matches) -> None:
+        changed, starts, row = np.unique(matches.query, return_index=True, return_inverse=True)
+        found = np.full((len(changed), self._k), np.inf)
+        found[row, np.arange(len(row)) - starts[row]] = matches.squared
+        self._smallest[changed] = np.sort(np.hstack([self._smallest[changed], found]))[:, : self._k]
 
 
 def _first_copies(training: np.ndarray, folds: np.ndarray, k: int) -> np.ndarray:
     """The rows that can be neighbours at all: of equal vectors in a fold, the first ``k``."""
-    seen, kept = Counter(), []
-    for place, copy in enumerate(zip(map(np.ndarray.tobytes, training), folds.tolist())):
+    _, hashes, counts = np.unique([hash(row.tobytes()) for row in training], return_inverse=True, return_counts=True)
+    seen, is_kept = Counter(), counts[hashes] <= k
+    for place in np.flatnonzero(~is_kept).tolist():
+        copy = training[place].tobytes(), folds[place]
         seen[copy] += 1
-        if seen[copy] <= k:
-            kept.append(place)
-    return np.array(kept)
+        is_kept[place] = seen[copy] <= k
+    return np.flatnonzero(is_kept)
 
 
-def _shortlist(queries: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose rough distance is within the worst-case error of their query's ``k``-th smallest."""
-    precision, last = np.finfo(rough.dtype), min(k, rough.shape[1]) - 1
-    limit = np.partition(rough, last, axis=1)[:, last] if last else rough.min(axis=1)
-    error = 2 * (queries.shape[1] + 4) * precision.eps * (5 * squared_norms(queries) + 2 * np.abs(limit))
-    limit = np.minimum(limit + error + precision.tiny / precision.eps, precision.max)
-    return np.divmod(np.flatnonzero(rough <= limit[:, None]), rough.shape[1])
+def _shortlist(queries: np.ndarray, rough: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose rough distance is within ``limits`` and the worst-case error of their query's ``k``-th."""
+    within, precision = rough <= limits[:, None], np.finfo(rough.dtype)
+    if len(crowded := np.flatnonzero(within.sum(axis=1, dtype=np.int32) > k)):
+        rough = rough[crowded]
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if k > 1 else rough.min(axis=1)
+        error = 2 * (queries.shape[1] + 4) * precision.eps * (5 * squared_norms(queries[crowded]) + 2 * np.abs(limit))
+        within[crowded] &= rough <= (limit + error + precision.tiny / precision.eps)[:, None]
+    return np.divmod(np.flatnonzero(within), within.shape[1])
 
 
 def _measure(queries: np.ndarray, training: np.ndarray, query: np.ndarray, neighbour: np.ndarray, k: int) -> Matches:
-    """The ``k`` best of each query's shortlisted pairs, which come ordered by query."""
+    """The ``k`` best of each query's shortlisted pairs."""
     squared = np.empty(len(query))
     for pairs in slices(len(query), _VALUES_PER_STEP // queries.shape[1]):
         squared[pairs] = np.square(queries[query[pairs]].astype(float) - training[neighbour[pairs]]).sum(axis=1)
-    place_in_query = np.arange(len(query)) - np.searchsorted(query, query)
-    best = np.lexsort((neighbour, squared, query))[place_in_query < k]
-    return Matches(query[best], neighbour[best], squared[best])
+    return _best(Matches(query, neighbour, squared), k)
+
+
+def _best(matches: Matches, k: int) -> Matches:
+    """Each query's ``k`` best matches, ordered by query."""
+    order = np.lexsort((matches.neighbour, matches.squared, matches.query))
+    query = matches.query[order]
+    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    return Matches(*(column[best] for column in matches))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from featureworks.cluster import checkpoint, scratch_folder, ship_library, spread, task_slots
 from featureworks.functions.matrices import to_lists, to_matrix
-from featureworks.functions.nearest import Matches, nearest_centres, nearest_rows
+from featureworks.functions.nearest import Matches, NearestRows, nearest_centres
 from featureworks.operators.splits import hash_sample
 from featureworks.sources import filesystem
 
@@ -116,11 +116,13 @@ class _Search:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for asked in _blocks(batches, block_rows):
-                best = []
+                nearest, found, n_found = self._nearest_rows(asked), [], 0
                 for known in _blocks(_stored_batches(location, block_rows), block_rows):
-                    ranked = self._ranked(pa.concat_tables([*best, self._search_tile(asked, known)]))
-                    best = [ranked.drop_columns("neighbour_no")]
-                yield from ranked.to_batches()
+                    found.append(self._search_tile(asked, known, nearest))
+                    n_found += len(found[-1])
+                    if n_found > 2 * self.k * len(asked):
+                        found, n_found = [self._ranked(pa.concat_tables(found)).drop_columns("neighbour_no")], 0
+                yield from self._ranked(pa.concat_tables(found)).to_batches()
 
         return spread(queries.drop("_cell"), "sample_id").mapInArrow(search, schema.add("neighbour_no", "integer"))
 
@@ -170,11 +172,16 @@ class _Search:
 
         return dealt(queries, along_row).cogroup(dealt(training, along_column)).applyInArrow(search, schema)
 
-    def _search_tile(self, asked: pa.Table, known: pa.Table) -> pa.Table:
+    def _nearest_rows(self, asked: pa.Table) -> NearestRows:
+        folds = asked["fold"].to_numpy() if self.other_folds_only else None
+        return NearestRows(to_matrix(asked["features"]), self.k, folds)
+
+    def _search_tile(self, asked: pa.Table, known: pa.Table, nearest: NearestRows | None = None) -> pa.Table:
+        """The best matches within a tile. ``nearest`` carries on a search of the same queries in earlier tiles."""
         known, matches = known.sort_by("neighbour_id"), Matches()
         if len(asked) and len(known):
-            folds = (asked["fold"].to_numpy(), known["_fold"].to_numpy()) if self.other_folds_only else None
-            matches = nearest_rows(to_matrix(asked["features"]), to_matrix(known["_features"]), self.k, folds)
+            folds = known["_fold"].to_numpy() if self.other_folds_only else None
+            matches = (nearest or self._nearest_rows(asked)).search(to_matrix(known["_features"]), folds)
         found = asked.drop_columns("features").take(matches.query)
         for name in ("neighbour_id", "neighbour_label"):
             found = found.append_column(name, known[name].take(matches.neighbour))

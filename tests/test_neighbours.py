@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from featureworks.functions import nearest
 from featureworks.operators import neighbours
 from featureworks.queries import classifiers
 from tests.support import assert_same_rows, plan_of, records, shuffled_bytes
@@ -94,3 +95,14 @@ def test_approximate_search_finds_most_true_neighbours(spark, request, size):
     for row in rows:
         gap = np.subtract(samples[row.sample_id]["features"], samples[row.neighbour_id]["features"])
         assert (row.distance, row.neighbour_label) == (np.linalg.norm(gap), samples[row.neighbour_id]["label"])
+
+
+def test_later_blocks_give_only_the_rows_that_tie_with_or_beat_the_best_so_far():
+    random = np.random.default_rng(0)
+    queries, training = (random.normal(size=(n, 6)).astype(np.float32) for n in (30, 200))
+    search = nearest.NearestRows(queries, 1)
+    first = search.search(training)
+    assert first.neighbour.tolist() == [row[2] for row in every_pair(queries, training, 1)]
+    assert len(search.search(training + 50).query) == 0
+    np.testing.assert_equal(search.search(training), first)
+    assert search.search(queries).squared.tolist() == [0] * 30
