@@ -32,6 +32,7 @@ from featureworks.sources import filesystem
 
 BLOCK_BYTES = 48 << 20
 MIN_BLOCK_ROWS = 256
+MAX_BLOCK_ROWS = 8192
 CENTRE_BYTES = 128 << 20
 PILOT_QUERIES = 512
 
@@ -94,7 +95,7 @@ class _Search:
         training = training.selectExpr(*renamed, "_cell", *(["fold _fold"] if self.other_folds_only else []))
         schema = StructType([*carried, *training.schema[:2]]).add("_squared", "double")
 
-        block_rows = max(BLOCK_BYTES // (4 * max(self.width, 1)), 1)
+        block_rows = min(max(BLOCK_BYTES // (4 * max(self.width, 1)), 1), MAX_BLOCK_ROWS)
         distance = F.sqrt("_squared").alias("distance")
         result = *carried.names, "neighbour_no", "neighbour_id", "neighbour_label", distance
         if sizes.shape[1] == 1 and sizes.min() > block_rows:
@@ -189,12 +190,15 @@ class _Search:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    held = []
+    """Regroup batches of any size into tables of ``block_rows`` rows, and one with the rest."""
+    held, room = [], block_rows
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= block_rows:
-            yield pa.Table.from_batches(held)
-            held = []
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            batch, held, room = batch[room:], [], block_rows
+        if len(batch):
+            held.append(batch)
+            room -= len(batch)
     if held:
         yield pa.Table.from_batches(held)
 
@@ -203,7 +207,7 @@ def _stored_batches(location: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
     system, folder = filesystem.arrow_path(location)
     for entry in system.get_file_info(fs.FileSelector(folder)):
         if entry.extension == "parquet":
-            with pq.ParquetFile(entry.path, filesystem=system) as file:
+            with pq.ParquetFile(entry.path, filesystem=system, pre_buffer=False) as file:
                 yield from file.iter_batches(batch_rows, use_threads=False)
 
 

@@ -1,6 +1,7 @@
 """The neighbour joins against comparing every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featureworks.functions import nearest
@@ -106,3 +107,10 @@ def test_later_blocks_give_only_the_rows_that_tie_with_or_beat_the_best_so_far()
     assert len(search.search(training + 50).query) == 0
     np.testing.assert_equal(search.search(training), first)
     assert search.search(queries).squared.tolist() == [0] * 30
+
+
+def test_blocks_keep_their_size_whatever_the_size_of_the_batches():
+    numbers = pa.record_batch({"n": range(47)})
+    blocks = list(neighbours._blocks(iter([numbers[:9], numbers[9:9], numbers[9:40], numbers[40:]]), 10))
+    assert list(map(len, blocks)) == [10, 10, 10, 10, 7]
+    assert pa.concat_tables(blocks)["n"].to_pylist() == list(range(47))
