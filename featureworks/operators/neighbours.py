@@ -33,11 +33,14 @@ from featureworks.sources import filesystem
 BLOCK_BYTES = 48 << 20
 MIN_BLOCK_ROWS = 256
 MAX_BLOCK_ROWS = 8192
+PRODUCTS_PER_TASK = 1 << 37
 CENTRE_BYTES = 128 << 20
 PILOT_QUERIES = 512
 
 _LLOYD_STEPS = 2
 _MAX_TILE_TASKS_PER_SLOT = 64
+# Hashing deals rows a little unevenly, and a task with one row more than a block reads the training side twice.
+_BLOCK_FILL = 0.9
 
 
 def nearest_neighbours(
@@ -99,6 +102,7 @@ class _Search:
         distance = F.sqrt("_squared").alias("distance")
         result = *carried.names, "neighbour_no", "neighbour_id", "neighbour_label", distance
         if sizes.shape[1] == 1 and sizes.min() > block_rows:
+            queries = self._in_short_tasks(queries.drop("_cell"), *sizes[:, 0], block_rows)
             return self._past_stored(queries, training, block_rows, schema).select(*result)
         if sizes.shape[1] == 1 and 0 < sizes[0, 0] <= block_rows < sizes[1, 0]:
             found = self._in_place(queries, training, block_rows, schema)
@@ -108,6 +112,13 @@ class _Search:
         place = F.row_number().over(Window.partitionBy("sample_id").orderBy("_squared", "neighbour_id"))
         return found.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= self.k).select(*result)
 
+    def _in_short_tasks(self, queries: DataFrame, n_queries: float, n_training: float, block_rows: int) -> DataFrame:
+        """Deal out the queries by the arithmetic that they cause, not by their bytes, down to one block per task."""
+        slots = task_slots(queries.sparkSession)
+        rows_per_task = max(PRODUCTS_PER_TASK / (n_training * max(self.width, 1)), _BLOCK_FILL * block_rows)
+        waves = math.ceil(n_queries / rows_per_task / slots)
+        return queries.repartition(waves * slots, "sample_id") if waves > 1 else spread(queries, "sample_id")
+
     def _past_stored(self, queries: DataFrame, training: DataFrame, block_rows: int, schema: StructType) -> DataFrame:
         """Keep a block of queries in each task, with its best matches so far, and stream the training side past it."""
         spark = queries.sparkSession
@@ -125,7 +136,7 @@ class _Search:
                         found, n_found = [self._ranked(pa.concat_tables(found)).drop_columns("neighbour_no")], 0
                 yield from self._ranked(pa.concat_tables(found)).to_batches()
 
-        return spread(queries.drop("_cell"), "sample_id").mapInArrow(search, schema.add("neighbour_no", "integer"))
+        return queries.mapInArrow(search, schema.add("neighbour_no", "integer"))
 
     def _ranked(self, found: pa.Table) -> pa.Table:
         """Each query's ``k`` best matches, with their ``neighbour_no``."""

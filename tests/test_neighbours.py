@@ -114,3 +114,12 @@ def test_blocks_keep_their_size_whatever_the_size_of_the_batches():
     blocks = list(neighbours._blocks(iter([numbers[:9], numbers[9:9], numbers[9:40], numbers[40:]]), 10))
     assert list(map(len, blocks)) == [10, 10, 10, 10, 7]
     assert pa.concat_tables(blocks)["n"].to_pylist() == list(range(47))
+
+
+def test_a_long_search_is_cut_into_tasks_of_about_one_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbours, "PRODUCTS_PER_TASK", 1000)
+    vectors = np.random.default_rng(0).normal(size=(100 * spark.sparkContext.defaultParallelism, 3)).astype(np.float32)
+    result = neighbours.nearest_neighbours(frame(spark, vectors), frame(spark, vectors[:90]), 2, 3)
+    assert result.rdd.getNumPartitions() >= len(vectors) / 40
+    assert_same_rows(found(result), every_pair(vectors, vectors[:90], 2))
