@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ import numpy as np
 from featureworks.functions.matrices import slices, squared_distances, squared_norms
 
 _VALUES_PER_STEP = 1 << 20
+_VALUES_PER_MEASURE = 1 << 16
 # A tile of rough distances fits in the processor's cache.
 _TILE_QUERIES = 256
 _TILE_ROWS = 1024
@@ -29,15 +31,31 @@ def nearest_centres(features: np.ndarray, centres: np.ndarray, count: int) -> np
     return np.vstack([squared_distances(features[rows], centres).argsort(axis=1)[:, :count] for rows in steps])
 
 
+def equal_columns(matrices: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """For each column, the first one that equals it in every row of all the matrices."""
+    firsts = np.zeros(width, int)
+    for matrix in matrices:
+        for rows in slices(len(matrix), _VALUES_PER_STEP // width):
+            if not np.array_equal(matrix[rows], matrix[rows].take(firsts, axis=1)):
+                seen, columns = {}, zip(firsts.tolist(), map(np.ndarray.tobytes, matrix[rows].T))
+                firsts = np.array([seen.setdefault(column, place) for place, column in enumerate(columns)])
+    return firsts
+
+
 class NearestRows:
     """Finds each query's ``k`` nearest rows in one training matrix after another; given ``folds``, only in other folds.
 
     A fast matrix product gives distances with a known error. Whatever that leaves in doubt is measured directly
     in double precision, so the result is exact and does not depend on which rows share a matrix.
+
+    Training matrices may hold equal columns only once. ``columns`` then says in which of theirs each feature lies.
     """
 
-    def __init__(self, queries: np.ndarray, k: int, folds: np.ndarray | None = None) -> None:
+    def __init__(
+        self, queries: np.ndarray, k: int, folds: np.ndarray | None = None, columns: np.ndarray | None = None
+    ) -> None:
         self._queries, self._k, self._folds = queries, k, folds
+        self._columns = np.arange(queries.shape[1]) if columns is None else columns
         self._largest = max(queries.max(), -queries.min())
         self._norms = np.einsum("ij,ij->i", queries, queries, dtype=float)
         self._smallest = np.full((len(queries), k), np.inf)
@@ -54,7 +72,7 @@ class NearestRows:
         asked, pieces = self._queries.astype(kind, copy=False), []
         for some in slices(len(known), _TILE_ROWS):
             pairs = self._candidates(asked, factors, known[some], None if folds is None else folds[kept[some]])
-            best = _measure(asked, training[some], *pairs, self._k)
+            best = _measure(asked, training[some], self._columns, *pairs, self._k)
             self._remember(best)
             pieces.append((best.query, kept[some][best.neighbour], best.squared))
         return _best(Matches(*map(np.concatenate, zip(*pieces))), self._k)
@@ -80,9 +98,13 @@ class NearestRows:
         """The two sides of the matrix product. Their last columns add the training rows' squared norms."""
         kind = training.dtype
         if kind not in self._factors:
-            scaled = -2 * self._queries.astype(kind, copy=False)
-            self._factors[kind] = np.column_stack([scaled, np.ones(len(scaled), kind)])
-        return self._factors[kind], np.column_stack([training, squared_norms(training)])
+            factors = np.zeros((len(self._queries), training.shape[1] + 1), kind)
+            for factor, query in zip(factors, self._queries):
+                factor[:-1] = -2 * np.bincount(self._columns, query)
+            factors[:, -1] = 1
+            self._factors[kind] = factors
+        norms = np.square(training) @ np.bincount(self._columns).astype(kind)
+        return self._factors[kind], np.column_stack([training, norms])
 
     def _limits(self, kind: np.dtype) -> np.ndarray:
         """The greatest rough distance of a row that is as near as its query's ``k``-th so far."""
@@ -119,11 +141,15 @@ def _shortlist(queries: np.ndarray, rough: np.ndarray, limits: np.ndarray, k: in
     return np.divmod(np.flatnonzero(within), within.shape[1])
 
 
-def _measure(queries: np.ndarray, training: np.ndarray, query: np.ndarray, neighbour: np.ndarray, k: int) -> Matches:
+def _measure(
+    queries: np.ndarray, training: np.ndarray, columns: np.ndarray, query: np.ndarray, neighbour: np.ndarray, k: int
+) -> Matches:
     """The ``k`` best of each query's shortlisted pairs."""
     squared = np.empty(len(query))
-    for pairs in slices(len(query), _VALUES_PER_STEP // queries.shape[1]):
-        squared[pairs] = np.square(queries[query[pairs]].astype(float) - training[neighbour[pairs]]).sum(axis=1)
+    for pairs in slices(len(query), _VALUES_PER_MEASURE // queries.shape[1]):
+        gaps, known = queries[query[pairs]].astype(float), training[neighbour[pairs]]
+        gaps -= known if known.shape == gaps.shape else known.take(columns, axis=1, mode="wrap")
+        squared[pairs] = np.square(gaps, out=gaps).sum(axis=1)
     return _best(Matches(query, neighbour, squared), k)
 
 

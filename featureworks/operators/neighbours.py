@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from featureworks.cluster import checkpoint, scratch_folder, ship_library, spread, task_slots
 from featureworks.functions.matrices import to_lists, to_matrix
-from featureworks.functions.nearest import Matches, NearestRows, nearest_centres
+from featureworks.functions.nearest import Matches, NearestRows, equal_columns, nearest_centres
 from featureworks.operators.splits import hash_sample
 from featureworks.sources import filesystem
 
@@ -124,11 +124,12 @@ class _Search:
         spark = queries.sparkSession
         location = filesystem.qualify(spark, f"{scratch_folder(spark, 'neighbours')}/training")
         options = {"parquet.block.row.count.limit": block_rows, "parquet.enable.dictionary": False}
-        training.drop("_cell").write.options(**options).parquet(location)
+        training, columns = _without_equal_columns(training.drop("_cell"), self.width)
+        training.write.options(**options).parquet(location)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for asked in _blocks(batches, block_rows):
-                nearest, found, n_found = self._nearest_rows(asked), [], 0
+                nearest, found, n_found = self._nearest_rows(asked, columns), [], 0
                 for known in _blocks(_stored_batches(location, block_rows), block_rows):
                     found.append(self._search_tile(asked, known, nearest))
                     n_found += len(found[-1])
@@ -184,9 +185,9 @@ class _Search:
 
         return dealt(queries, along_row).cogroup(dealt(training, along_column)).applyInArrow(search, schema)
 
-    def _nearest_rows(self, asked: pa.Table) -> NearestRows:
+    def _nearest_rows(self, asked: pa.Table, columns: np.ndarray | None = None) -> NearestRows:
         folds = asked["fold"].to_numpy() if self.other_folds_only else None
-        return NearestRows(to_matrix(asked["features"]), self.k, folds)
+        return NearestRows(to_matrix(asked["features"]), self.k, folds, columns)
 
     def _search_tile(self, asked: pa.Table, known: pa.Table, nearest: NearestRows | None = None) -> pa.Table:
         """The best matches within a tile. ``nearest`` carries on a search of the same queries in earlier tiles."""
@@ -222,6 +223,27 @@ def _stored_batches(location: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
                 yield from file.iter_batches(batch_rows, use_threads=False)
 
 
+def _without_equal_columns(training: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """Keep one of the ``_features`` that are equal in all rows, and say where each feature then lies.
+
+    A gradient descriptor, for one, lists a block again for every window that covers it.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"firsts": [equal_columns((to_matrix(batch["_features"]) for batch in batches), width)]})
+
+    by_task = training.select("_features").mapInArrow(compare, "firsts array<bigint>").distinct()
+    firsts = equal_columns((np.array([row.firsts]) for row in by_task.collect()), width)
+    kept, columns = np.unique(firsts, return_inverse=True)
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = to_lists(to_matrix(batch["_features"]).take(kept, axis=1))
+            yield batch.set_column(batch.schema.get_field_index("_features"), "_features", features)
+
+    return training if len(kept) == width else training.mapInArrow(narrow, training.schema), columns
+
+
 def _cell_sizes(queries: DataFrame, training: DataFrame) -> np.ndarray:
     """The number of queries and of training samples in each cell."""
     sides = queries.select(F.lit(0).alias("side"), "_cell").union(training.select(F.lit(1), "_cell"))

@@ -123,3 +123,15 @@ def test_a_long_search_is_cut_into_tasks_of_about_one_block(spark, monkeypatch):
     result = neighbours.nearest_neighbours(frame(spark, vectors), frame(spark, vectors[:90]), 2, 3)
     assert result.rdd.getNumPartitions() >= len(vectors) / 40
     assert_same_rows(found(result), every_pair(vectors, vectors[:90], 2))
+
+
+def test_features_that_are_equal_in_all_training_samples_are_multiplied_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 30)
+    random = np.random.default_rng(0)
+    queries, training = (random.normal(size=(n, 7)).astype(np.float32) for n in (50, 100))
+    training = training[:, [0, 1, 0, 2, 1, 0, 2]]
+    training[-1, -1] += 1
+    stored, columns = neighbours._without_equal_columns(frame(spark, training).selectExpr("features _features"), 7)
+    assert columns.tolist() == [0, 1, 0, 2, 1, 0, 3] and len(stored.first()[0]) == 4
+    result = neighbours.nearest_neighbours(frame(spark, queries), frame(spark, training), 3, 7)
+    assert_same_rows(found(result), every_pair(queries, training, 3))
