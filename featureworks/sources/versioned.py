@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.cluster import concurrently
+from featureworks.cluster import concurrently, default_settings
 from featureworks.operators.joins import null_safe_join
 from featureworks.operators.versions import newest
 from featureworks.sources import filesystem
@@ -32,6 +32,8 @@ MERGE_FAN_IN = 16
 
 _WIDE_ROW_BYTES = 4 << 10
 _ROW_GROUP_BYTES = 8 << 20
+# With one file open per partition value, a task need not hold and sort all its rows before it writes them.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _FROM_THE_START = -1
 _MARKER = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>full|delta|since\d+)-\w+)/_SUCCESS")
 
@@ -134,11 +136,12 @@ class VersionedTable:
         kind = {_FROM_THE_START: "full", version: "delta"}.get(since, f"since{since}")
         folder = f"{self.location}/version={version}/write={kind}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.row_bytes >= _WIDE_ROW_BYTES:
+        if is_wide := self.row_bytes >= _WIDE_ROW_BYTES:
             # Readers unpack up to a row group at once, and a dictionary of such values only costs time.
             writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_BYTES // self.row_bytes, 1))
             writer = writer.option("parquet.enable.dictionary", "false")
-        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+        with default_settings(rows.sparkSession, _WRITE_UNSORTED if is_wide and self.partition_by else {}):
+            writer.parquet(folder, partitionBy=list(self.partition_by) or None)
         return _Write(version, since, folder)
 
     def _finished(self, version: str = "*") -> list[_Write]:

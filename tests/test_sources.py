@@ -141,3 +141,12 @@ def test_merging_in_pieces_or_twice_gives_the_same_listings(spark, tiny_tables,
     again = adverts.merge_arrivals(arrivals, str(tmp_path / "pieces"))
     assert {row.outcome for row in again.collect()} == {"kept"}
     assert_same_rows(adverts.listing_table(spark, str(tmp_path / "pieces")).read().collect(), expected)
+
+
+def test_wide_rows_are_partitioned_without_being_sorted(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "array_repeat(float(id), 2000) AS features", "string(id % 4) AS status")
+    stored = VersionedTable(spark, str(tmp_path), rows.schema, partition_by=["status"], row_bytes=8000).replace(rows)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert sorted(stored.collect()) == rows.collect()
