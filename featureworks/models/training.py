@@ -29,6 +29,7 @@ NO_FOLD = -1
 
 SHARD_BYTES = 64 << 20
 SUM_BYTES = 256 << 20
+COLLECT_BYTES = 2 << 20
 MAX_FAN_IN = 64
 
 _WAVES = 2
@@ -222,7 +223,7 @@ class Shards:
                 yield _partial(place, number % tasks, value)
 
         fan_in = min(max(SUM_BYTES // value_bytes, 2), MAX_FAN_IN)
-        collectable = min(max(SUM_BYTES // (value_bytes * len(items)), 1), MAX_FAN_IN)
+        collectable = min(max(min(COLLECT_BYTES, SUM_BYTES) // (value_bytes * len(items)), 1), MAX_FAN_IN)
         try:
             partials, parts = self._tiles.mapInArrow(visit, from_arrow_schema(_PARTIAL)), tasks
             while parts > (fan_in if finish else collectable):

@@ -301,3 +301,18 @@ def test_a_large_shard_is_counted_in_little_memory_and_equals_the_sum_of_its_par
     first, second = (training.Shard(0, *(column[part::2] for column in shard[1:])) for part in (0, 1))
     np.testing.assert_array_equal(whole.cells, (forest._count(first, grove) + forest._count(second, grove)).cells)
     assert peak < 4 << 20
+
+
+def test_large_sums_are_added_up_before_they_are_collected(spark, monkeypatch):
+    samples, frames, sizes = TrainingSet.of(blobs(spark), 12), type(spark.range(0)), []
+    to_arrow = frames.toArrow
+
+    def weighed(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", weighed)
+    with Shards(samples, 8) as shards:
+        (total,) = shards.total(lambda shard, size: np.full(size, len(shard.codes)), [50_000], 400_000)
+    assert (total == 90).all() and 400_000 < sum(sizes) < 500_000
