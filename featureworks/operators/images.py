@@ -21,6 +21,7 @@ from featureworks.functions import gradients, pixels
 from featureworks.functions.gradients import DescriptorSettings
 from featureworks.functions.matrices import slices
 from featureworks.operators.joins import hot_keys, measure, salted_join
+from featureworks.sources import java
 
 IMAGE_COLUMNS = ("pixels", "height", "width", "channels")
 MASKS_PER_SALT = 2000
@@ -132,7 +133,7 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
     """For each mask ``(mask_id, image_id, height, width, pixels)``, its image blacked out where the mask is 0.
 
     ``status`` says whether the image is missing or unsound or the mask does not fit. An image with very many
-    masks is spread over several tasks.
+    masks is spread over several tasks. Pixels stay in the JVM, which masks one image at a time.
     """
     masks = masks.select("mask_id", "image_id", F.struct("height", "width", "pixels").alias("mask"))
     if (wanted := measure(masks.select("image_id").distinct())).is_small:
@@ -151,13 +152,10 @@ def apply_masks(masks: DataFrame, images: DataFrame) -> DataFrame:
         .when(fits, "ok")
         .otherwise("bad_mask")
     )
-    judged = paired.withColumns({"status": status, "mask": F.col("mask.pixels")}).drop("is_sound")
-    judged = judged.withColumn("pixels", F.when(F.col("status") == "ok", F.col("pixels")))
-
-    def cut_out(image: np.ndarray, mask: bytes) -> tuple:
-        return (pixels.apply_mask(image, np.frombuffer(mask, np.uint8) != 0).tobytes(),)
-
-    return _map_images(judged, cut_out, "pixels binary", arguments=["mask"])
+    cutter = java.new_helper(masks.sparkSession, "MaskCutter").asFunction()
+    cut_out = java.call(masks.sparkSession, cutter, F.col("pixels"), F.col("mask.pixels"))
+    judged = paired.withColumn("status", status)
+    return judged.select("mask_id", "image_id", "status", F.when(F.col("status") == "ok", cut_out).alias("pixels"))
 
 
 def _describe(image: np.ndarray, settings: DescriptorSettings) -> tuple:
@@ -173,21 +171,18 @@ def _stored(image: np.ndarray) -> tuple:
     return *image.shape, image.tobytes()
 
 
-def _map_images(
-    images: DataFrame, step: Callable[..., tuple], results: str, arguments: Sequence[str] = ()
-) -> DataFrame:
-    """Call ``step(image, *arguments)`` on each sound image. Output batches are small, as results can be wide."""
+def _map_images(images: DataFrame, step: Callable[[np.ndarray], tuple], results: str) -> DataFrame:
+    """Call ``step`` on each sound image. Output batches are small, as results can be wide."""
     ship_library(images.sparkSession)
-    inputs = [*IMAGE_COLUMNS, *arguments]
-    carried = [name for name in images.columns if name not in inputs]
+    carried = [name for name in images.columns if name not in IMAGE_COLUMNS]
     produced = StructType.fromDDL(results)
     fields, nulls = to_arrow_schema(produced), (None,) * len(produced)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in slices(len(batch), _IMAGES_PER_BATCH)):
-                rows = zip(*(part[name].to_pylist() for name in ["_is_sound", *inputs]))
-                values = [step(pixels.as_bgr(*row[1:5]), *row[5:]) if row[0] else nulls for row in rows]
+                rows = zip(*(part[name].to_pylist() for name in ["_is_sound", *IMAGE_COLUMNS]))
+                values = [step(pixels.as_bgr(*row[1:])) if row[0] else nulls for row in rows]
                 columns = [pa.array(column, field.type) for column, field in zip(zip(*values), fields)]
                 yield pa.record_batch([*part.select(carried).columns, *columns], names=[*carried, *fields.names])
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 
 from featureworks.cluster import once_per_application, write_archive
 
-_HELPERS = ("FolderReader", "PhotoDecoder")
+_HELPERS = ("FolderReader", "MaskCutter", "PhotoDecoder")
 
 
 def new_helper(spark: SparkSession, name: str):

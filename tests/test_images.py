@@ -165,3 +165,13 @@ def test_masks(spark, folder, originals, monkeypatch, masks_per_salt):
 def test_describing_is_one_python_step_without_a_shuffle(spark, folder):
     plan = plan_of(images.describe(spark.read.parquet(f"{folder}/leaf_rasters.parquet")))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+
+
+def test_masking_sends_no_batches_of_pixels_to_python(spark):
+    samples = [np.arange(1, 1 + 2 * channels).reshape(1, 2, channels) for channels in (1, 3, 4)]
+    known = spark.createDataFrame([raster(*numbered) for numbered in enumerate(samples)])
+    columns = ["mask_id", "image_id", "height", "width", "pixels"]
+    result = images.apply_masks(spark.createDataFrame([(n, n, 1, 2, bytes([0, 9])) for n in range(3)], columns), known)
+    assert not any(word in plan_of(result) for word in ("Arrow", "Python"))
+    kept = [[2, 2, 2], [4, 5, 6], [5, 6, 7]]
+    assert sorted(result.collect()) == [(n, n, "ok", bytes([0, 0, 0, *kept[n]])) for n in range(3)]
