@@ -316,3 +316,11 @@ def test_large_sums_are_added_up_before_they_are_collected(spark, monkeypatch):
     with Shards(samples, 8) as shards:
         (total,) = shards.total(lambda shard, size: np.full(size, len(shard.codes)), [50_000], 400_000)
     assert (total == 90).all() and 400_000 < sum(sizes) < 500_000
+
+
+def test_the_moments_of_a_shard_need_no_copy_of_it():
+    shard = random_shard(100_000, 100, np.float32)
+    moments, peak = with_peak_bytes(svm._raw_moments, shard, None)
+    features = shard.features.astype(float)
+    assert moments.tolist() == [*features.sum(axis=0), *(features.T @ features).ravel(), np.square(features).sum()]
+    assert peak < shard.features.nbytes / 2
