@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from featureworks.models import forest, svm, training
+from featureworks.models import forest, nets, svm, training
 from featureworks.models.bin_edges import bin_edges
 from featureworks.models.classifier import Fit
 from featureworks.models.families import DENSE, FAMILIES, FOREST, SVM
@@ -324,3 +324,12 @@ def test_the_moments_of_a_shard_need_no_copy_of_it():
     features = shard.features.astype(float)
     assert moments.tolist() == [*features.sum(axis=0), *(features.T @ features).ravel(), np.square(features).sum()]
     assert peak < shard.features.nbytes / 2
+
+
+def test_the_running_means_of_idle_units_never_become_subnormal():
+    net, shard = DenseLayers(width=4, unit=3, unit2=2, n_classes=3), random_shard(1000, 4, np.float32)
+    # With all weights at zero no hidden unit is active, so their gradients are zero too.
+    state = np.repeat(np.float32([[0], [0.01], [2e-38]]), net.n_weights, axis=1)
+    run = nets._Run(net, 1, training.NO_FOLD, 0, 0, nets._Progress(state))
+    state = nets._train_on(shard, run, None).state
+    assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).tiny
