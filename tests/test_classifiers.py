@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from featureworks.models import forest, nets, svm, training
+from featureworks.models import forest, net_layers, nets, svm, training
 from featureworks.models.bin_edges import bin_edges
 from featureworks.models.classifier import Fit
 from featureworks.models.families import DENSE, FAMILIES, FOREST, SVM
@@ -333,3 +333,39 @@ def test_the_running_means_of_idle_units_never_become_subnormal():
     run = nets._Run(net, 1, training.NO_FOLD, 0, 0, nets._Progress(state))
     state = nets._train_on(shard, run, None).state
     assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).tiny
+
+
+def step_by_step(net, features):
+    """The convolutional net's scores, straight from its definition."""
+    *convolutions, output = net.layers(net.weights)
+    steps = features[:, :, None]
+    for layer in convolutions:
+        windows = [steps[:, at : at + 5].reshape(len(steps), -1) for at in range(steps.shape[1] - 4)]
+        steps = np.maximum(np.stack(windows, axis=1) @ layer[:-1] + layer[-1], 0)
+    odds = np.exp(steps.reshape(len(steps), -1) @ output[:-1] + output[-1])
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def assert_follows_its_definition(features):
+    net, codes = ConvLayers(width=features.shape[1], unit=3, unit2=2, n_classes=3), np.arange(len(features)) % 3
+    net = replace(net, weights=np.random.default_rng(1).normal(size=net.n_weights) / 3)
+
+    def loss(change):
+        return -np.log(step_by_step(replace(net, weights=net.weights + change), features)[range(len(codes)), codes])
+
+    numeric = [(loss(step) - loss(-step)).mean() / 2e-6 for step in 1e-6 * np.eye(net.n_weights)]
+    single = replace(net, weights=net.weights.astype(np.float32))
+    np.testing.assert_allclose(net.scores(features), step_by_step(net, features), rtol=1e-11)
+    np.testing.assert_allclose(net.gradient(features, codes), numeric, atol=1e-7)
+    np.testing.assert_allclose(single.gradient(features.astype(np.float32), codes), numeric, atol=2e-5)
+
+
+@pytest.mark.parametrize("width", [9, 10, 11, 12, 13, 42])
+def test_convolutions_are_right_however_the_last_tile_is_filled(width):
+    assert_follows_its_definition(np.random.default_rng(0).normal(size=(7, width)))
+
+
+def test_a_step_of_the_second_convolution_takes_about_two_products_per_pair_of_filters():
+    net, features = ConvLayers(width=144, unit=3, unit2=2, n_classes=2).initialised(0), np.arange(144.0)[None]
+    seen = net_layers._TiledNet(net.layers(net.weights), net._tiling()).forward(features)
+    assert seen.points.size / net.unit / 136 < 2.1
