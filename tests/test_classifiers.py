@@ -367,5 +367,30 @@ def test_convolutions_are_right_however_the_last_tile_is_filled(width):
 
 def test_a_step_of_the_second_convolution_takes_about_two_products_per_pair_of_filters():
     net, features = ConvLayers(width=144, unit=3, unit2=2, n_classes=2).initialised(0), np.arange(144.0)[None]
-    seen = net_layers._TiledNet(net.layers(net.weights), net._tiling()).forward(features)
+    seen = net_layers._TiledNet(net.layers(net.weights), net._tiling(features)).forward(features)
     assert seen.points.size / net.unit / 136 < 2.1
+
+
+def test_stretches_that_repeat_in_all_samples_are_convolved_once():
+    features = np.tile(np.random.default_rng(0).normal(size=(7, 12)), 6)
+    net = ConvLayers(width=72, unit=3, unit2=2, n_classes=3)
+    assert net._tiling(features).windows[:, :, 0].size == 16
+    assert_follows_its_definition(features)
+    features[-1, 40] += 1
+    assert_follows_its_definition(features)
+    assert_follows_its_definition(np.ones((4, 30)))
+
+
+def test_wide_samples_are_read_in_one_visit_and_give_the_same_counts(monkeypatch):
+    shard, grove, reads = random_shard(60, 2500, np.uint8), forest._plant((1, 0), 4, 50, 3), []
+    grove, at = forest._split(grove, forest._count(shard, grove), 2500), forest._at
+
+    def noted(values, places):
+        reads.append(np.may_share_memory(values, shard.features))
+        return at(values, places)
+
+    monkeypatch.setattr(forest, "_at", noted)
+    counts = forest._count(shard, grove)
+    assert sum(reads) == grove.depth + 1
+    monkeypatch.setattr(forest, "_CACHE_BYTES", 1 << 40)
+    np.testing.assert_array_equal(counts.cells, forest._count(shard, grove).cells)
