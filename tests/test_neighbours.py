@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from featureworks.functions import nearest
+from featureworks.functions.regions import Regions
 from featureworks.operators import neighbours
 from featureworks.queries import classifiers
 from tests.support import assert_same_rows, plan_of, records, shuffled_bytes
@@ -135,3 +136,36 @@ def test_features_that_are_equal_in_all_training_samples_are_multiplied_once(spa
     assert columns.tolist() == [0, 1, 0, 2, 1, 0, 3] and len(stored.first()[0]) == 4
     result = neighbours.nearest_neighbours(frame(spark, queries), frame(spark, training), 3, 7)
     assert_same_rows(found(result), every_pair(queries, training, 3))
+
+
+def clustered(random, n, width=40):
+    centres = 6 * np.random.default_rng(1).normal(size=(12, width))
+    return centres[random.integers(len(centres), size=n)] + random.normal(size=(n, width))
+
+
+@pytest.mark.parametrize("scale", [1, 1e30, 1e-30])
+def test_far_regions_are_skipped_without_losing_a_neighbour(monkeypatch, scale):
+    monkeypatch.setattr(nearest, "_TILE_ROWS", 50)
+    random, multiplied, candidates = np.random.default_rng(0), [], nearest.NearestRows._candidates
+    queries, training = ((clustered(random, n) * scale).astype(np.float32) for n in (60, 3000))
+    regions = Regions.fit(training[:500])
+    training[100:] = training[100:][np.argsort(regions(training[100:]))]
+
+    def counted(search, asked, factors, hopeful, known, folds):
+        multiplied.append(len(hopeful) * len(known))
+        return candidates(search, asked, factors, hopeful, known, folds)
+
+    monkeypatch.setattr(nearest.NearestRows, "_candidates", counted)
+    matches = nearest.NearestRows(queries, 3, axes=regions.axes).search(training)
+    assert matches.neighbour.tolist() == [row[2] for row in every_pair(queries, training, 3)]
+    assert sum(multiplied) < len(queries) * len(training) / 3
+
+
+@pytest.mark.parametrize("offset", [0, 4096])
+def test_ties_across_regions_go_to_the_smaller_id(spark, monkeypatch, offset):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 32)
+    monkeypatch.setattr(neighbours, "MIN_ROWS_TO_ORDER", 400)
+    vectors = (offset + np.random.default_rng(0).integers(7, size=(400, 3))).astype(np.float32)[:, [0, 1, 0, 2]]
+    vectors[::3] = vectors[0]
+    result = neighbours.nearest_neighbours(frame(spark, vectors), frame(spark, vectors), 4, 4, other_folds_only=True)
+    assert_same_rows(found(result), every_pair(vectors, vectors, 4, other_folds_only=True))
