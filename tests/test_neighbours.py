@@ -169,3 +169,20 @@ def test_ties_across_regions_go_to_the_smaller_id(spark, monkeypatch, offset):
     vectors[::3] = vectors[0]
     result = neighbours.nearest_neighbours(frame(spark, vectors), frame(spark, vectors), 4, 4, other_folds_only=True)
     assert_same_rows(found(result), every_pair(vectors, vectors, 4, other_folds_only=True))
+
+
+def test_a_task_holds_little_of_the_training_side_however_long_it_is(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "STREAMED_ROWS", 5)
+    queries, training = (np.random.default_rng(n).normal(size=(n, 3)).astype(np.float32) for n in (101, 1500))
+    frames, steps, n_rows, n_tables = type(spark.range(0)), [], [], []
+    in_arrow, search, concat = frames.mapInArrow, nearest.NearestRows.search, pa.concat_tables
+    monkeypatch.setattr(frames, "mapInArrow", lambda *given: steps.append(given[1]) or in_arrow(*given))
+    neighbours.nearest_neighbours(frame(spark, queries), frame(spark, training), 1, 3)
+    asked = frame(spark, queries).toArrow().to_batches()
+
+    monkeypatch.setattr(nearest.NearestRows, "search", lambda *given: n_rows.append(len(given[1])) or search(*given))
+    monkeypatch.setattr(pa, "concat_tables", lambda tables: n_tables.append(len(tables)) or concat(tables))
+    answers = pa.Table.from_batches(steps[-1](iter(asked))).sort_by("sample_id")
+    assert answers["neighbour_id"].to_pylist() == [row[2] for row in every_pair(queries, training, 1)]
+    assert max(n_rows) == 5 and max(n_tables) <= 65
