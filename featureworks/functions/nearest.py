@@ -79,14 +79,17 @@ class NearestRows:
         largest = max(self._largest, training.max(), -training.min())
         kind = np.float32 if 1e-10 < largest < 1e15 else np.float64
         factors, known = self._operands(training.astype(kind, copy=False))
-        asked, pieces = self._queries.astype(kind, copy=False), []
+        asked, pieces = self._queries.astype(kind, copy=False), [Matches()]
         for some in slices(len(known), _TILE_ROWS):
             hopeful = self._hopeful(training[some], kind)
             tile_folds = None if folds is None else folds[kept[some]]
-            pairs = self._candidates(asked, factors, hopeful, known[some], tile_folds)
-            best = _measure(asked, training[some], self._columns, *pairs, self._k)
-            self._remember(best)
-            pieces.append((best.query, kept[some][best.neighbour], best.squared))
+            # Among nearly equal samples every pair is in doubt, so only a few queries' pairs are held at a time.
+            for few in slices(len(hopeful), _TILE_QUERIES):
+                query, neighbour = self._candidates(asked, factors, hopeful[few], known[some], tile_folds)
+                if len(query):
+                    best = _measure(asked, training[some], self._columns, query, neighbour, self._k)
+                    self._remember(best)
+                    pieces.append((best.query, kept[some][best.neighbour], best.squared))
         return _best(Matches(*map(np.concatenate, zip(*pieces))), self._k)
 
     def _hopeful(self, tile: np.ndarray, kind: type) -> np.ndarray:
@@ -95,20 +98,16 @@ class NearestRows:
 
     def _candidates(
         self, asked: np.ndarray, factors: np.ndarray, hopeful: np.ndarray, known: np.ndarray, folds: np.ndarray | None
-    ) -> np.ndarray:
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The queries and the rows of the pairs that have to be measured."""
-        limits, pairs = self._limits(known.dtype), [np.zeros((2, 0), int)]
-        tile = np.empty((_TILE_QUERIES, len(known)), known.dtype)
-        for rows in (hopeful[some] for some in slices(len(hopeful), _TILE_QUERIES)):
-            # The squared distance less the query's own norm, which has no bearing on the order.
-            rough = np.matmul(factors[rows], known.T, out=tile[: len(rows)])
-            if len(near := np.flatnonzero(rough.min(axis=1) <= limits[rows])):
-                rough, near = rough[near], rows[near]
-                if folds is not None:
-                    np.copyto(rough, np.inf, where=self._folds[near, None] == folds)
-                query, neighbour = _shortlist(asked[near], rough, limits[near], self._k)
-                pairs.append((near[query], neighbour))
-        return np.hstack(pairs)
+        # The squared distance less the query's own norm, which has no bearing on the order.
+        rough, limits = factors[hopeful] @ known.T, self._limits(hopeful, known.dtype)
+        is_near = rough.min(axis=1) <= limits
+        rough, near = rough[is_near], hopeful[is_near]
+        if folds is not None:
+            np.copyto(rough, np.inf, where=self._folds[near, None] == folds)
+        query, neighbour = _shortlist(asked[near], rough, limits[is_near], self._k)
+        return near[query], neighbour
 
     def _operands(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The two sides of the matrix product. Their last columns add the training rows' squared norms."""
@@ -122,11 +121,11 @@ class NearestRows:
         norms = np.square(training) @ np.bincount(self._columns).astype(kind)
         return self._factors[kind], np.column_stack([training, norms])
 
-    def _limits(self, kind: np.dtype) -> np.ndarray:
+    def _limits(self, queries: np.ndarray, kind: np.dtype) -> np.ndarray:
         """The greatest rough distance of a row that is as near as its query's ``k``-th so far."""
-        precision, reach = np.finfo(kind), self._smallest[:, -1]
-        error = (self._queries.shape[1] + 4) * precision.eps * (5 * self._norms + 4 * reach)
-        return np.minimum(reach - self._norms + error + precision.tiny / precision.eps, precision.max).astype(kind)
+        precision, reach, norms = np.finfo(kind), self._smallest[queries, -1], self._norms[queries]
+        error = (self._queries.shape[1] + 4) * precision.eps * (5 * norms + 4 * reach)
+        return np.minimum(reach - norms + error + precision.tiny / precision.eps, precision.max).astype(kind)
 
     def _remember(self, matches: Matches) -> None:
         changed, starts, row = np.unique(matches.query, return_index=True, return_inverse=True)

@@ -1,5 +1,7 @@
 """The neighbour joins against comparing every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -186,3 +188,15 @@ def test_a_task_holds_little_of_the_training_side_however_long_it_is(spark, monk
     answers = pa.Table.from_batches(steps[-1](iter(asked))).sort_by("sample_id")
     assert answers["neighbour_id"].to_pylist() == [row[2] for row in every_pair(queries, training, 1)]
     assert max(n_rows) == 5 and max(n_tables) <= 65
+
+
+def test_nearly_equal_samples_take_no_more_memory_in_a_larger_block():
+    random, peaks = np.random.default_rng(0), []
+    for n_queries in (512, 4096):
+        queries, training = ((1000 + random.normal(size=(n, 4)) / 100).astype(np.float32) for n in (n_queries, 1024))
+        tracemalloc.start()
+        matches = nearest.NearestRows(queries, 1).search(training)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert matches.neighbour[:300].tolist() == [row[2] for row in every_pair(queries[:300], training, 1)]
+    assert peaks[1] < 1.2 * peaks[0]
