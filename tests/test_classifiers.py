@@ -4,6 +4,7 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -394,3 +395,29 @@ def test_wide_samples_are_read_in_one_visit_and_give_the_same_counts(monkeypatch
     assert sum(reads) == grove.depth + 1
     monkeypatch.setattr(forest, "_CACHE_BYTES", 1 << 40)
     np.testing.assert_array_equal(counts.cells, forest._count(shard, grove).cells)
+
+
+def test_a_shard_is_gathered_without_holding_its_batches():
+    features, held = random_shard(20_000, 100, np.float32).features, []
+
+    def batches():
+        for start in range(0, len(features), 1000):
+            rows = range(start, start + 1000)
+            packed = [features[n].tobytes() for n in rows]
+            batch = pa.record_batch({"tile": [n // 10_500 for n in rows], "key": rows, "packed": packed})
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+            held.append(pa.total_allocated_bytes())
+
+    tiles = list(training._whole_tiles(batches(), np.float32))
+    assert max(held) - held[0] < features.nbytes / 8
+    assert [(tile, len(rows)) for tile, rows, _ in tiles] == [(0, 10_500), (1, 9500)]
+    for _, rows, gathered in tiles:
+        np.testing.assert_array_equal(gathered, features[rows["key"].to_numpy()])
+
+
+def test_a_large_batch_is_scored_without_all_its_kernel_values_at_once():
+    random = np.random.default_rng(0)
+    features, landmarks, weights = (random.normal(size=shape) for shape in ((10_000, 5), (512, 5), (512, 1)))
+    scores, peak = with_peak_bytes(svm.PairwiseVote(2, weights, np.zeros(1), landmarks, 0.5).scores, features)
+    np.testing.assert_array_equal(scores[:, :1], svm.radial_kernel(features, landmarks, 0.5) @ weights >= 0)
+    assert peak < 8 << 20
